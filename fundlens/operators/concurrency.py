@@ -18,7 +18,7 @@ from fundlens.functions import micros_between
 from fundlens.operators.campaigns import funded_windows
 
 _CLOSE, _PROBE, _OPEN = 0, 1, 2
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def live_counts(windows: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def live_counts(windows: DataFrame) -> DataFrame:
     probes = windows.select(F.col("first_gift_at").alias("ts"), F.lit(_PROBE).alias("kind"), F.lit(0).alias("w"), "campaign_id")
     events = opens.unionByName(closes).unionByName(probes).withColumn("day", F.to_date("ts"))
     # One sortable number per event: microseconds since the epoch, then the kind.
-    events = events.withColumn("order_key", micros_between(_EPOCH, F.col("ts")) * 3 + F.col("kind"))
+    events = events.withColumn("order_key", micros_between(F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), F.col("ts")) * 3 + F.col("kind"))
     in_day = Window.partitionBy("day").orderBy("order_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = events.withColumn("local", F.sum("w").over(in_day)).where(F.col("kind") == _PROBE)
     day_totals = events.groupBy("day").agg(F.sum("w").alias("total"))
