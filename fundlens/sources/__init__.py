@@ -6,9 +6,10 @@ from fundlens.sources.schemas import (
     DONATION_SCHEMA,
     DONOR_FEATURE_SCHEMA,
 )
-from fundlens.sources.tables import read_declared, read_table, stored_table, table_path
+from fundlens.sources.tables import read_declared, read_table, stored_table, stream_path, table_path
 
 __all__ = [
+    "stream_path",
     "CAMPAIGN_SCHEMA",
     "CAMPAIGN_UPDATE_SCHEMA",
     "DONATION_SCHEMA",

@@ -23,6 +23,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """``path`` in a form a streaming file source accepts whether it names a folder
+    of Parquet files or a single file.
+
+    The file source takes its base folder from a plain path, which fails for a
+    single file; a glob is resolved instead. Writing the last character as a
+    one-letter class (``donations.parque[t]``) makes a glob that matches only
+    ``path`` itself.
+    """
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` and project it onto ``schema``.
 

@@ -6,15 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from fundlens.plans import jobs, reports
+from fundlens.plans import jobs, reports, streams
 from tests.compare import assert_same_rows, duck_rows
 
-SQL_DIR = Path(__file__).resolve().parents[1] / "fundlens" / "sql"
+SQL_DIR = Path(__file__).resolve().parents[1] / "fundlens" / "plans"
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def job_for(name: str):
-    return getattr(reports, name, None) or getattr(jobs, f"{name}_in")
+    return getattr(reports, name, None) or getattr(streams, name, None) or getattr(jobs, f"{name}_in")
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
