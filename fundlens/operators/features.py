@@ -43,12 +43,16 @@ def standardize(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     return joined.withColumns(out).select(*df.columns)
 
 
-def scale_symmetric(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """``(2x - max - min) / (max - min)`` per column, onto [-1, 1].
+def scale_stats(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """One row with the minimum (``_lo_<col>``) and maximum (``_hi_<col>``) of each column."""
+    return df.agg(*[F.min(c).alias(f"_lo_{c}") for c in cols], *[F.max(c).alias(f"_hi_{c}") for c in cols])
 
-    A column with ``max == min`` maps every non-NULL value to 0.0.
+
+def scale_with(df: DataFrame, stats: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """``(2x - max - min) / (max - min)`` per column, with the bounds taken from ``stats``
+    (one row, as :func:`scale_stats` makes). Values outside the bounds land outside
+    [-1, 1]; a column with ``max == min`` maps every non-NULL value to 0.0.
     """
-    stats = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in cols], *[F.max(c).alias(f"_hi_{c}") for c in cols])
     joined = df.crossJoin(F.broadcast(stats))
     out = {}
     for c in cols:
@@ -61,6 +65,14 @@ def scale_symmetric(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     return joined.withColumns(out).select(*df.columns)
 
 
+def scale_symmetric(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """``(2x - max - min) / (max - min)`` per column, onto [-1, 1].
+
+    A column with ``max == min`` maps every non-NULL value to 0.0.
+    """
+    return scale_with(df, scale_stats(df, cols), cols)
+
+
 def to_points(df: DataFrame, key: str = "donor_id", cols: Sequence[str] = FEATURES) -> DataFrame:
     """Rows with every column non-NULL as k-means points ``(id, features array<double>)``."""
     complete = df.dropna(subset=list(cols))

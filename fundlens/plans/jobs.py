@@ -10,6 +10,7 @@ write under a fresh folder inside the shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -231,6 +232,63 @@ def segment_donors(
     return stored_table(labels, f"{out_dir}/labels"), model
 
 
+@dataclass(frozen=True)
+class SegmentModel:
+    """A fitted donor segmentation: centroids plus the scaling bounds of the logged
+    features they were fitted on, and the stored donor state behind them."""
+
+    model: km.KMeansModel
+    scale: DataFrame
+    state: DataFrame
+    as_of: str | dt.datetime
+
+
+def fit_segment_model(
+    spark: SparkSession,
+    donations: DataFrame,
+    out_dir: str,
+    as_of: str | dt.datetime = donors.DEFAULT_AS_OF,
+    k: int = km.DEFAULT_K,
+    seed: int = km.DEFAULT_SEED,
+) -> SegmentModel:
+    """Fit seeded k-means on the donor matrix of ``donations`` and keep what is
+    needed to place other donors in the same space: ``out_dir/state`` (mergeable
+    donor aggregate) and ``out_dir/scale`` (one row of per-feature bounds)."""
+    state = stored_table(donors.donor_state(donations), f"{out_dir}/state")
+    logged = features.log_features(donors.features_from_state(state, as_of))
+    scale = stored_table(features.scale_stats(logged), f"{out_dir}/scale")
+    matrix = features.to_points(features.scale_with(logged, scale))
+    return SegmentModel(km.fit(matrix, k, seed=seed), scale, state, as_of)
+
+
+def label_states(seg: SegmentModel, state: DataFrame) -> DataFrame:
+    """``(donor_id, cluster)`` of donor states under a fixed model; donors with an
+    undefined feature cannot be placed and are left out."""
+    logged = features.log_features(donors.features_from_state(state, seg.as_of))
+    points = features.to_points(features.scale_with(logged, seg.scale))
+    return km.label(points, seg.model).select(F.col("id").alias("donor_id"), "cluster")
+
+
+def segment_new_donors(seg: SegmentModel, new_donations: DataFrame) -> DataFrame:
+    """Segments of the donors whose features change with ``new_donations``.
+
+    Returns one row per donor with new gifts: ``previous_cluster`` under the
+    stored state (NULL for a new donor or one that could not be placed) and
+    ``cluster`` after merging the new gifts, both with the fixed centroids and
+    scaling bounds. Donors without new gifts keep their segment and are not
+    recomputed.
+    """
+    fresh = donors.donor_state(new_donations)
+    touched = fresh.select("donor_id")
+    before = seg.state.join(touched, "donor_id", "left_semi")
+    after = donors.merge_donor_state(before, fresh)
+    prev = label_states(seg, before).withColumnRenamed("cluster", "previous_cluster")
+    now = label_states(seg, after)
+    return touched.join(prev, "donor_id", "left").join(now, "donor_id", "left").select(
+        "donor_id", F.col("previous_cluster").cast("int"), F.col("cluster").cast("int")
+    )
+
+
 def segment_profile_of(labels: DataFrame, feature_table: DataFrame, k: int) -> DataFrame:
     """Size and mean raw features of each segment ``0..k-1``, empty segments included."""
     spark = labels.sparkSession
@@ -349,3 +407,13 @@ def segment_profile_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels, model = segment_donors(spark, donations, out)
     return segment_profile_of(labels, donors.donor_features(donations), model.k)
 
+
+
+def segment_new_donors_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit segments on donations recorded before the cutoff, then place the donors
+    whose features the later donations change."""
+    out = work_dir(spark, "segment_new_donors")
+    donations = read_declared(spark, table_path(tables_dir, "donations"), DONATION_SCHEMA)
+    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp_ntz")
+    seg = fit_segment_model(spark, donations.where(F.col("recorded_at") < cutoff), f"{out}/model")
+    return stored_table(segment_new_donors(seg, donations.where(F.col("recorded_at") >= cutoff)), f"{out}/labels")
