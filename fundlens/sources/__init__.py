@@ -6,7 +6,7 @@ from fundlens.sources.schemas import (
     DONATION_SCHEMA,
     DONOR_FEATURE_SCHEMA,
 )
-from fundlens.sources.tables import read_declared, read_table, stored_table, stream_path, table_path
+from fundlens.sources.tables import read_declared, read_jdbc_table, read_table, stored_table, stream_path, table_path
 
 __all__ = [
     "stream_path",
@@ -15,6 +15,7 @@ __all__ = [
     "DONATION_SCHEMA",
     "DONOR_FEATURE_SCHEMA",
     "read_declared",
+    "read_jdbc_table",
     "read_table",
     "stored_table",
     "table_path",

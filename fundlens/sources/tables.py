@@ -1,6 +1,6 @@
 """Reading input tables with their declared schemas, and storing derived tables.
 
-Inputs are Parquet. A read checks the file's columns against the declared
+Inputs are Parquet, or a database read over JDBC in parallel ranges. A read checks the file's columns against the declared
 schema before anything runs, so a missing or mistyped column fails the job at
 planning time instead of producing NULLs. Only the declared columns are
 selected, so later projections prune the scan further.
@@ -60,6 +60,39 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return df.select(*[field.name for field in schema.fields])
 
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    name: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read one of the known tables from a database over JDBC, projected onto its schema.
+
+    The read is split into ``num_partitions`` range queries on the numeric
+    ``partition_column`` (an id column), so executors fetch in parallel instead
+    of one connection streaming the whole table. Columns are cast to the
+    declared types; a missing column fails the job at planning time.
+    """
+    df = spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"{table}: missing columns {', '.join(missing)}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables (campaigns, donations, campaign_updates) from a folder."""
     return read_declared(spark, table_path(tables_dir, name), SCHEMAS[name])
