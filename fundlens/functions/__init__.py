@@ -5,6 +5,7 @@ from fundlens.functions.columns import (
     MICROS_PER_HOUR,
     calendar_days,
     cents_to_dollars,
+    hour_bucket,
     hours_between,
     ln_shifted,
     micros_between,
@@ -18,6 +19,7 @@ __all__ = [
     "MICROS_PER_HOUR",
     "calendar_days",
     "cents_to_dollars",
+    "hour_bucket",
     "hours_between",
     "ln_shifted",
     "micros_between",

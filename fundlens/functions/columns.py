@@ -29,6 +29,13 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end).cast("double") / F.lit(float(MICROS_PER_HOUR))
 
 
+def hour_bucket(ts: Column | str) -> Column:
+    """Hours since 1970-01-01 00:00, rounded down: a non-decreasing bucket of a
+    timestamp, so equal timestamps always share one."""
+    since = micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return F.floor(since.cast("double") / F.lit(float(MICROS_PER_HOUR))).cast("long")
+
+
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero.
 

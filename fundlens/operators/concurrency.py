@@ -5,8 +5,8 @@ Rather than joining every pair of campaigns (quadratic in their number), the
 count is read from a sweep over endpoints: ``+1`` where a window opens, ``-1``
 where it closes, and a zero-weight probe at each first gift. Because both
 bounds are strict, at equal times closes sort before probes and probes before
-opens. The sweep's running sum is bucketed by calendar day, so it runs in
-parallel; the per-day totals are as large as the calendar, not the data.
+opens. The sweep's running sum is bucketed by hour, so it runs in parallel; the
+per-hour totals are as large as the calendar, not the data.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions import micros_between
+from fundlens.functions import hour_bucket, micros_between
 from fundlens.operators.campaigns import funded_windows
 
 _CLOSE, _PROBE, _OPEN = 0, 1, 2
@@ -29,16 +29,16 @@ def live_counts(windows: DataFrame) -> DataFrame:
     opens = valid.select(F.col("posted_at").alias("ts"), F.lit(_OPEN).alias("kind"), F.lit(1).alias("w"), F.lit(None).cast("long").alias("campaign_id"))
     closes = valid.select(F.col("funded_at").alias("ts"), F.lit(_CLOSE).alias("kind"), F.lit(-1).alias("w"), F.lit(None).cast("long").alias("campaign_id"))
     probes = windows.select(F.col("first_gift_at").alias("ts"), F.lit(_PROBE).alias("kind"), F.lit(0).alias("w"), "campaign_id")
-    events = opens.unionByName(closes).unionByName(probes).withColumn("day", F.to_date("ts"))
+    events = opens.unionByName(closes).unionByName(probes).withColumn("hour", hour_bucket("ts"))
     # One sortable number per event: microseconds since the epoch, then the kind.
     events = events.withColumn("order_key", micros_between(F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), F.col("ts")) * 3 + F.col("kind"))
-    in_day = Window.partitionBy("day").orderBy("order_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = events.withColumn("local", F.sum("w").over(in_day)).where(F.col("kind") == _PROBE)
-    day_totals = events.groupBy("day").agg(F.sum("w").alias("total"))
-    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = day_totals.select("day", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
-    # offsets holds one row per calendar day with events: bounded by the time span, not the data.
-    probed = local.join(F.broadcast(offsets), "day").select(
+    in_hour = Window.partitionBy("hour").orderBy("order_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = events.withColumn("local", F.sum("w").over(in_hour)).where(F.col("kind") == _PROBE)
+    hour_totals = events.groupBy("hour").agg(F.sum("w").alias("total"))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hour_totals.select("hour", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    # offsets holds one row per hour with events: bounded by the time span, not the data.
+    probed = local.join(F.broadcast(offsets), "hour").select(
         "campaign_id", (F.col("local") + F.col("offset")).cast("long").alias("n_live")
     )
     return windows.join(probed, "campaign_id").withColumn(

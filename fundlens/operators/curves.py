@@ -4,8 +4,8 @@ Which campaigns are kept is decided first on the per-campaign aggregate (a
 small table), so the running sums are computed only for the gifts of kept
 campaigns; the standing general fund, with a huge target, never reaches the
 window. Running sums use RANGE semantics (gifts with the same ``donated_at``
-share one total) and are bucketed by calendar day, so a campaign with very many
-gifts is summed by many tasks.
+share one total) and are bucketed by hour, so a campaign with very many gifts
+is summed by many tasks.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions import hours_between, ratio, round_half_away
+from fundlens.functions import hour_bucket, hours_between, ratio, round_half_away
 from fundlens.operators.campaigns import GAP_TOLERANCE, MIN_HOURS, Ids, campaign_summary, restrict_campaigns
-from fundlens.operators.prefix import running_sum
+from fundlens.operators.prefix import running_sum, running_sum_by_value
 
 #: Slack on the cheap pre-filter so float rounding never drops a campaign that
 #: the exact peak test would keep.
@@ -29,7 +29,7 @@ def _gifts_of(donations: DataFrame, kept: DataFrame) -> DataFrame:
 
 def _with_running_total(gifts: DataFrame) -> DataFrame:
     return running_sum(
-        gifts, ["campaign_id"], "donated_at", "amount_cents", F.to_date("donated_at"), "cum_cents"
+        gifts, ["campaign_id"], "donated_at", "amount_cents", hour_bucket("donated_at"), "cum_cents"
     )
 
 
@@ -129,11 +129,10 @@ def funding_curve_rebased(
 def running_total_by_amount(campaigns: DataFrame, donations: DataFrame, ids: Ids = None) -> DataFrame:
     """Audit view: each gift's campaign running total taken from the smallest gift up.
 
-    Gifts of equal amount share one total; refunds come first. Rows are grouped
-    by (campaign, amount), so a campaign with many gifts is spread over many
-    tasks.
+    Gifts of equal amount share one total; refunds come first. Only the
+    (campaign, amount) totals are ordered, so no task sorts a campaign's gifts.
     """
     chosen = restrict_campaigns(campaigns, ids).select("campaign_id", "target_cents")
     gifts = donations.select("campaign_id", "amount_cents").join(chosen, "campaign_id")
-    curve = running_sum(gifts, ["campaign_id"], "amount_cents", "amount_cents", F.col("amount_cents"), "cum_cents")
+    curve = running_sum_by_value(gifts, ["campaign_id"], "amount_cents", "amount_cents", "cum_cents")
     return curve.select("campaign_id", "target_cents", F.col("cum_cents").cast("long").alias("cum_cents"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions import hours_between
+from fundlens.functions import hour_bucket, hours_between
 from fundlens.operators.prefix import running_sum
 
 
@@ -30,7 +30,7 @@ def funding_milestones(campaigns: DataFrame, gifts: DataFrame) -> DataFrame:
     """
     targets = campaigns.where(F.col("target_cents") > 0).select("campaign_id", "target_cents", "posted_at")
     joined = gifts.select("campaign_id", "amount_cents", "donated_at").join(targets, "campaign_id")
-    curve = running_sum(joined, ["campaign_id"], "donated_at", "amount_cents", F.to_date("donated_at"), "cum_cents")
+    curve = running_sum(joined, ["campaign_id"], "donated_at", "amount_cents", hour_bucket("donated_at"), "cum_cents")
     reached = curve.where(F.col("cum_cents") >= F.col("target_cents")).groupBy("campaign_id", "posted_at").agg(
         F.min("donated_at").alias("reached_at")
     )

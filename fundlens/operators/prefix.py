@@ -4,7 +4,7 @@ A running sum over one key, or a rank over a whole table, would otherwise put
 all rows of that key (or of the table) into one task. Both are split in two
 levels here:
 
-* rows are grouped into ordered buckets (a calendar day, a value range) and
+* rows are grouped into ordered buckets (an hour, a value range) and
   the running sum or row number is taken inside each bucket, in parallel;
 * bucket totals, a table much smaller than the data, get a prefix sum that is
   added back as an offset.
@@ -49,6 +49,27 @@ def running_sum(
     return joined.withColumn(out_col, F.col("_local") + F.col("_offset")).drop("_bucket", "_local", "_offset")
 
 
+def running_sum_by_value(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+) -> DataFrame:
+    """:func:`running_sum` where every distinct ``order_col`` value is its own bucket.
+
+    Rows with equal ``order_col`` share one total, so the sum is taken over the
+    per-(partition, value) totals only: the rows themselves are aggregated
+    map-side and joined back, never sorted. Rows whose ``order_col`` is NULL
+    get no total and are dropped, as with :func:`running_sum`.
+    """
+    parts = list(partition_cols)
+    totals = df.groupBy(*parts, order_col).agg(F.sum(value_col).alias("_value_total"))
+    upto = Window.partitionBy(*parts).orderBy(order_col).rowsBetween(_UNBOUNDED, Window.currentRow)
+    cum = totals.select(*parts, order_col, F.sum("_value_total").over(upto).alias(out_col))
+    return df.join(cum, [*parts, order_col])
+
+
 def sorted_positions(
     df: DataFrame,
     value: str,
