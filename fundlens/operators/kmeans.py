@@ -1,10 +1,10 @@
 """Seeded multi-restart k-means (Lloyd's algorithm) on DataFrames.
 
-Points are a DataFrame ``(id bigint, features array<double>)`` and stay on the
-executors. Each round is one job: every point is paired with a one-row
-broadcast table holding the centroids of *all* runs (every restart, and every
-``k`` of an elbow sweep), assigned to its nearest centroid in each run, and the
-per-(run, cluster) count, mean and variance are aggregated. Only those
+Points are a DataFrame ``(id bigint, features array<double>)`` with unique
+ids, and they stay on the executors. Each round is one job. Every task gets
+the centroids of *all* runs (every restart, and every ``k`` of an elbow
+sweep), assigns each of its points to the nearest centroid in each run, and
+emits per-(run, cluster) partial counts and sums, which are then added up. Only those
 statistics (``runs x k x dim`` numbers) reach the driver, so the work per round
 grows with the points while the driver's share stays fixed.
 
@@ -38,7 +38,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from fundlens.session import checkpoint_root
+from fundlens.session import work_dir
 
 Centroids = list[list[float]]
 
@@ -134,13 +134,21 @@ def as_points(df: DataFrame, id_col: str, features_col: str) -> DataFrame:
 
 
 def stable_points(points: DataFrame) -> DataFrame:
-    """Checkpoint the points to the shared folder and keep them cached.
+    """Store the points in the shared work folder, read them back and keep them cached.
 
-    The checkpoint cuts the lineage back to the source tables, so a lost
-    executor re-reads the points instead of recomputing the features.
+    The stored table cuts the lineage back to the source tables, so the
+    features are computed once and a lost executor re-reads stored points
+    instead of recomputing them. Every round is a pass over the points, so
+    they are spread over at least as many partitions as the cluster has cores.
     """
-    checkpoint_root(_points_spark(points))
-    return points.select("id", "features").checkpoint(eager=True).persist()
+    spark = _points_spark(points)
+    path = f"{work_dir(spark, 'points')}/points"
+    points.select("id", "features").write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() < cores:
+        stored = stored.repartition(cores)
+    return stored.persist()
 
 
 # ---------------------------------------------------------------- kernels
@@ -306,17 +314,21 @@ def random_start_rows(points: DataFrame, k: int, seed: int, tries: int) -> DataF
     """``(restart, cluster, centroid)``: for each restart, the features of the first
     ``k`` points in MD5 order of ``'seed:restart:id'``.
 
-    The filter on the row number is planned as a per-partition top-k before the
-    shuffle, so only ``tries x k`` rows per partition move.
+    Only ids and hashes are ranked; the filter on the row number is planned as
+    a per-partition top-k before the shuffle, so ``tries x k`` rows per
+    partition move. The features of the ``tries x k`` picks are joined back.
     """
     spark = _points_spark(points)
     restarts = spark.range(tries).select(F.col("id").cast("int").alias("restart"))
-    keyed = points.crossJoin(F.broadcast(restarts)).withColumn(
+    keyed = points.select("id").crossJoin(F.broadcast(restarts)).withColumn(
         "_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("restart").cast("string"), F.col("id").cast("string")))
     )
     order = Window.partitionBy("restart").orderBy("_h", "id")
     picked = keyed.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k)
-    return picked.select("restart", (F.col("_rn") - 1).cast("int").alias("cluster"), F.col("features").alias("centroid"))
+    # picked holds tries x k rows: bounded by the parameters, not the data.
+    return points.join(F.broadcast(picked), "id").select(
+        "restart", (F.col("_rn") - 1).cast("int").alias("cluster"), F.col("features").alias("centroid")
+    )
 
 
 def init_random(points: DataFrame, k: int, seed: int, tries: int) -> list[Centroids]:
