@@ -19,8 +19,11 @@ second file stream onto the appended folders would not be safe: a replayed
 batch rewrites its folder under new file names, which that stream would read
 again.
 
-Step 3 joins the stored ids with the batch's distinct ids. The batch side is
-bounded by the trigger size, so adaptive execution broadcasts it when it is
+Step 3 joins the stored ids with the batch's distinct ids. The appended table
+is partitioned by blocks of consecutive ids, and the batch reads only the
+blocks its own ids fall in, so the lookup grows with the batch and with how
+far back its re-deliveries reach, not with the whole history. The batch side
+is bounded by the trigger size, so adaptive execution broadcasts it when it is
 under the broadcast threshold and falls back to a shuffle join otherwise.
 """
 
@@ -39,6 +42,20 @@ from fundlens.streaming.tables import BatchParts
 
 REQUIRED = ("donation_id", "campaign_id", "amount_cents", "donated_at")
 
+#: Appended donations are partitioned by ``donation_id >> ID_BLOCK_BITS``, blocks
+#: of about a million consecutive ids. Ids are issued roughly in time order, so
+#: a batch's ids, re-deliveries included, usually fall in a few blocks.
+ID_BLOCK_BITS = 20
+
+#: Largest number of distinct blocks for which a batch reads only its own
+#: blocks of the appended table; a batch spanning more reads every block.
+MAX_PRUNED_BLOCKS = 4096
+
+
+def id_block() -> F.Column:
+    """The appended table's partition of a donation: its id shifted right by ``ID_BLOCK_BITS``."""
+    return F.shiftright(F.col("donation_id"), ID_BLOCK_BITS).cast("long")
+
 
 def donation_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Donations under ``source`` as a streaming DataFrame with the declared schema."""
@@ -68,7 +85,7 @@ class DonationIngest:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, consumers: Sequence[Consumer] = ()):
-        self.table = BatchParts(spark, f"{out_dir}/donations", DONATION_SCHEMA)
+        self.table = BatchParts(spark, f"{out_dir}/donations", DONATION_SCHEMA, block=("id_block", id_block()))
         quarantine_schema = StructType([*DONATION_SCHEMA.fields, StructField("reason", StringType())])
         self.quarantine = BatchParts(spark, f"{out_dir}/quarantine", quarantine_schema)
         self.consumers = list(consumers)
@@ -76,12 +93,17 @@ class DonationIngest:
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's donations not appended before, one row per donation_id."""
         firsts = first_arrivals(batch.where(missing_reason().isNull()))
-        earlier = self.table.before(batch_id)
+        earlier = self.table.before(batch_id, with_block=True)
         if earlier is None:
             return firsts
-        ids = firsts.select("donation_id")
-        seen = earlier.select("donation_id").join(ids, "donation_id", "left_semi")
-        return firsts.join(seen, "donation_id", "left_anti")
+        ids = firsts.select(id_block().alias("id_block"), "donation_id")
+        # At most MAX_PRUNED_BLOCKS + 1 numbers reach the driver; they become a
+        # partition filter, so only the folders of those blocks are listed and read.
+        blocks = [r[0] for r in ids.select("id_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
+        if len(blocks) <= MAX_PRUNED_BLOCKS:
+            earlier = earlier.where(F.col("id_block").isin(blocks))
+        seen = earlier.select("id_block", "donation_id").join(ids, ["id_block", "donation_id"], "left_semi")
+        return firsts.join(seen.select("donation_id"), "donation_id", "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -125,4 +147,4 @@ def ingest_donations(
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The donation table an ingest under ``out_dir`` has appended so far."""
-    return BatchParts(spark, f"{out_dir}/donations", DONATION_SCHEMA).read()
+    return BatchParts(spark, f"{out_dir}/donations", DONATION_SCHEMA, block=("id_block", id_block())).read()

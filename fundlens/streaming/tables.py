@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -35,28 +35,46 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = No
 
 
 class BatchParts:
-    """An append-only table written as one folder per micro-batch."""
+    """An append-only table written as one folder per micro-batch.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    With ``block`` (a column name and a bigint expression), each batch folder
+    is further partitioned by that expression, so a lookup that knows which
+    blocks it needs reads only those folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, block: tuple[str, Column] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.read_schema = StructType([*schema.fields, StructField("part", LongType())])
+        self.block = block
+        extra = [StructField(block[0], LongType())] if block else []
+        self.read_schema = StructType([*schema.fields, *extra, StructField("part", LongType())])
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """Rows appended by batches earlier than ``batch_id`` (folders pruned by id)."""
+    def before(self, batch_id: int, with_block: bool = False) -> DataFrame | None:
+        """Rows appended by batches earlier than ``batch_id`` (folders pruned by id),
+        with the block column too when ``with_block``."""
         df = _read_or_none(self.spark, self.path, self.read_schema)
         if df is None:
             return None
-        return df.where(F.col("part") < F.lit(batch_id)).select(*self.schema.fieldNames())
+        cols = self.schema.fieldNames() + ([self.block[0]] if with_block and self.block else [])
+        return df.where(F.col("part") < F.lit(batch_id)).select(*cols)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write batch ``batch_id``'s rows, replacing whatever an earlier attempt left."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/part={batch_id}")
+        out = df.select(*self.schema.fieldNames())
+        target = f"{self.path}/part={batch_id}"
+        if self.block:
+            out.withColumn(self.block[0], self.block[1]).write.mode("overwrite").partitionBy(self.block[0]).parquet(target)
+        else:
+            out.write.mode("overwrite").parquet(target)
 
     def part(self, batch_id: int) -> DataFrame:
         """The rows batch ``batch_id`` wrote, read back from its folder."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/part={batch_id}")
+        folder = f"{self.path}/part={batch_id}"
+        if self.block:
+            schema = StructType([*self.schema.fields, StructField(self.block[0], LongType())])
+            return self.spark.read.schema(schema).parquet(folder).select(*self.schema.fieldNames())
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """Everything appended so far."""

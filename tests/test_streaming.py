@@ -215,3 +215,24 @@ def test_change_stream_equals_one_shot_merge(spark):
     assert {r.campaign_id: r.target_cents for r in got.collect()} == {10: 9000, 20: 1500, 30: None}
     reasons = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out/quarantine").select("change_id", "reason").collect())
     assert reasons == [(4, "unknown_campaign"), (6, "unknown_op")]
+
+
+def test_repeat_lookup_reads_only_the_batch_id_blocks(spark):
+    # Made-up donations: batch 0 holds ids in blocks 0 and 5; batch 1 re-delivers
+    # id 5 << 20 and adds a new id in the same block.
+    out = tempfile.mkdtemp(prefix="fundlens-ingest-")
+    sink = ingest.DonationIngest(spark, out)
+    far = 5 << ingest.ID_BLOCK_BITS
+    first = spark.createDataFrame(
+        [(1, 100, 10, 500, 0, ts(2), ts(2)), (far, 101, 10, 700, 0, ts(2), ts(2))], DONATION_SCHEMA
+    )
+    sink(first, 0)
+    second = spark.createDataFrame(
+        [(far, 101, 10, 700, 0, ts(2), ts(3)), (far + 1, 102, 10, 900, 0, ts(3), ts(3))], DONATION_SCHEMA
+    )
+    fresh = sink.new_rows(second, 1)
+    assert sorted(r.donation_id for r in fresh.collect()) == [far + 1]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "id_block" in plan
+    sink(second, 1)
+    assert sorted(r.donation_id for r in ingest.ingested(spark, out).collect()) == [1, far, far + 1]
