@@ -148,3 +148,47 @@ def curve_shape(campaigns: DataFrame, gifts: DataFrame, marks: Sequence[float] =
 
 def shape_columns(marks: Sequence[float] = SHAPE_MARKS) -> list[str]:
     return [f"share_{m}h" for m in marks]
+
+
+def prediction_quality(scored: DataFrame) -> DataFrame:
+    """Per ``split`` of :func:`predict_funded_fast` output: campaigns, positives,
+    accuracy, precision and recall of ``predicted`` against ``funded_fast``, and
+    the accuracy of always guessing the split's most common class.
+
+    One grouped pass; precision (recall) is NULL when nothing is predicted
+    (nothing is) positive.
+    """
+    hit = (F.col("predicted") == F.col("funded_fast")).cast("long")
+    tp = ((F.col("predicted") == 1.0) & (F.col("funded_fast") == 1.0)).cast("long")
+    agg = scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_campaigns"),
+        F.sum(F.col("funded_fast").cast("long")).alias("n_funded_fast"),
+        F.sum(F.col("predicted").cast("long")).alias("n_predicted"),
+        F.sum(hit).alias("_hits"),
+        F.sum(tp).alias("_tp"),
+    )
+    majority = F.greatest(F.col("n_funded_fast"), F.col("n_campaigns") - F.col("n_funded_fast"))
+    return agg.select(
+        "split",
+        "n_campaigns",
+        "n_funded_fast",
+        ratio("_hits", "n_campaigns").alias("accuracy"),
+        ratio("_tp", "n_predicted").alias("precision"),
+        ratio("_tp", "n_funded_fast").alias("recall"),
+        ratio(majority, "n_campaigns").alias("majority_rate"),
+    )
+
+
+def shape_profile(segments: DataFrame, k: int, marks: Sequence[float] = SHAPE_MARKS) -> DataFrame:
+    """Size and average curve shares of each curve-shape segment ``0..k-1``,
+    empty segments included (averages NULL)."""
+    cols = shape_columns(marks)
+    agg = segments.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n_campaigns"), *[F.avg(c).alias(f"mean_{c}") for c in cols]
+    )
+    clusters = segments.sparkSession.range(k).select(F.col("id").cast("int").alias("cluster"))
+    return clusters.join(agg, "cluster", "left").select(
+        "cluster",
+        F.coalesce("n_campaigns", F.lit(0)).cast("long").alias("n_campaigns"),
+        *[f"mean_{c}" for c in cols],
+    )

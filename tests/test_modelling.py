@@ -204,3 +204,42 @@ def test_segment_new_donors_uses_the_fixed_model(spark):
     assert got[500][0] is None and got[500][1] is not None
     # Donor 501 gave no tip information, so its tip ratio is undefined and it cannot be placed.
     assert got[501] == (None, None)
+
+
+def test_prediction_quality_counts(spark):
+    # Made-up scores: the test split predicts nothing positive, so its precision is undefined.
+    rows = [
+        (1, "train", 1.0, 1.0),
+        (2, "train", 1.0, 0.0),
+        (3, "train", 0.0, 0.0),
+        (4, "train", 0.0, 1.0),
+        (5, "train", 0.0, 0.0),
+        (6, "test", 1.0, 0.0),
+        (7, "test", 0.0, 0.0),
+        (8, "test", 0.0, 0.0),
+    ]
+    scored = spark.createDataFrame(rows, "campaign_id long, split string, funded_fast double, predicted double")
+    got = {r["split"]: r.asDict() for r in patterns.prediction_quality(scored).collect()}
+    assert got["train"] == {
+        "split": "train",
+        "n_campaigns": 5,
+        "n_funded_fast": 2,
+        "accuracy": pytest.approx(3 / 5),
+        "precision": pytest.approx(1 / 2),
+        "recall": pytest.approx(1 / 2),
+        "majority_rate": pytest.approx(3 / 5),
+    }
+    assert got["test"]["precision"] is None
+    assert got["test"]["recall"] == 0.0
+    assert got["test"]["accuracy"] == pytest.approx(2 / 3)
+    assert got["test"]["majority_rate"] == pytest.approx(2 / 3)
+
+
+def test_shape_profile_keeps_empty_segments(spark):
+    cols = patterns.shape_columns((6, 24))
+    rows = [(1, 0, 0.2, 0.5), (2, 0, 0.4, 0.7), (3, 2, 1.0, 1.0)]
+    segments = spark.createDataFrame(rows, f"campaign_id long, cluster int, {cols[0]} double, {cols[1]} double")
+    got = [tuple(r) for r in patterns.shape_profile(segments, 3, (6, 24)).orderBy("cluster").collect()]
+    assert got[0] == (0, 2, pytest.approx(0.3), pytest.approx(0.6))
+    assert got[1] == (1, 0, None, None)
+    assert got[2] == (2, 1, 1.0, 1.0)
