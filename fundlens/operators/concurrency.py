@@ -6,7 +6,7 @@ count is read from a sweep over endpoints: ``+1`` where a window opens, ``-1``
 where it closes, and a zero-weight probe at each first gift. Because both
 bounds are strict, at equal times closes sort before probes and probes before
 opens. The sweep's running sum is bucketed by hour, so it runs in parallel; the
-per-hour totals are as large as the calendar, not the data.
+per-hour totals are no larger than the calendar's hours or three per campaign.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ def live_counts(windows: DataFrame) -> DataFrame:
     hour_totals = events.groupBy("hour").agg(F.sum("w").alias("total"))
     earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     offsets = hour_totals.select("hour", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
-    # offsets holds one row per hour with events: bounded by the time span, not the data.
-    probed = local.join(F.broadcast(offsets), "hour").select(
+    # offsets holds one row per hour with events, at most three per campaign, so
+    # adaptive execution decides at runtime, by its measured size, whether to broadcast it.
+    probed = local.join(offsets, "hour").select(
         "campaign_id", (F.col("local") + F.col("offset")).cast("long").alias("n_live")
     )
     return windows.join(probed, "campaign_id").withColumn(
