@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions import calendar_days, ratio, whole_days
+from fundlens.functions import MICROS_PER_DAY, calendar_days, micros_between, ratio, whole_days
 
 #: Reference date of the features: tenure is counted from a donor's first gift
 #: up to this moment.
@@ -150,3 +150,38 @@ def donor_campaign_share(campaigns: DataFrame, donations: DataFrame) -> DataFram
         F.max("share").alias("max_campaign_share"),
         F.count(F.lit(1)).alias("n_campaigns"),
     )
+
+
+#: Days after a donor's first gift within which a later gift counts as a return.
+RETENTION_DAYS = (30, 90, 365)
+
+
+def donor_retention(donations: DataFrame, days: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """Per cohort month of donors' first gifts: donors, and the share who gave again
+    (a gift dated strictly after the first) within each number of ``days``.
+
+    Two grouped passes: the first gift per donor, then the earliest later gift,
+    found by joining the gifts to their donor's first gift. A donor with a very
+    large share of all gifts is one hot key in that join, which adaptive
+    execution splits. Copies of a gift share its time, so they never count as
+    a return. Guest gifts (NULL donor) are left out.
+    """
+    gifts = donations.where(F.col("donor_id").isNotNull() & F.col("donated_at").isNotNull()).select(
+        "donor_id", "donated_at"
+    )
+    first = gifts.groupBy("donor_id").agg(F.min("donated_at").alias("first_gift_at"))
+    later = (
+        gifts.join(first, "donor_id")
+        .where(F.col("donated_at") > F.col("first_gift_at"))
+        .groupBy("donor_id")
+        .agg(F.min("donated_at").alias("next_gift_at"))
+    )
+    delay = micros_between("first_gift_at", "next_gift_at")
+    per_donor = first.join(later, "donor_id", "left")
+    return per_donor.groupBy(F.trunc(F.to_date("first_gift_at"), "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_donors"),
+        *[
+            F.avg(F.when(delay <= F.lit(d * MICROS_PER_DAY), 1.0).otherwise(0.0)).alias(f"retained_{d}d")
+            for d in days
+        ],
+    )

@@ -181,6 +181,11 @@ def donor_campaign_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return donors.donor_campaign_share(*_both(spark, tables_dir))
 
 
+def donor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new donors who gave again within 30, 90 and 365 days."""
+    return donors.donor_retention(_donations(spark, tables_dir))
+
+
 def donor_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four features per donor (computed, not stored)."""
     return donors.donor_features(_donations(spark, tables_dir))

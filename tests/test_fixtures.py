@@ -180,3 +180,10 @@ def test_empty_cluster_is_flagged(spark):
     assert cs == [[0.5], [6.0], [11.5]]
     assert sizes == [2, 0, 2]
     assert flagged
+
+
+def test_donor_retention(tables):
+    _, gifts = tables
+    rows = [tuple(r) for r in donors.donor_retention(gifts).collect()]
+    # Donors 10, 11 and 13 give again within days; 12 and 14 give once.
+    assert rows == [(dt.date(2024, 1, 1), 5, 0.6, 0.6, 0.6)]
