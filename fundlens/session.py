@@ -25,6 +25,38 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Target bytes per shuffle or scan partition: large enough that 100 TB is a few
+#: hundred thousand scan tasks rather than millions, small enough to sort in memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+#: Most shuffle partitions to start from. Every map task writes a block for
+#: every shuffle partition, so the block count grows with their product; past
+#: this, larger partitions (which spill while sorting) are cheaper than more.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def sizing_conf(input_bytes: int, total_cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes`` on ``total_cores``.
+
+    Scans split files into ``partition_bytes`` pieces. Shuffles start with
+    enough partitions for the whole input at that size, at least two per core
+    and at most :data:`MAX_SHUFFLE_PARTITIONS` (unless two per core is more).
+    Adaptive execution then coalesces them to ``partition_bytes`` after
+    measuring each stage, and splits skewed ones.
+    """
+    if input_bytes < 0 or total_cores < 1 or partition_bytes < 1:
+        raise ValueError("input_bytes must be >= 0, total_cores and partition_bytes >= 1")
+    shuffle = max(2 * total_cores, min(-(-input_bytes // partition_bytes), MAX_SHUFFLE_PARTITIONS))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.default.parallelism": str(2 * total_cores),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
