@@ -170,10 +170,13 @@ def _centroid_table(spark: SparkSession, runs: list[Centroids]) -> DataFrame:
     return spark.createDataFrame([([[list(map(float, c)) for c in cs] for cs in runs],)], schema)
 
 
-#: Rows per block when a task computes distances, bounding its memory to
-#: about ``block x runs x k x dim`` doubles.
+#: Most rows per block when a task computes distances.
 BLOCK_ROWS = 4096
 
+#: Bytes a block's distance temporary (``rows x runs x k x dim`` doubles) may
+#: take; wide points or many runs get fewer rows per block.
+BLOCK_BYTES = 64 * 1024 * 1024
+
 
 def _centroid_block(runs: list[Centroids], dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Centroids of all runs as one ``(runs, k_max, dim)`` array, and a mask of real clusters."""
@@ -193,6 +196,7 @@ def _partial_stats(runs: list[Centroids], dim: int):
     from the run's current centroid (offsets keep the squares well conditioned)."""
     block, real = _centroid_block(runs, dim)
     n_runs, k_max = real.shape
+    rows_per_block = max(1, min(BLOCK_ROWS, BLOCK_BYTES // (8 * n_runs * k_max * dim)))
 
     def stats(batches):
         count = np.zeros((n_runs, k_max))
@@ -202,8 +206,8 @@ def _partial_stats(runs: list[Centroids], dim: int):
             if pdf.empty:
                 continue
             x_all = np.stack(pdf["features"].to_numpy()).astype(float)
-            for start in range(0, len(x_all), BLOCK_ROWS):
-                x = x_all[start : start + BLOCK_ROWS]
+            for start in range(0, len(x_all), rows_per_block):
+                x = x_all[start : start + rows_per_block]
                 diff = x[:, None, None, :] - block[None]
                 dist = np.einsum("nrkd,nrkd->nrk", diff, diff)
                 dist[:, ~real] = np.inf
