@@ -143,7 +143,7 @@ def stable_points(points: DataFrame) -> DataFrame:
     """
     spark = _points_spark(points)
     path = f"{work_dir(spark, 'points')}/points"
-    points.select("id", "features").write.mode("overwrite").parquet(path)
+    points.select("id", "features").write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if stored.rdd.getNumPartitions() < cores:

@@ -1,10 +1,11 @@
 """Jobs that publish tables: loads, the change-log merge, summaries, feature
 tables, curve tables and donor segmentation.
 
-Every job takes explicit input and output locations. Outputs are written with
-``overwrite``, so rerunning a job on the same input replaces its table instead
-of appending to it. The ``*_in`` variants run a job on a folder of tables and
-write under a fresh folder inside the shared checkpoint folder.
+Every job takes explicit input and output locations. Output locations must not
+exist yet: a job never replaces or removes data that is already there, so a
+rerun writes to a new location (the change-log merge writes each new state to
+its own version folder). The ``*_in`` variants run a job on a folder of tables
+and write under a fresh folder inside the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -103,7 +104,7 @@ def merge_campaign_updates(spark: SparkSession, campaigns_path: str, updates_pat
         return spark.read.parquet(prev["table_path"])
     version = f"{out_dir}/v{top if top is not None else 0}"
     new_state = stored_table(changes.apply_changes(state, good), f"{version}/state")
-    bad.write.mode("overwrite").parquet(f"{version}/quarantine")
+    bad.write.mode("errorifexists").parquet(f"{version}/quarantine")
     table = stored_table(changes.published(new_state), f"{version}/table")
     marker = spark.createDataFrame(
         [(top, f"{version}/state", f"{version}/table")], "applied_through bigint, state_path string, table_path string"
@@ -224,10 +225,10 @@ def segment_donors(
         feats = features.align_features(features.rank_trim(feats))
     matrix = stored_table(features.feature_matrix(feats), f"{out_dir}/matrix")
     model = km.fit(matrix, k, max_iters, tries, seed)
-    km.model_frame(spark, model).withColumn("discarded", F.lit(model.discarded)).write.mode("overwrite").parquet(
+    km.model_frame(spark, model).withColumn("discarded", F.lit(model.discarded)).write.mode("errorifexists").parquet(
         f"{out_dir}/model"
     )
-    km.restarts_frame(spark, model.ranked).write.mode("overwrite").parquet(f"{out_dir}/restarts")
+    km.restarts_frame(spark, model.ranked).write.mode("errorifexists").parquet(f"{out_dir}/restarts")
     labels = km.label(matrix, model).select(F.col("id").alias("donor_id"), "cluster")
     return stored_table(labels, f"{out_dir}/labels"), model
 

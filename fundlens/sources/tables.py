@@ -99,12 +99,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stored_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet (replacing what is there) and read it back.
+    """Write ``df`` to ``path`` as Parquet and read it back.
 
     The read-back frame starts a fresh lineage at the stored files, so later
-    jobs reuse the result instead of recomputing it.
+    jobs reuse the result instead of recomputing it. ``path`` must not exist
+    yet: a stored table never replaces data that is already there.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
