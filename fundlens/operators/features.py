@@ -111,7 +111,8 @@ def rank_trim(
     """
     long = long_features(df, key, cols)
     counts = long.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = sorted_positions(long, "value", key, group_cols=["feature"])
+    # One group per feature column: a short list fixed by ``cols``.
+    ranked = sorted_positions(long, "value", key, group_cols=["feature"], few_groups=True)
     bounded = ranked.join(F.broadcast(counts), "feature")
     keep = (F.col("position") > F.floor(F.lit(lo) * F.col("_n"))) & (
         F.col("position") < F.floor(F.lit(hi) * F.col("_n"))

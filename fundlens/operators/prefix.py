@@ -79,6 +79,7 @@ def sorted_positions(
     group_cols: Sequence[str] = (),
     buckets: int = 64,
     accuracy: int = 10_000,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``position``: the 0-based place of each row in its group when ordered by
     ``value`` (ascending unless ``descending``; NULLs last unless ``nulls_first``),
@@ -87,10 +88,12 @@ def sorted_positions(
     Value buckets come from approximate quantiles. A value equal to a quantile
     bound gets a bucket of its own, and such single-valued buckets (and the NULL
     bucket) are split again by ranges of ``key``, so one value shared by a large
-    share of the rows is still ranked by many tasks. Without ``group_cols`` the
-    bounds (one row) and bucket offsets (at most ``buckets`` squared rows) are
-    broadcast; with groups they grow with the number of groups, so adaptive
-    execution decides by their measured size.
+    share of the rows is still ranked by many tasks. Without ``group_cols``, or
+    with ``few_groups`` (the caller knows the groups are a short fixed list),
+    the bounds (one row per group) and bucket offsets (at most about
+    ``buckets`` squared rows per group) are broadcast. Otherwise they grow
+    with the number of groups, and adaptive execution decides by their
+    measured size.
     """
     groups = list(group_cols)
     sv = F.col(value).cast("double")
@@ -107,7 +110,11 @@ def sorted_positions(
             F.array().cast("array<double>"),
         ).alias("_kb"),
     )
-    with_bounds = base.join(bounds, groups) if groups else base.crossJoin(F.broadcast(bounds))
+    small = not groups or few_groups
+    if not groups:
+        with_bounds = base.crossJoin(F.broadcast(bounds))
+    else:
+        with_bounds = base.join(F.broadcast(bounds) if small else bounds, groups)
     below = F.size(F.filter("_vb", lambda b: b < F.col("_sv")))
     equal = F.exists("_vb", lambda b: b == F.col("_sv"))
     null_bucket = F.lit(-1) if nulls_first else F.lit(1 << 30)
@@ -125,8 +132,8 @@ def sorted_positions(
     offsets = counts.select(*cells, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     in_cell = Window.partitionBy(*cells).orderBy(F.col("_sv").asc_nulls_last(), F.col(key).asc())
     numbered = tagged.withColumn("_rn", F.row_number().over(in_cell))
-    # offsets has one row per (group, bucket, key bucket): without groups, bounded by the bucket count.
-    out = numbered.join(offsets if groups else F.broadcast(offsets), cells)
+    # offsets has one row per (group, bucket, key bucket): bounded by the bucket count per group.
+    out = numbered.join(F.broadcast(offsets) if small else offsets, cells)
     return out.withColumn("position", (F.col("_offset") + F.col("_rn") - 1).cast("long")).drop(
         "_sv", "_vbucket", "_kbucket", "_rn", "_offset"
     )
