@@ -29,24 +29,55 @@ def running_sum(
     value_col: str,
     bucket: Column,
     out_col: str,
+    splits: int = 16,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over rows of the same partition with
     ``order_col`` at or before this row's (rows with equal ``order_col`` share one total).
 
     ``bucket`` must be a non-decreasing function of ``order_col`` (for example the
     calendar date of a timestamp), so equal values always share a bucket.
+
+    Rows are first summed per distinct ``order_col`` value (map-side), so a
+    value shared by many rows costs one row. Each (partition, bucket) cell is
+    then cut into up to ``splits`` value ranges at approximate quantiles of its
+    distinct values, and the running sum inside a range is taken after an
+    explicit shuffle on (cell, range): one hot campaign-hour is summed by many
+    tasks, not one. Range totals are added back as offsets, and the per-value
+    sums are joined back to the rows, where adaptive execution splits a hot key.
     """
     parts = list(partition_cols)
-    tagged = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(*parts, "_bucket").orderBy(order_col).rangeBetween(_UNBOUNDED, Window.currentRow)
-    local = tagged.withColumn("_local", F.sum(value_col).over(in_bucket))
-    totals = tagged.groupBy(*parts, "_bucket").agg(F.sum(value_col).alias("_bucket_total"))
-    earlier = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
+    cell = [*parts, "_bucket"]
+    values = (
+        df.withColumn("_bucket", bucket)
+        .groupBy(*cell, order_col)
+        .agg(F.sum(value_col).alias("_value_total"))
+    )
+    probs = [i / splits for i in range(1, splits)]
+    # Quantiles keep the order column's own type (number, date or timestamp).
+    bounds = values.groupBy(*cell).agg(
+        F.array_sort(F.array_distinct(F.percentile_approx(order_col, probs, accuracy))).alias("_vb")
+    )
+    # The range index only grows with the value, so equal values share a range.
+    below = F.size(F.filter("_vb", lambda b: b < F.col(order_col)))
+    ranged = (
+        values.join(bounds, cell)
+        .withColumn("_range", F.when(F.col("_vb").isNull(), F.lit(0)).otherwise(below))
+        .drop("_vb")
+        .repartition(*cell, "_range")
+    )
+    in_range = Window.partitionBy(*cell, "_range").orderBy(order_col).rowsBetween(_UNBOUNDED, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum("_value_total").over(in_range))
+    totals = ranged.groupBy(*cell, "_range").agg(F.sum("_value_total").alias("_range_total"))
+    earlier = Window.partitionBy(*parts).orderBy("_bucket", "_range").rowsBetween(_UNBOUNDED, -1)
     offsets = totals.select(
-        *parts, "_bucket", F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_offset")
+        *cell, "_range", F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_offset")
+    )
+    cum = local.join(offsets, [*cell, "_range"]).select(
+        *parts, order_col, (F.col("_local") + F.col("_offset")).alias(out_col)
     )
-    joined = local.join(offsets, [*parts, "_bucket"])
-    return joined.withColumn(out_col, F.col("_local") + F.col("_offset")).drop("_bucket", "_local", "_offset")
+    rest = [c for c in df.columns if c not in parts]
+    return df.join(cum, [*parts, order_col]).select(*parts, *rest, out_col)
 
 
 def running_sum_by_value(

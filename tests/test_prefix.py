@@ -28,10 +28,10 @@ def brute_running(rows):
 
 
 @SETTINGS
-@given(rows=ROWS, width=st.sampled_from([1, 3, 50]))
-def test_running_sum_matches_brute_force(spark, rows, width):
+@given(rows=ROWS, width=st.sampled_from([1, 3, 50]), splits=st.sampled_from([2, 4, 16]))
+def test_running_sum_matches_brute_force(spark, rows, width, splits):
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "rid long, g long, o long, v long")
-    got = running_sum(df, ["g"], "o", "v", F.floor(F.col("o") / width), "cum")
+    got = running_sum(df, ["g"], "o", "v", F.floor(F.col("o") / width), "cum", splits=splits)
     assert sorted((r.g, r.o, r.v, r.cum) for r in got.collect()) == brute_running(rows)
 
 
