@@ -91,14 +91,15 @@ def running_sum_by_value(
 
     Rows with equal ``order_col`` share one total, so the sum is taken over the
     per-(partition, value) totals only: the rows themselves are aggregated
-    map-side and joined back, never sorted. Rows whose ``order_col`` is NULL
-    get no total and are dropped, as with :func:`running_sum`.
+    map-side and joined back, never sorted. A partition with many distinct
+    values is split into value ranges as in :func:`running_sum`, so one hot
+    key is not summed by a single task. Rows whose ``order_col`` is NULL get
+    no total and are dropped.
     """
     parts = list(partition_cols)
-    totals = df.groupBy(*parts, order_col).agg(F.sum(value_col).alias("_value_total"))
-    upto = Window.partitionBy(*parts).orderBy(order_col).rowsBetween(_UNBOUNDED, Window.currentRow)
-    cum = totals.select(*parts, order_col, F.sum("_value_total").over(upto).alias(out_col))
-    return df.join(cum, [*parts, order_col])
+    summed = running_sum(df, parts, order_col, value_col, F.lit(0), out_col)
+    rest = [c for c in df.columns if c not in parts and c != order_col]
+    return summed.select(*parts, order_col, *rest, out_col)
 
 
 def sorted_positions(
