@@ -31,6 +31,7 @@ def running_sum(
     out_col: str,
     splits: int = 16,
     accuracy: int = 1_000,
+    split_above: int = 20_000,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over rows of the same partition with
     ``order_col`` at or before this row's (rows with equal ``order_col`` share one total).
@@ -40,8 +41,8 @@ def running_sum(
 
     Rows are first summed per distinct ``order_col`` value (map-side), so a
     value shared by many rows costs one row. Each (partition, bucket) cell is
-    then cut into up to ``splits`` value ranges at approximate quantiles of its
-    distinct values, and the running sum inside a range is taken after an
+    then cut, when it holds more than ``split_above`` distinct values, into up
+    to ``splits`` value ranges at approximate quantiles of those values, and the running sum inside a range is taken after an
     explicit shuffle on (cell, range): one hot campaign-hour is summed by many
     tasks, not one. Range totals are added back as offsets, and the per-value
     sums are joined back to the rows, where adaptive execution splits a hot key.
@@ -54,14 +55,19 @@ def running_sum(
         .agg(F.sum(value_col).alias("_value_total"))
     )
     probs = [i / splits for i in range(1, splits)]
+    # Only cells with more than split_above distinct values are worth cutting;
+    # the count is a cheap hash aggregate, quantiles are taken for those cells only.
+    hot = values.groupBy(*cell).count().where(F.col("count") > split_above).drop("count")
     # Quantiles keep the order column's own type (number, date or timestamp).
-    bounds = values.groupBy(*cell).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx(order_col, probs, accuracy))).alias("_vb")
+    bounds = (
+        values.join(hot, cell, "left_semi")
+        .groupBy(*cell)
+        .agg(F.array_sort(F.array_distinct(F.percentile_approx(order_col, probs, accuracy))).alias("_vb"))
     )
     # The range index only grows with the value, so equal values share a range.
     below = F.size(F.filter("_vb", lambda b: b < F.col(order_col)))
     ranged = (
-        values.join(bounds, cell)
+        values.join(bounds, cell, "left")
         .withColumn("_range", F.when(F.col("_vb").isNull(), F.lit(0)).otherwise(below))
         .drop("_vb")
         .repartition(*cell, "_range")
