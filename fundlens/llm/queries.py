@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.decontamination import find_benchmark_passages, is_contaminated
 from fundlens.llm.language_id import fit_language_model, predict_languages
+from fundlens.llm.near_duplicates import near_duplicate_groups
 from fundlens.llm.source_mixing import mix_sources
 
 
@@ -42,6 +43,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document under links of 80% common two-word shingles."""
+    return near_duplicate_groups(_read(spark, tables_dir, "documents"), words=2)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, predicted by a model that has not seen a quarter of them."""
     docs = _read(spark, tables_dir, "documents").withColumn("held_out", _fold(4) == 2)
