@@ -9,6 +9,7 @@ from fundlens.llm.decontamination import find_benchmark_passages, is_contaminate
 from fundlens.llm.language_id import fit_language_model, predict_languages
 from fundlens.llm.near_duplicates import near_duplicate_groups
 from fundlens.llm.source_mixing import mix_sources
+from fundlens.llm.text_scoring import score_texts
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,6 +44,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document under models that have not seen a tenth of them."""
+    docs = _read(spark, tables_dir, "documents").withColumn("held_out", _fold(10) == 0)
+    return score_texts(docs, docs.where(~F.col("held_out")), keep=["doc_id", "held_out"])
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of each document under links of 80% common two-word shingles."""
     return near_duplicate_groups(_read(spark, tables_dir, "documents"), words=2)

@@ -26,20 +26,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _powers_back
     if len(_powers) < n:
-        steps = np.full(2 * n, _STEP, np.uint64)
-        back = np.full(2 * n, _STEP_BACK, np.uint64)
+        steps = np.full(1 << n.bit_length(), _STEP, np.uint64)
+        back = np.full(1 << n.bit_length(), _STEP_BACK, np.uint64)
         steps[0] = back[0] = 1
         _powers, _powers_back = np.cumprod(steps), np.cumprod(back)
     return _powers, _powers_back
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One hash per word; words stand between ASCII white space, with A-Z lower-cased.
+def word_hashes(raw: np.ndarray) -> np.ndarray:
+    """One hash per word of a UTF-8 text; words stand between ASCII white space.
 
     A word's hash is a polynomial in its bytes, taken from running sums over the
     whole text, so that no word is handled on its own.
     """
-    raw = np.frombuffer(text.encode().lower(), np.uint8)
     edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     powers, back = _power_tables(len(raw) + 1)
@@ -49,8 +48,11 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:
-    """The distinct shingles of ``words`` consecutive words, sorted; a shorter text is one shingle."""
-    hashes = word_hashes(text)
+    """The distinct shingles of ``words`` consecutive words, sorted, with A-Z lower-cased.
+
+    A text of fewer words is one shingle.
+    """
+    hashes = word_hashes(np.frombuffer(text.encode().lower(), np.uint8))
     if not len(hashes):
         return hashes
     size = min(words, len(hashes))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 #: Texts are handed over in slices of about this many bytes, so that a run of
 #: very long texts does not multiply in memory.
-SLICE_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 _TEXT = "__text"
 
