@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundlens.llm.decontamination import find_benchmark_passages, is_contaminated
 from fundlens.llm.language_id import fit_language_model, predict_languages
 from fundlens.llm.near_duplicates import near_duplicate_groups
+from fundlens.llm.quality import classify_quality
 from fundlens.llm.source_mixing import mix_sources
 from fundlens.llm.text_scoring import score_texts
 
@@ -36,6 +37,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is junk or toxic, and whether it is kept."""
+    return classify_quality(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"), keep=["doc_id"])
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2, 1, repeating."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "source")

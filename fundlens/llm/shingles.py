@@ -33,17 +33,21 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _powers_back
 
 
-def word_hashes(raw: np.ndarray) -> np.ndarray:
-    """One hash per word of a UTF-8 text; words stand between ASCII white space.
+def word_hashes(raw: np.ndarray, *beginnings: int) -> np.ndarray:
+    """One hash per word of a UTF-8 text; ASCII white space parts words.
 
-    A word's hash is a polynomial in its bytes, taken from running sums over the
-    whole text, so that no word is handled on its own.
+    With ``beginnings``, the same for the first so many bytes of each word: one
+    row for the whole words, then one for each given size. A word's hash is a
+    polynomial in its bytes, taken from running sums over the whole text, so that
+    no word is handled on its own.
     """
     edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     powers, back = _power_tables(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * powers[: len(raw)], out=sums[1:])
+    if beginnings:
+        ends = np.stack([ends, *(np.minimum(ends, starts + size) for size in beginnings)])
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 

@@ -15,15 +15,19 @@ SLICE_BYTES = 2 * 1024 * 1024
 
 _TEXT = "__text"
 
-#: Upper-case ASCII to lower case; every other ASCII byte outside 0-9 and a-z to a space.
-_ITEM_WORD_BYTES = bytes(
+_ALPHANUMERIC = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
 
 
+def alphanumeric(text: str) -> bytes:
+    """UTF-8 with A-Z in lower case and a space for each ASCII character that is no letter or digit."""
+    return text.encode().translate(_ALPHANUMERIC)
+
+
 def alphanumeric_words(text: str) -> list[bytes]:
     """Lower-cased runs of ASCII letters, digits and any non-ASCII characters, as UTF-8."""
-    return text.encode().translate(_ITEM_WORD_BYTES).split()
+    return alphanumeric(text).split()
 
 
 def spaced_words(text: str) -> list[bytes]:
