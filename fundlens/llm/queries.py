@@ -11,6 +11,7 @@ from fundlens.llm.near_duplicates import near_duplicate_groups
 from fundlens.llm.quality import classify_quality
 from fundlens.llm.source_mixing import mix_sources
 from fundlens.llm.text_scoring import score_texts
+from fundlens.llm.vector_search import nearest_vectors
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,6 +38,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by cosine."""
+    return nearest_vectors(_read(spark, tables_dir, "embeddings"), is_query=F.col("vec_id") % 50 == 0)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is junk or toxic, and whether it is kept."""
     return classify_quality(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"), keep=["doc_id"])
