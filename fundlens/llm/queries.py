@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fundlens.llm.decontamination import find_benchmark_passages, is_contaminated
 from fundlens.llm.language_id import fit_language_model, predict_languages
 from fundlens.llm.near_duplicates import near_duplicate_groups
+from fundlens.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_span_model
 from fundlens.llm.quality import classify_quality
-from fundlens.llm.source_mixing import mix_sources
+from fundlens.llm.source_mixing import mix_sources, word_count
 from fundlens.llm.text_scoring import score_texts
 from fundlens.llm.vector_search import nearest_vectors
 
@@ -51,8 +52,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2, 1, repeating."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    mix = mix_sources(docs, size=words, sources=F.array("source"))
+    mix = mix_sources(docs, size=word_count("text"), sources=F.array("source"))
     return mix.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
@@ -67,6 +67,22 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(_read(spark, tables_dir, "documents"), words=2)
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what patterns alone find."""
+    docs = _read(spark, tables_dir, "documents")
+    found = find_personal_data(docs, fit_span_model(docs), keep=["doc_id"])
+    base = F.filter("spans", lambda span: span.by_pattern)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, predicted by a model that has not seen a quarter of them."""
     docs = _read(spark, tables_dir, "documents").withColumn("held_out", _fold(4) == 2)

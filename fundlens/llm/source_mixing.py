@@ -107,6 +107,11 @@ def cheapest_flow(
     return sent
 
 
+def word_count(text: str) -> Column:
+    """Words between ASCII white space in the column ``text``; 0 for null."""
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column,

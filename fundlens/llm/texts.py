@@ -37,11 +37,8 @@ def spaced_words(text: str) -> list[bytes]:
 
 def slices(batch: pa.RecordBatch, text_column: int = -1) -> Iterator[pa.RecordBatch]:
     """The batch cut into runs of rows with about ``SLICE_BYTES`` of text each."""
-    column = batch.column(text_column if text_column >= 0 else batch.num_columns + text_column)
-    if column.nbytes <= SLICE_BYTES:
-        yield batch
-        return
-    step = max(1, batch.num_rows * SLICE_BYTES // column.nbytes)
+    size = batch.columns[text_column].nbytes
+    step = max(1, batch.num_rows * SLICE_BYTES // max(size, SLICE_BYTES))
     for start in range(0, batch.num_rows, step):
         yield batch.slice(start, step)
 
@@ -66,10 +63,13 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for part in slices(batch):
-                if part.num_rows:
-                    columns = work(part.column(part.num_columns - 1).to_pylist())
-                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=names)
-
-    source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string").alias(_TEXT))
+            for part in slices(batch, at):
+                columns = work(part.column(at).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *columns], names=names)
+
+    # A text that is kept anyway is not handed over twice.
+    own = dict(df.dtypes)[text] == "string" and text in kept
+    at = kept.index(text) if own else len(kept)
+    extra = [] if own else [F.col(f"`{text}`").cast("string").alias(_TEXT)]
+    source = df.select(*(F.col(f"`{c}`") for c in kept), *extra)
     return source.mapInArrow(run, StructType([*(source.schema[c] for c in kept), *fields]))
