@@ -206,6 +206,17 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest key.
+
+    Of rows equal in key and text one stays. Documents without a key stay unless
+    they have a near duplicate with one.
+    """
+    groups = near_duplicate_groups(docs.select(key, text), key, text, words, percent)
+    kept = groups.where("kept").select(F.col(key).alias("__kept")).distinct()
+    return docs.join(kept, docs[key].eqNullSafe(kept["__kept"]), "left_semi").dropDuplicates([key, text])
+
+
 def _across_components(entries: DataFrame, bits: DataFrame, groups: DataFrame, most: int) -> DataFrame:
     """Candidate pairs in shared buckets that are not yet connected.
 
