@@ -28,7 +28,7 @@ from fundlens.llm.storage import store
 from fundlens.llm.texts import alphanumeric, map_texts
 
 #: Most documents that the word lists and linear scorers are trained on.
-SAMPLE_DOCUMENTS = 10_000
+SAMPLE_DOCUMENTS = 5_000
 
 #: Sizes in bytes of the word beginnings that are features, to know inflected forms of a word.
 _BEGINNINGS = (4, 5, 6, 7)
