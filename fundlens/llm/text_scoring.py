@@ -25,7 +25,7 @@ from fundlens.llm.shingles import word_hashes
 from fundlens.llm.storage import store
 from fundlens.llm.texts import map_texts, slices, spaced_words
 
-COMMON_WORDS = 1 << 20
+COMMON_WORDS = 1 << 16
 
 #: The token that ends every text, among word hashes.
 _END = 0
