@@ -11,6 +11,7 @@ from fundlens.functions.columns import (
     micros_between,
     ratio,
     round_half_away,
+    time_buckets,
     whole_days,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "micros_between",
     "ratio",
     "round_half_away",
+    "time_buckets",
     "whole_days",
 ]

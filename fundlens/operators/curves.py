@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions import hour_bucket, hours_between, ratio, round_half_away
+from fundlens.functions import hours_between, ratio, round_half_away, time_buckets
 from fundlens.operators.campaigns import GAP_TOLERANCE, MIN_HOURS, Ids, campaign_summary, restrict_campaigns
 from fundlens.operators.prefix import running_sum, running_sum_by_value
 
@@ -29,7 +29,7 @@ def _gifts_of(donations: DataFrame, kept: DataFrame) -> DataFrame:
 
 def _with_running_total(gifts: DataFrame) -> DataFrame:
     return running_sum(
-        gifts, ["campaign_id"], "donated_at", "amount_cents", hour_bucket("donated_at"), "cum_cents"
+        gifts, ["campaign_id"], "donated_at", "amount_cents", time_buckets("donated_at"), "cum_cents"
     )
 
 

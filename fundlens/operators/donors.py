@@ -156,19 +156,20 @@ def donor_campaign_share(campaigns: DataFrame, donations: DataFrame) -> DataFram
 RETENTION_DAYS = (30, 90, 365)
 
 
-def donor_retention(donations: DataFrame, days: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+def donor_retention(
+    donations: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF, days: tuple[int, ...] = RETENTION_DAYS
+) -> DataFrame:
     """Per cohort month of donors' first gifts: donors, and the share who gave again
     (a gift dated strictly after the first) within each number of ``days``.
 
-    Two grouped passes: the first gift per donor, then the earliest later gift,
-    found by joining the gifts to their donor's first gift. A donor with a very
-    large share of all gifts is one hot key in that join, which adaptive
-    execution splits. Copies of a gift share its time, so they never count as
-    a return. Guest gifts (NULL donor) are left out.
+    Only positive amounts are gifts; a refund is no return. A share is NULL while
+    the window of the cohort's last possible donor reaches past ``as_of``, so
+    recent cohorts never look worse for want of time. A donor with
+    a very large share of all gifts is one hot key in the join, which adaptive
+    execution splits. Guest gifts (NULL donor) are left out.
     """
-    gifts = donations.where(F.col("donor_id").isNotNull() & F.col("donated_at").isNotNull()).select(
-        "donor_id", "donated_at"
-    )
+    given = F.col("donor_id").isNotNull() & (F.col("amount_cents") > 0) & (F.col("donated_at") < as_of_column(as_of))
+    gifts = donations.where(given).select("donor_id", "donated_at")
     first = gifts.groupBy("donor_id").agg(F.min("donated_at").alias("first_gift_at"))
     later = (
         gifts.join(first, "donor_id")
@@ -177,11 +178,17 @@ def donor_retention(donations: DataFrame, days: tuple[int, ...] = RETENTION_DAYS
         .agg(F.min("donated_at").alias("next_gift_at"))
     )
     delay = micros_between("first_gift_at", "next_gift_at")
-    per_donor = first.join(later, "donor_id", "left")
-    return per_donor.groupBy(F.trunc(F.to_date("first_gift_at"), "month").alias("cohort_month")).agg(
+    cohorts = first.join(later, "donor_id", "left").groupBy(
+        F.trunc(F.to_date("first_gift_at"), "month").alias("cohort_month")
+    )
+    shares = cohorts.agg(
         F.count(F.lit(1)).alias("n_donors"),
-        *[
-            F.avg(F.when(delay <= F.lit(d * MICROS_PER_DAY), 1.0).otherwise(0.0)).alias(f"retained_{d}d")
-            for d in days
-        ],
+        *(F.avg(F.when(delay <= F.lit(d * MICROS_PER_DAY), 1.0).otherwise(0.0)).alias(f"retained_{d}d") for d in days),
+    )
+
+    def complete(d: int) -> Column:
+        return F.date_add(F.add_months("cohort_month", 1), d) <= F.to_date(as_of_column(as_of))
+
+    return shares.select(
+        "cohort_month", "n_donors", *(F.when(complete(d), F.col(f"retained_{d}d")).alias(f"retained_{d}d") for d in days)
     )

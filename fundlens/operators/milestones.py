@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions import hour_bucket, hours_between
+from fundlens.functions import hours_between, time_buckets
 from fundlens.operators.prefix import running_sum
 
 
 def first_arrivals(donations: DataFrame) -> DataFrame:
     """One row per donation_id: the copy with the earliest ``recorded_at``.
 
-    A grouped ``min_by`` is partially aggregated before the shuffle, so an id
-    delivered very many times still costs one small row per partition.
+    Rows equal in both are copies, so each column can be picked on its own: that
+    keeps the aggregation on fixed-width values, hashed and combined map-side,
+    and an id delivered very many times costs one small row per partition.
+    Select the columns that are needed first.
     """
-    cols = donations.columns
     order = F.coalesce(F.col("recorded_at"), F.lit("9999-12-31 00:00:00").cast("timestamp_ntz"))
-    picked = donations.groupBy("donation_id").agg(F.min_by(F.struct(*cols), order).alias("_row"))
-    return picked.select("_row.*")
+    others = [c for c in donations.columns if c != "donation_id"]
+    picked = donations.groupBy("donation_id").agg(*(F.min_by(c, order).alias(f"_{c}") for c in others))
+    return picked.select(*("donation_id" if c == "donation_id" else F.col(f"_{c}").alias(c) for c in donations.columns))
 
 
 def funding_milestones(campaigns: DataFrame, gifts: DataFrame) -> DataFrame:
@@ -29,8 +31,12 @@ def funding_milestones(campaigns: DataFrame, gifts: DataFrame) -> DataFrame:
     target are absent; a later refund does not undo a milestone.
     """
     targets = campaigns.where(F.col("target_cents") > 0).select("campaign_id", "target_cents", "posted_at")
-    joined = gifts.select("campaign_id", "amount_cents", "donated_at").join(targets, "campaign_id")
-    curve = running_sum(joined, ["campaign_id"], "donated_at", "amount_cents", hour_bucket("donated_at"), "cum_cents")
+    at_once = gifts.groupBy("campaign_id", "donated_at").agg(F.sum("amount_cents").alias("amount_cents"))
+    # A running total never passes the sum of the positive amounts, which rules out campaigns with vast targets.
+    most = at_once.groupBy("campaign_id").agg(F.sum(F.greatest("amount_cents", F.lit(0))).alias("most"))
+    possible = targets.join(most, "campaign_id").where(F.col("most") >= F.col("target_cents")).drop("most")
+    joined = at_once.join(possible, "campaign_id")
+    curve = running_sum(joined, ["campaign_id"], "donated_at", "amount_cents", time_buckets("donated_at"), "cum_cents")
     reached = curve.where(F.col("cum_cents") >= F.col("target_cents")).groupBy("campaign_id", "posted_at").agg(
         F.min("donated_at").alias("reached_at")
     )
@@ -43,7 +49,8 @@ def funded_at_audit(campaigns: DataFrame, donations: DataFrame) -> DataFrame:
     status is ``not_marked`` (reached, no funded_at), ``marked_unreached``
     (funded_at set, never reached) or ``time_differs``.
     """
-    reached = funding_milestones(campaigns, first_arrivals(donations)).select("campaign_id", "reached_at")
+    gifts = first_arrivals(donations.select("donation_id", "campaign_id", "amount_cents", "donated_at", "recorded_at"))
+    reached = funding_milestones(campaigns, gifts).select("campaign_id", "reached_at")
     base = campaigns.where(F.col("target_cents") > 0).select("campaign_id", "funded_at")
     joined = base.join(reached, "campaign_id", "left")
     status = (

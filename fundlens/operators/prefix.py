@@ -27,83 +27,68 @@ def running_sum(
     partition_cols: Sequence[str],
     order_col: str,
     value_col: str,
-    bucket: Column,
+    buckets: Sequence[Column],
     out_col: str,
-    splits: int = 16,
-    accuracy: int = 1_000,
-    split_above: int = 20_000,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over rows of the same partition with
     ``order_col`` at or before this row's (rows with equal ``order_col`` share one total).
 
-    ``bucket`` must be a non-decreasing function of ``order_col`` (for example the
-    calendar date of a timestamp), so equal values always share a bucket.
-
-    Rows are first summed per distinct ``order_col`` value (map-side), so a
-    value shared by many rows costs one row. Each (partition, bucket) cell is
-    then cut, when it holds more than ``split_above`` distinct values, into up
-    to ``splits`` value ranges at approximate quantiles of those values, and the running sum inside a range is taken after an
-    explicit shuffle on (cell, range): one hot campaign-hour is summed by many
-    tasks, not one. Range totals are added back as offsets, and the per-value
-    sums are joined back to the rows, where adaptive execution splits a hot key.
+    ``buckets`` are non-decreasing functions of ``order_col`` from coarse to fine,
+    for example its hour and its second. Rows are first summed per distinct value,
+    map-side, so a value shared by many rows costs one row. The running sum is
+    taken inside the finest buckets, each on its own; bucket totals, summed level
+    by level, are added back as offsets. How far a key is split therefore depends
+    on the spread of its values alone, and every key is treated alike. The
+    per-value sums are joined back to the rows, where adaptive execution splits
+    a hot key.
     """
     parts = list(partition_cols)
-    cell = [*parts, "_bucket"]
+    levels = [f"_bucket{i}" for i in range(len(buckets))]
     values = (
-        df.withColumn("_bucket", bucket)
-        .groupBy(*cell, order_col)
-        .agg(F.sum(value_col).alias("_value_total"))
-    )
-    probs = [i / splits for i in range(1, splits)]
-    # Only cells with more than split_above distinct values are worth cutting;
-    # the count is a cheap hash aggregate, quantiles are taken for those cells only.
-    hot = values.groupBy(*cell).count().where(F.col("count") > split_above).drop("count")
-    # Quantiles keep the order column's own type (number, date or timestamp).
-    bounds = (
-        values.join(hot, cell, "left_semi")
-        .groupBy(*cell)
-        .agg(F.array_sort(F.array_distinct(F.percentile_approx(order_col, probs, accuracy))).alias("_vb"))
-    )
-    # The range index only grows with the value, so equal values share a range.
-    below = F.size(F.filter("_vb", lambda b: b < F.col(order_col)))
-    ranged = (
-        values.join(bounds, cell, "left")
-        .withColumn("_range", F.when(F.col("_vb").isNull(), F.lit(0)).otherwise(below))
-        .drop("_vb")
-        .repartition(*cell, "_range")
-    )
-    in_range = Window.partitionBy(*cell, "_range").orderBy(order_col).rowsBetween(_UNBOUNDED, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum("_value_total").over(in_range))
-    totals = ranged.groupBy(*cell, "_range").agg(F.sum("_value_total").alias("_range_total"))
-    earlier = Window.partitionBy(*parts).orderBy("_bucket", "_range").rowsBetween(_UNBOUNDED, -1)
-    offsets = totals.select(
-        *cell, "_range", F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_offset")
+        df.withColumns(dict(zip(levels, buckets, strict=True)))
+        .groupBy(*parts, *levels, order_col)
+        .agg(F.sum(value_col).alias("_total"))
     )
-    cum = local.join(offsets, [*cell, "_range"]).select(
-        *parts, order_col, (F.col("_local") + F.col("_offset")).alias(out_col)
+    offsets = None
+    for depth, level in enumerate(levels):
+        outer = [*parts, *levels[:depth]]
+        earlier = Window.partitionBy(*outer).orderBy(level).rowsBetween(_UNBOUNDED, -1)
+        totals = values.groupBy(*outer, level).agg(F.sum("_total").alias("_total"))
+        before = totals.select(*outer, level, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+        if offsets is not None:
+            before = before.join(offsets, outer).withColumn("_before", F.col("_before") + F.col("_offset"))
+        offsets = before.select(*outer, level, F.col("_before").alias("_offset"))
+    cell = [*parts, *levels]
+    inside = Window.partitionBy(*cell).orderBy(order_col).rowsBetween(_UNBOUNDED, Window.currentRow)
+    cum = (
+        values.withColumn("_local", F.sum("_total").over(inside))
+        .join(offsets, cell)
+        .select(*parts, order_col, (F.col("_local") + F.col("_offset")).alias(out_col))
     )
     rest = [c for c in df.columns if c not in parts]
     return df.join(cum, [*parts, order_col]).select(*parts, *rest, out_col)
 
 
+#: Widths of the nested buckets for sums ordered by a number, such as cents.
+VALUE_STEPS = (1_000_000, 1_000)
+
+
 def running_sum_by_value(
     df: DataFrame,
     partition_cols: Sequence[str],
     order_col: str,
     value_col: str,
     out_col: str,
+    steps: Sequence[int] = VALUE_STEPS,
 ) -> DataFrame:
-    """:func:`running_sum` where every distinct ``order_col`` value is its own bucket.
-
-    Rows with equal ``order_col`` share one total, so the sum is taken over the
-    per-(partition, value) totals only: the rows themselves are aggregated
-    map-side and joined back, never sorted. A partition with many distinct
-    values is split into value ranges as in :func:`running_sum`, so one hot
-    key is not summed by a single task. Rows whose ``order_col`` is NULL get
-    no total and are dropped.
+    """:func:`running_sum` ordered by a number, in nested ranges of ``steps`` width.
+
+    Rows with equal ``order_col`` share one total. Rows whose ``order_col`` is
+    NULL get no total and are dropped.
     """
     parts = list(partition_cols)
-    summed = running_sum(df, parts, order_col, value_col, F.lit(0), out_col)
+    ranges = [F.floor(F.col(order_col) / F.lit(step)) for step in steps]
+    summed = running_sum(df, parts, order_col, value_col, ranges, out_col)
     rest = [c for c in df.columns if c not in parts and c != order_col]
     return summed.select(*parts, order_col, *rest, out_col)
 

@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings a job session should carry: adaptive execution re-plans joins and
-#: splits skewed shuffle partitions at runtime; NTZ timestamps make the time
-#: zone irrelevant, UTC keeps any zoned conversion fixed.
+#: splits skewed shuffle partitions at runtime, even where an aggregation on the
+#: same key follows and costs another shuffle for it; NTZ timestamps make the
+#: time zone irrelevant, UTC keeps any zoned conversion fixed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
@@ -35,18 +37,23 @@ PARTITION_BYTES = 256 * 1024 * 1024
 MAX_SHUFFLE_PARTITIONS = 100_000
 
 
-def sizing_conf(input_bytes: int, total_cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+def sizing_conf(
+    input_bytes: int,
+    total_cores: int,
+    partition_bytes: int = PARTITION_BYTES,
+    max_shuffle_partitions: int = MAX_SHUFFLE_PARTITIONS,
+) -> dict[str, str]:
     """Partition settings for a job reading about ``input_bytes`` on ``total_cores``.
 
     Scans split files into ``partition_bytes`` pieces. Shuffles start with
     enough partitions for the whole input at that size, at least two per core
-    and at most :data:`MAX_SHUFFLE_PARTITIONS` (unless two per core is more).
+    and at most ``max_shuffle_partitions`` (unless two per core is more).
     Adaptive execution then coalesces them to ``partition_bytes`` after
     measuring each stage, and splits skewed ones.
     """
     if input_bytes < 0 or total_cores < 1 or partition_bytes < 1:
         raise ValueError("input_bytes must be >= 0, total_cores and partition_bytes >= 1")
-    shuffle = max(2 * total_cores, min(-(-input_bytes // partition_bytes), MAX_SHUFFLE_PARTITIONS))
+    shuffle = max(2 * total_cores, min(-(-input_bytes // partition_bytes), max_shuffle_partitions))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),

@@ -185,5 +185,17 @@ def test_empty_cluster_is_flagged(spark):
 def test_donor_retention(tables):
     _, gifts = tables
     rows = [tuple(r) for r in donors.donor_retention(gifts).collect()]
-    # Donors 10, 11 and 13 give again within days; 12 and 14 give once.
-    assert rows == [(dt.date(2024, 1, 1), 5, 0.6, 0.6, 0.6)]
+    # Donors 10, 11 and 13 give again within days; 12 and 14 give once. A year has not passed for all of January.
+    assert rows == [(dt.date(2024, 1, 1), 5, 0.6, 0.6, None)]
+
+
+def test_donor_retention_ignores_refunds_and_open_windows(spark):
+    at = dt.datetime
+    rows = [
+        (1, 500, at(2023, 1, 5)), (1, -500, at(2023, 1, 9)),  # only a refund follows
+        (2, 500, at(2023, 1, 5)), (2, 700, at(2023, 3, 1)),
+        (3, 500, at(2024, 11, 30)), (3, 500, at(2024, 12, 2)),  # too recent for any window but the first
+    ]
+    gifts = spark.createDataFrame(rows, "donor_id long, amount_cents long, donated_at timestamp_ntz")
+    got = {r.cohort_month: tuple(r)[1:] for r in donors.donor_retention(gifts).collect()}
+    assert got == {dt.date(2023, 1, 1): (2, 0.0, 0.5, 0.5), dt.date(2024, 11, 1): (1, 1.0, None, None)}

@@ -28,10 +28,10 @@ def brute_running(rows):
 
 
 @SETTINGS
-@given(rows=ROWS, width=st.sampled_from([1, 3, 50]), splits=st.sampled_from([2, 4, 16]), split_above=st.sampled_from([0, 3, 1000]))
-def test_running_sum_matches_brute_force(spark, rows, width, splits, split_above):
+@given(rows=ROWS, widths=st.sampled_from([(1,), (50,), (6, 3), (12, 4, 2)]))
+def test_running_sum_matches_brute_force(spark, rows, widths):
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "rid long, g long, o long, v long")
-    got = running_sum(df, ["g"], "o", "v", F.floor(F.col("o") / width), "cum", splits=splits, split_above=split_above)
+    got = running_sum(df, ["g"], "o", "v", [F.floor(F.col("o") / width) for width in widths], "cum")
     assert sorted((r.g, r.o, r.v, r.cum) for r in got.collect()) == brute_running(rows)
 
 
