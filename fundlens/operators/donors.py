@@ -75,21 +75,31 @@ def merge_donor_state(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def features_from_state(state: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The four features from a donor state; undefined features are NULL."""
+def features_from_state(
+    state: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF, single_gift_gap: float | None = None
+) -> DataFrame:
+    """The four features from a donor state; undefined features are NULL.
+
+    The mean gap of a donor with one gift is ``single_gift_gap``.
+    """
     days = whole_days(F.col("first_gift_at"), as_of_column(as_of))
+    gap = ratio(calendar_days("first_gift_at", "last_gift_at"), F.col("n_gifts") - 1)
+    if single_gift_gap is not None:
+        gap = F.when(F.col("n_gifts") == 1, F.lit(float(single_gift_gap))).otherwise(gap)
     return state.select(
         "donor_id",
         ratio(F.col("raised_cents").cast("double") / 100.0, days).alias("dollars_per_day"),
-        ratio(calendar_days("first_gift_at", "last_gift_at"), F.col("n_gifts") - 1).alias("mean_gap_days"),
+        gap.alias("mean_gap_days"),
         ratio("n_gifts", days).alias("gifts_per_day"),
         ratio("tip_cents", "raised_cents").alias("tip_ratio"),
     )
 
 
-def donor_features(donations: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def donor_features(
+    donations: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF, single_gift_gap: float | None = None
+) -> DataFrame:
     """All four features per non-NULL donor in one grouped pass."""
-    return features_from_state(donor_state(donations), as_of)
+    return features_from_state(donor_state(donations), as_of, single_gift_gap)
 
 
 def donor_dollars_per_day(donations: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -104,10 +114,7 @@ def donor_mean_gap(donations: DataFrame, single_gift_gap: float | None = None) -
     and no ordering of gifts is needed. One-gift donors get ``single_gift_gap``
     (NULL by default).
     """
-    out = donor_features(donations).select("donor_id", "mean_gap_days")
-    if single_gift_gap is not None:
-        out = out.withColumn("mean_gap_days", F.coalesce("mean_gap_days", F.lit(float(single_gift_gap))))
-    return out
+    return donor_features(donations, single_gift_gap=single_gift_gap).select("donor_id", "mean_gap_days")
 
 
 def donor_frequency(donations: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from fundlens.functions import hours_between, ratio
 from fundlens.operators.campaigns import MIN_HOURS
 from fundlens.operators.milestones import funding_milestones
+from fundlens.session import work_dir
+from fundlens.sources import stored_table
 
 #: Hours after posting whose gifts count as known early.
 EARLY_HOURS = 6.0
@@ -37,23 +39,23 @@ EARLY_FEATURES = ["log_target_dollars", "early_gifts", "early_share", "hours_to_
 
 def _gifts_with_campaign(campaigns: DataFrame, gifts: DataFrame) -> DataFrame:
     targets = campaigns.where(F.col("target_cents") > 0).select("campaign_id", "target_cents", "posted_at")
-    return gifts.select("campaign_id", "amount_cents", "donated_at").join(targets, "campaign_id")
+    return gifts.select("campaign_id", "amount_cents", "donated_at", "recorded_at").join(targets, "campaign_id")
 
 
 def early_features(campaigns: DataFrame, gifts: DataFrame, early_hours: float = EARLY_HOURS) -> DataFrame:
     """Per campaign with a positive target, what its gifts show ``early_hours`` after posting.
 
-    ``early_gifts`` and ``early_share`` (money over target) count gifts dated
-    before posting plus ``early_hours``; ``hours_to_first`` is the delay to the
-    first gift, capped at ``early_hours`` (also for campaigns with no early
-    gift); ``gifts_before_posting`` counts offline gifts dated before posting.
-    Campaigns without gifts get zeros.
+    Only gifts both dated and recorded before posting plus ``early_hours`` are
+    known by then. ``early_gifts`` and ``early_share`` (money over target) count
+    them; ``hours_to_first`` is the delay to the first, capped at ``early_hours``
+    (also for campaigns with no early gift); ``gifts_before_posting`` counts
+    offline gifts dated before posting. Campaigns without gifts get zeros.
     """
     g = _gifts_with_campaign(campaigns, gifts).withColumn("h", hours_between("posted_at", "donated_at"))
-    early = F.col("h") < F.lit(early_hours)
+    g = g.where(F.greatest("h", hours_between("posted_at", "recorded_at")) < F.lit(early_hours))
     agg = g.groupBy("campaign_id").agg(
-        F.count(F.when(early, 1)).alias("early_gifts"),
-        F.sum(F.when(early, F.col("amount_cents"))).alias("early_cents"),
+        F.count("*").alias("early_gifts"),
+        F.sum("amount_cents").alias("early_cents"),
         F.min("h").alias("first_h"),
         F.count(F.when(F.col("h") < 0, 1)).alias("gifts_before_posting"),
     )
@@ -100,13 +102,16 @@ def predict_funded_fast(
     """Score every campaign's chance of being funded right away from its early gifts.
 
     A logistic regression (Spark ML, fitted on the ``train`` split) over
-    :data:`EARLY_FEATURES`, standardised. Returns ``campaign_id, split,
+    :data:`EARLY_FEATURES`, standardised. ``predicted`` is 1 from the probability
+    that gives the best balance of precision and recall (F1) on the ``train``
+    split, since few campaigns are funded right away. Returns ``campaign_id, split,
     funded_fast, probability, predicted`` plus the features, for every campaign
     with a positive target; ``test`` rows were not seen in fitting.
     """
     data = early_features(campaigns, gifts, early_hours).join(
         funded_fast(campaigns, gifts, fast_hours), "campaign_id"
     ).withColumn("split", holdout_split("campaign_id", seed=seed))
+    data = stored_table(data, f"{work_dir(data.sparkSession, 'funded_fast')}/data")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=EARLY_FEATURES, outputCol="_raw"),
@@ -115,17 +120,31 @@ def predict_funded_fast(
         ]
     )
     model = pipeline.fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
+    scored = model.transform(data).withColumn("probability", vector_to_array("probability")[1])
+    least = _best_threshold(scored.where(F.col("split") == "train"))
     return scored.select(
         "campaign_id",
         "split",
         "funded_fast",
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").alias("predicted"),
+        "probability",
+        (F.col("probability") >= F.lit(least)).cast("double").alias("predicted"),
         *EARLY_FEATURES,
     )
 
 
+def _best_threshold(scored: DataFrame, steps: int = 100) -> float:
+    """The probability, of ``steps`` even ones, from which predicting "fast" has the best F1."""
+    step = F.floor(F.col("probability") * steps).alias("step")
+    rows = scored.groupBy(step).agg(F.count("*").alias("n"), F.sum("funded_fast").alias("fast")).collect()
+    best, threshold, n, hits = 0.0, 0.5, 0, 0.0
+    total = sum(r.fast for r in rows)
+    for row in sorted(rows, key=lambda r: -r.step):
+        n, hits = n + row.n, hits + row.fast
+        if 2 * hits / (n + total) > best:
+            best, threshold = 2 * hits / (n + total), row.step / steps
+    return threshold
+
+
 def curve_shape(campaigns: DataFrame, gifts: DataFrame, marks: Sequence[float] = SHAPE_MARKS) -> DataFrame:
     """Share of each campaign's final net total raised by each mark (hours after posting).
 

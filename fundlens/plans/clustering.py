@@ -13,7 +13,8 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from fundlens.operators import kmeans as km
 from fundlens.plans import reports
-from fundlens.sources import table_path
+from fundlens.session import work_dir
+from fundlens.sources import stored_table, table_path
 
 K = km.DEFAULT_K
 
@@ -81,11 +82,15 @@ def kmeans_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five cheapest of 15 seeded restarts on the donor points."""
-    pts = donor_points(spark, tables_dir)
-    runs = km.run_restarts(pts, [K])[K]
-    ranked, _ = km.best_runs(runs)
-    return km.restarts_frame(spark, ranked)
+    """The five cheapest of 15 seeded restarts on the donor points, written as a table.
+
+    A one-row table ``discarded`` beside it says how many restarts left a cluster
+    empty and were discarded.
+    """
+    model = km.fit(reports.donor_matrix(spark, tables_dir))
+    out = work_dir(spark, "kmeans_restarts")
+    stored_table(spark.createDataFrame([(model.discarded,)], "restarts int"), f"{out}/discarded")
+    return stored_table(km.restarts_frame(spark, model.ranked), f"{out}/ranked")
 
 
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,18 +101,19 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cheapest seeded model of the donor points, as a table."""
-    return km.model_frame(spark, km.fit(reports.donor_matrix(spark, tables_dir)))
+    """The cheapest seeded model of the donor points, written as a table that is never changed."""
+    model = km.fit(reports.donor_matrix(spark, tables_dir))
+    return stored_table(km.model_frame(spark, model), f"{work_dir(spark, 'kmeans_fit')}/model")
 
 
 def kmeans_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donor points labelled with the fitted model."""
-    pts = donor_points(spark, tables_dir)
+    pts = reports.donor_matrix(spark, tables_dir)
     return km.label(pts, km.fit(pts))
 
 
 def embedding_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored embeddings labelled by a seeded 3-cluster model."""
-    pts = km.stable_points(embedding_points(spark, tables_dir))
+    pts = embedding_points(spark, tables_dir)
     model = km.fit(pts)
     return km.label(pts, model).select(F.col("id").alias("vec_id"), "cluster")

@@ -1,16 +1,17 @@
 """Jobs that publish tables: loads, the change-log merge, summaries, feature
 tables, curve tables and donor segmentation.
 
-Every job takes explicit input and output locations. Output locations must not
-exist yet: a job never replaces or removes data that is already there, so a
-rerun writes to a new location (the change-log merge writes each new state to
-its own version folder). The ``*_in`` variants run a job on a folder of tables
+Every job takes explicit input and output locations. Loads and the change-log
+merge write each run to a version folder of its own and then switch a marker, so
+a rerun to the same location replaces the table that readers see. Other outputs
+must not exist yet. No job removes or overwrites data that is already there. The ``*_in`` variants run a job on a folder of tables
 and write under a fresh folder inside the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,9 @@ from fundlens.sources import (
     CAMPAIGN_SCHEMA,
     CAMPAIGN_UPDATE_SCHEMA,
     DONATION_SCHEMA,
+    publish_table,
     read_declared,
+    rows_if_any,
     stored_table,
     table_path,
 )
@@ -49,8 +52,8 @@ def load_campaigns(spark: SparkSession, raw_path: str, output_path: str, quarant
         .when(F.col("_copies") > 1, F.lit("repeated_campaign_id")),
     )
     cols = CAMPAIGN_SCHEMA.fieldNames()
-    stored_table(tagged.where(F.col("reason").isNotNull()).select(*cols, "reason"), quarantine_path)
-    return stored_table(tagged.where(F.col("reason").isNull()).select(*cols), output_path)
+    publish_table(tagged.where(F.col("reason").isNotNull()).select(*cols, "reason"), quarantine_path)
+    return publish_table(tagged.where(F.col("reason").isNull()).select(*cols), output_path)
 
 
 def load_donations(spark: SparkSession, raw_path: str, output_path: str, quarantine_path: str) -> DataFrame:
@@ -66,14 +69,17 @@ def load_donations(spark: SparkSession, raw_path: str, output_path: str, quarant
     for c in required[1:]:
         reason = reason.when(F.col(c).isNull(), F.lit(f"null_{c}"))
     tagged = raw.withColumn("reason", reason)
-    stored_table(tagged.where(F.col("reason").isNotNull()), quarantine_path)
+    publish_table(tagged.where(F.col("reason").isNotNull()), quarantine_path)
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    return stored_table(milestones.first_arrivals(valid).select(*DONATION_SCHEMA.fieldNames()), output_path)
+    return publish_table(milestones.first_arrivals(valid).select(*DONATION_SCHEMA.fieldNames()), output_path)
 
 
 # ------------------------------------------------------------------ change log
 
 
+_APPLIED = "applied_through bigint, state_path string, table_path string"
+
+
 def merge_campaign_updates(spark: SparkSession, campaigns_path: str, updates_path: str, out_dir: str) -> DataFrame:
     """Upsert the change log into the campaign table under ``out_dir``.
 
@@ -87,10 +93,7 @@ def merge_campaign_updates(spark: SparkSession, campaigns_path: str, updates_pat
     """
     log = read_declared(spark, updates_path, CAMPAIGN_UPDATE_SCHEMA)
     applied_path = f"{out_dir}/applied"
-    try:
-        prev = spark.read.parquet(applied_path).orderBy(F.col("applied_through").desc()).first()
-    except Exception:  # no earlier run under out_dir
-        prev = None
+    prev = rows_if_any(spark, applied_path, _APPLIED).orderBy(F.desc("applied_through")).first()
     if prev is None:
         state = changes.initial_state(read_declared(spark, campaigns_path, CAMPAIGN_SCHEMA))
         through = None
@@ -102,12 +105,13 @@ def merge_campaign_updates(spark: SparkSession, campaigns_path: str, updates_pat
     top = fresh.agg(F.max("change_id")).first()[0]
     if top is None and prev is not None:
         return spark.read.parquet(prev["table_path"])
-    version = f"{out_dir}/v{top if top is not None else 0}"
+    # A run that dies before its marker leaves a folder that no later run reads or meets.
+    version = f"{out_dir}/v{top if top is not None else 0}-{uuid.uuid4().hex}"
     new_state = stored_table(changes.apply_changes(state, good), f"{version}/state")
     bad.write.mode("errorifexists").parquet(f"{version}/quarantine")
     table = stored_table(changes.published(new_state), f"{version}/table")
     marker = spark.createDataFrame(
-        [(top, f"{version}/state", f"{version}/table")], "applied_through bigint, state_path string, table_path string"
+        [(top, f"{version}/state", f"{version}/table")], _APPLIED
     )
     marker.write.mode("append").parquet(applied_path)
     return table
@@ -213,14 +217,16 @@ def segment_donors(
     max_iters: int = km.DEFAULT_MAX_ITERS,
     tries: int = km.DEFAULT_TRIES,
     trim: bool = False,
+    single_gift_gap: float | None = None,
 ) -> tuple[DataFrame, km.KMeansModel]:
     """Build the donor matrix, fit seeded k-means and label every complete donor.
 
     Writes ``matrix``, ``model`` (centroids, sizes, cost, restart and the
     number of restarts discarded for an empty cluster), ``restarts`` and
-    ``labels`` under ``out_dir``. Returns the labels and the model.
+    ``labels`` under ``out_dir``. Returns the labels and the model. With
+    ``single_gift_gap``, donors who gave once are segmented too.
     """
-    feats = donors.donor_features(donations, as_of)
+    feats = donors.donor_features(donations, as_of, single_gift_gap)
     if trim:
         feats = features.align_features(features.rank_trim(feats))
     matrix = stored_table(features.feature_matrix(feats), f"{out_dir}/matrix")
@@ -238,10 +244,11 @@ class SegmentModel:
     """A fitted donor segmentation: centroids plus the scaling bounds of the logged
     features they were fitted on, and the stored donor state behind them."""
 
-    model: km.KMeansModel
+    centroids: km.Centroids
     scale: DataFrame
     state: DataFrame
     as_of: str | dt.datetime
+    single_gift_gap: float | None = None
 
 
 def fit_segment_model(
@@ -251,23 +258,39 @@ def fit_segment_model(
     as_of: str | dt.datetime = donors.DEFAULT_AS_OF,
     k: int = km.DEFAULT_K,
     seed: int = km.DEFAULT_SEED,
+    single_gift_gap: float | None = None,
 ) -> SegmentModel:
-    """Fit seeded k-means on the donor matrix of ``donations`` and keep what is
+    """Fit seeded k-means on the donor matrix of ``donations`` and save what is
     needed to place other donors in the same space: ``out_dir/state`` (mergeable
-    donor aggregate) and ``out_dir/scale`` (one row of per-feature bounds)."""
+    donor aggregate), ``out_dir/scale`` (one row of per-feature bounds) and
+    ``out_dir/model`` (centroids). :func:`load_segment_model` reads it back."""
     state = stored_table(donors.donor_state(donations), f"{out_dir}/state")
-    logged = features.log_features(donors.features_from_state(state, as_of))
+    logged = features.log_features(donors.features_from_state(state, as_of, single_gift_gap))
     scale = stored_table(features.scale_stats(logged), f"{out_dir}/scale")
     matrix = features.to_points(features.scale_with(logged, scale))
-    return SegmentModel(km.fit(matrix, k, seed=seed), scale, state, as_of)
+    stored_table(km.model_frame(spark, km.fit(matrix, k, seed=seed)), f"{out_dir}/model")
+    return load_segment_model(spark, out_dir, as_of, single_gift_gap)
+
+
+def load_segment_model(
+    spark: SparkSession,
+    out_dir: str,
+    as_of: str | dt.datetime = donors.DEFAULT_AS_OF,
+    single_gift_gap: float | None = None,
+) -> SegmentModel:
+    """A model saved by :func:`fit_segment_model`, in this or an earlier session,
+    for features taken ``as_of`` the given time."""
+    rows = spark.read.parquet(f"{out_dir}/model").orderBy("cluster").collect()
+    scale, state = (spark.read.parquet(f"{out_dir}/{name}") for name in ("scale", "state"))
+    return SegmentModel([list(r.centroid) for r in rows], scale, state, as_of, single_gift_gap)
 
 
 def label_states(seg: SegmentModel, state: DataFrame) -> DataFrame:
     """``(donor_id, cluster)`` of donor states under a fixed model; donors with an
     undefined feature cannot be placed and are left out."""
-    logged = features.log_features(donors.features_from_state(state, seg.as_of))
+    logged = features.log_features(donors.features_from_state(state, seg.as_of, seg.single_gift_gap))
     points = features.to_points(features.scale_with(logged, seg.scale))
-    return km.label(points, seg.model).select(F.col("id").alias("donor_id"), "cluster")
+    return km.label(points, seg.centroids).select(F.col("id").alias("donor_id"), "cluster")
 
 
 def segment_new_donors(seg: SegmentModel, new_donations: DataFrame) -> DataFrame:
@@ -418,3 +441,18 @@ def segment_new_donors_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp_ntz")
     seg = fit_segment_model(spark, donations.where(F.col("recorded_at") < cutoff), f"{out}/model")
     return stored_table(segment_new_donors(seg, donations.where(F.col("recorded_at") >= cutoff)), f"{out}/labels")
+
+
+#: When the saved model of :func:`saved_model_segments_in` was fitted.
+SAVED_MODEL_AS_OF = "2024-01-01 00:00:00"
+
+
+def saved_model_segments_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save a model on the donations known at the start of 2024, then read it
+    back and segment all of today's donors with it, one-time givers included."""
+    out = work_dir(spark, "saved_model_segments")
+    donations = read_declared(spark, table_path(tables_dir, "donations"), DONATION_SCHEMA)
+    known = donations.where(F.col("recorded_at") < F.lit(SAVED_MODEL_AS_OF).cast("timestamp_ntz"))
+    fit_segment_model(spark, known, f"{out}/model", SAVED_MODEL_AS_OF, single_gift_gap=0.0)
+    saved = load_segment_model(spark, f"{out}/model", donors.DEFAULT_AS_OF, single_gift_gap=0.0)
+    return stored_table(label_states(saved, donors.donor_state(donations)), f"{out}/labels")

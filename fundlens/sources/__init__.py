@@ -6,7 +6,17 @@ from fundlens.sources.schemas import (
     DONATION_SCHEMA,
     DONOR_FEATURE_SCHEMA,
 )
-from fundlens.sources.tables import read_declared, read_jdbc_table, read_table, stored_table, stream_path, table_path
+from fundlens.sources.tables import (
+    publish_table,
+    published_table,
+    read_declared,
+    read_jdbc_table,
+    read_table,
+    rows_if_any,
+    stored_table,
+    stream_path,
+    table_path,
+)
 
 __all__ = [
     "stream_path",
@@ -14,9 +24,12 @@ __all__ = [
     "CAMPAIGN_UPDATE_SCHEMA",
     "DONATION_SCHEMA",
     "DONOR_FEATURE_SCHEMA",
+    "publish_table",
+    "published_table",
     "read_declared",
     "read_jdbc_table",
     "read_table",
+    "rows_if_any",
     "stored_table",
     "table_path",
 ]

@@ -8,7 +8,11 @@ selected, so later projections prune the scan further.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlens.sources.schemas import SCHEMAS
@@ -70,13 +74,16 @@ def read_jdbc_table(
     upper_bound: int,
     num_partitions: int,
     properties: dict[str, str] | None = None,
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read one of the known tables from a database over JDBC, projected onto its schema.
 
     The read is split into ``num_partitions`` range queries on the numeric
     ``partition_column`` (an id column), so executors fetch in parallel instead
     of one connection streaming the whole table. Columns are cast to the
-    declared types; a missing column fails the job at planning time.
+    declared types; a missing column fails the job at planning time. ``columns``
+    maps the database's column names to ours where they differ;
+    ``partition_column`` is named as in the database.
     """
     df = spark.read.jdbc(
         url,
@@ -87,6 +94,11 @@ def read_jdbc_table(
         numPartitions=num_partitions,
         properties=properties or {},
     )
+    absent = [c for c in columns or {} if c not in df.columns]
+    if absent:
+        raise SchemaMismatch(f"{table}: missing mapped columns {', '.join(absent)}")
+    if columns:
+        df = df.select(*(df[source].alias(ours) for source, ours in columns.items()))
     missing = [f.name for f in SCHEMAS[name].fields if f.name not in df.columns]
     if missing:
         raise SchemaMismatch(f"{table}: missing columns {', '.join(missing)}")
@@ -98,6 +110,41 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, name), SCHEMAS[name])
 
 
+def rows_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows at ``path``, none if nothing was ever written there.
+
+    Only a missing path counts as nothing; every other error is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+_VERSIONS = "number long, version string"
+
+
+def publish_table(df: DataFrame, location: str) -> DataFrame:
+    """Write ``df`` as a new version below ``location`` and make it the current one.
+
+    A rerun replaces what readers of :func:`published_table` see without touching
+    earlier files, and a run that dies halfway leaves the current version as it was.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    stored_table(df, f"{location}/{version}")
+    last = rows_if_any(spark, f"{location}/current", _VERSIONS).agg(F.max("number")).first()[0] or 0
+    spark.createDataFrame([(last + 1, version)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{location}/current")
+    return published_table(spark, location)
+
+
+def published_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current version of a table written by :func:`publish_table`."""
+    current = spark.read.schema(_VERSIONS).parquet(f"{location}/current").orderBy(F.desc("number"), "version").first()
+    return spark.read.parquet(f"{location}/{current.version}")
+
+
 def stored_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and read it back.
 

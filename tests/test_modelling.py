@@ -92,6 +92,15 @@ def test_early_features_match_brute_force(tables):
         assert got[cid] == pytest.approx(row), cid
 
 
+def test_gifts_recorded_after_the_early_hours_are_not_known_early(spark):
+    posted = dt.datetime(2024, 1, 1)
+    campaigns = spark.createDataFrame([(1, 10_000, posted, None)], CAMPAIGN_SCHEMA)
+    hour = dt.timedelta(hours=1)
+    gifts = [(i, i, 1, 1000, 0, posted + hour, posted + late * hour) for i, late in enumerate([1, 5, 6, 900])]
+    row = patterns.early_features(campaigns, spark.createDataFrame(gifts, DONATION_SCHEMA), 6.0).first()
+    assert (row.early_gifts, row.early_share) == (2.0, 0.2)
+
+
 def test_funded_fast_labels(tables):
     campaigns, gifts = tables
     got = {r["campaign_id"]: r["funded_fast"] for r in patterns.funded_fast(campaigns, gifts, 37.84).collect()}
@@ -193,7 +202,7 @@ def test_segment_new_donors_uses_the_fixed_model(spark):
             for c, v in zip(donors.FEATURES, vals):
                 lo, hi = scale[f"_lo_{c}"], scale[f"_hi_{c}"]
                 x.append((2 * v - hi - lo) / (hi - lo) if hi != lo else 0.0)
-            placed[donor] = _np_nearest(x, seg.model.centroids)
+            placed[donor] = _np_nearest(x, seg.centroids)
         return placed
 
     was = place(before)
