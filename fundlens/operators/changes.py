@@ -9,7 +9,7 @@ just as applying the whole log at once would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators.quality import normalized_op
@@ -88,3 +88,33 @@ def merge_campaign_changes(campaigns: DataFrame, changes: DataFrame) -> tuple[Da
     state = initial_state(campaigns)
     good, bad = split_changes(state, changes)
     return published(apply_changes(state, good)), bad
+
+
+def campaign_history(campaigns: DataFrame, log: DataFrame) -> DataFrame:
+    """Every version of each campaign's target and funded mark, with the time it held.
+
+    Version 0 is the campaign as it stands in ``campaigns``; its changes follow by
+    change id. ``valid_from`` never runs backwards, although changes may be
+    captured late: it is the latest time among posting and all changes so far.
+    Changes with an unknown op or campaign are left out, repeated rows count once.
+    """
+    known = tidy_changes(log).where(F.col("op").isin(*KNOWN_OPS))
+    known = known.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
+    updated = F.col("op") == "update"
+    versions = campaigns.select(
+        "campaign_id", F.lit(None).cast("long").alias("change_id"), "target_cents", "funded_at",
+        F.lit(False).alias("is_deleted"), F.col("posted_at").alias("at"),
+    ).unionByName(
+        known.select(
+            "campaign_id", "change_id", F.when(updated, F.col("target_cents")).alias("target_cents"),
+            F.when(updated, F.col("funded_at")).alias("funded_at"), (~updated).alias("is_deleted"),
+            F.col("updated_at").alias("at"),
+        )
+    )
+    order = Window.partitionBy("campaign_id").orderBy(F.asc_nulls_first("change_id"))
+    dated = versions.select(
+        "campaign_id", (F.row_number().over(order) - 1).alias("version"), "target_cents", "funded_at", "is_deleted",
+        F.max("at").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("valid_from"),
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("campaign_id").orderBy("version"))
+    return dated.withColumn("valid_to", following)

@@ -136,3 +136,31 @@ def running_total_by_amount(campaigns: DataFrame, donations: DataFrame, ids: Ids
     gifts = donations.select("campaign_id", "amount_cents").join(chosen, "campaign_id")
     curve = running_sum_by_value(gifts, ["campaign_id"], "amount_cents", "amount_cents", "cum_cents")
     return curve.select("campaign_id", "target_cents", F.col("cum_cents").cast("long").alias("cum_cents"))
+
+
+def fit_funding_curves(curve: DataFrame) -> DataFrame:
+    """The least-squares line through each campaign's curve of :func:`funding_curve_amount`.
+
+    A steady pace shows as a small error. Without a spread in time there is no
+    line and all four figures are NULL; without one in money ``r2`` alone is.
+    """
+    y, x = "cum_dollars", "hours_after_posted"
+    sums = curve.groupBy("campaign_id").agg(
+        F.count("*").alias("n_donations"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("start"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_sxy(y, x).alias("sxy"),
+        F.regr_syy(y, x).alias("syy"),
+        (F.min(x) < F.max(x)).alias("has_time"),
+        (F.min(y) < F.max(y)).alias("has_money"),
+    )
+    left = F.greatest(F.lit(0.0), F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"))
+    lines = sums.where("has_time").select(
+        "campaign_id",
+        F.col("slope").alias("dollars_per_hour"),
+        F.col("start").alias("start_dollars"),
+        F.round(F.sqrt(left / F.col("n_donations")), 2).alias("rmse_dollars"),
+        F.when(F.col("has_money"), 1 - left / F.col("syy")).alias("r2"),
+    )
+    return sums.select("campaign_id", "n_donations").join(lines, "campaign_id", "left")

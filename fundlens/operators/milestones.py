@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions import hours_between, time_buckets
+from fundlens.functions import hours_between, time_buckets, whole_days
 from fundlens.operators.prefix import running_sum
 
 
@@ -61,3 +61,25 @@ def funded_at_audit(campaigns: DataFrame, donations: DataFrame) -> DataFrame:
     return joined.withColumn("status", status).where(F.col("status").isNotNull()).select(
         "campaign_id", "funded_at", "reached_at", "status"
     )
+
+
+def funding_survival(campaigns: DataFrame, donations: DataFrame, as_of: str) -> DataFrame:
+    """Share of campaigns still short of their target after each day since posting.
+
+    Campaigns that have not reached it count as open up to ``as_of``. One row per
+    day on which a campaign got there; the window runs over those days alone.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    gifts = donations.where(F.col("donated_at") < end)
+    gifts = first_arrivals(gifts.select("donation_id", "campaign_id", "amount_cents", "donated_at", "recorded_at"))
+    posted = campaigns.where((F.col("target_cents") > 0) & (F.col("posted_at") < end))
+    reached = funding_milestones(posted, gifts).select("campaign_id", "reached_at")
+    spans = posted.join(reached, "campaign_id", "left").select(
+        F.greatest(F.lit(0), whole_days(F.col("posted_at"), F.coalesce("reached_at", end))).cast("int").alias("day"),
+        F.col("reached_at").isNotNull().cast("long").alias("reached"),
+    )
+    days = spans.groupBy("day").agg(F.count("*").alias("n"), F.sum("reached").alias("n_reached"))
+    order = Window.orderBy("day")
+    at_risk = days.withColumn("n_at_risk", F.sum("n").over(order.rowsBetween(0, Window.unboundedFollowing)))
+    held = F.product(1 - F.col("n_reached") / F.col("n_at_risk")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.where("n_reached > 0").select("day", "n_at_risk", "n_reached", held.alias("share_open"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import campaigns as ops
-from fundlens.operators import changes, curves, donors, features, milestones, quality
+from fundlens.operators import changes, curves, donors, features, giving, milestones, quality
 from fundlens.operators import kmeans as km
 from fundlens.session import work_dir
 from fundlens.sources import (
@@ -456,3 +456,17 @@ def saved_model_segments_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit_segment_model(spark, known, f"{out}/model", SAVED_MODEL_AS_OF, single_gift_gap=0.0)
     saved = load_segment_model(spark, f"{out}/model", donors.DEFAULT_AS_OF, single_gift_gap=0.0)
     return stored_table(label_states(saved, donors.donor_state(donations)), f"{out}/labels")
+
+
+def monthly_giving_report_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the monthly giving report of the folder's donations."""
+    donations = read_declared(spark, table_path(tables_dir, "donations"), DONATION_SCHEMA)
+    report = giving.monthly_giving(milestones.first_arrivals(donations))
+    return stored_table(report, f"{work_dir(spark, 'monthly_giving_report')}/report")
+
+
+def campaign_history_build_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return every past state of the folder's campaigns."""
+    campaigns = read_declared(spark, table_path(tables_dir, "campaigns"), CAMPAIGN_SCHEMA)
+    log = read_declared(spark, table_path(tables_dir, "campaign_updates"), CAMPAIGN_UPDATE_SCHEMA)
+    return stored_table(changes.campaign_history(campaigns, log), f"{work_dir(spark, 'campaign_history')}/history")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import campaigns as ops
-from fundlens.operators import concurrency, curves, donors, features, milestones, quality
+from fundlens.operators import concurrency, curves, donors, features, giving, milestones, quality
 from fundlens.sources import read_table
 
 
@@ -224,3 +224,18 @@ def donor_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def donor_matrix_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete donors as k-means points after the positional trim."""
     return features.feature_matrix(features.align_features(donor_feature_trim(spark, tables_dir)))
+
+
+def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each refund with the gift that it takes back."""
+    return giving.match_refunds(milestones.first_arrivals(_donations(spark, tables_dir)))
+
+
+def funding_curve_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a steady pace describes each cleanly funded campaign."""
+    return curves.fit_funding_curves(curves.funding_curve_amount(*_both(spark, tables_dir)))
+
+
+def funding_time_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of campaigns still short of their target after each day."""
+    return milestones.funding_survival(*_both(spark, tables_dir), donors.DEFAULT_AS_OF)
