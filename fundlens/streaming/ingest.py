@@ -47,10 +47,6 @@ REQUIRED = ("donation_id", "campaign_id", "amount_cents", "donated_at")
 #: a batch's ids, re-deliveries included, usually fall in a few blocks.
 ID_BLOCK_BITS = 20
 
-#: Largest number of distinct blocks for which a batch reads only its own
-#: blocks of the appended table; a batch spanning more reads every block.
-MAX_PRUNED_BLOCKS = 4096
-
 
 def id_block() -> F.Column:
     """The appended table's partition of a donation: its id shifted right by ``ID_BLOCK_BITS``."""
@@ -97,11 +93,9 @@ class DonationIngest:
         if earlier is None:
             return firsts
         ids = firsts.select(id_block().alias("id_block"), "donation_id")
-        # At most MAX_PRUNED_BLOCKS + 1 numbers reach the driver; they become a
-        # partition filter, so only the folders of those blocks are listed and read.
-        blocks = [r[0] for r in ids.select("id_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
-        if len(blocks) <= MAX_PRUNED_BLOCKS:
-            earlier = earlier.where(F.col("id_block").isin(blocks))
+        # A partition filter from the batch's lowest to its highest block: files outside are not read.
+        low, high = ids.agg(F.min("id_block"), F.max("id_block")).first()
+        earlier = earlier.where(F.col("id_block").between(F.lit(low), F.lit(high)))
         seen = earlier.select("id_block", "donation_id").join(ids, ["id_block", "donation_id"], "left_semi")
         return firsts.join(seen.select("donation_id"), "donation_id", "left_anti")
 

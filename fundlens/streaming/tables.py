@@ -64,7 +64,10 @@ class BatchParts:
         out = df.select(*self.schema.fieldNames())
         target = f"{self.path}/part={batch_id}"
         if self.block:
-            out.withColumn(self.block[0], self.block[1]).write.mode("overwrite").partitionBy(self.block[0]).parquet(target)
+            # Rows of a block meet before they are written, or every task would leave a file in every block;
+            # rebalancing still splits a block that holds most of a large batch.
+            blocked = out.withColumn(*self.block).hint("rebalance", self.block[0])
+            blocked.write.mode("overwrite").partitionBy(self.block[0]).parquet(target)
         else:
             out.write.mode("overwrite").parquet(target)
 

@@ -236,3 +236,11 @@ def test_repeat_lookup_reads_only_the_batch_id_blocks(spark):
     assert "PartitionFilters" in plan and "id_block" in plan
     sink(second, 1)
     assert sorted(r.donation_id for r in ingest.ingested(spark, out).collect()) == [1, far, far + 1]
+
+
+def test_files_follow_the_id_blocks_and_not_the_tasks(spark):
+    gifts = [(i << (ingest.ID_BLOCK_BITS - 2), 1, 1, 100, 0, ts(2), ts(2)) for i in range(80)]  # 20 blocks
+    sink = ingest.DonationIngest(spark, tempfile.mkdtemp(prefix="fundlens-blocks-"))
+    sink(spark.createDataFrame(gifts, DONATION_SCHEMA).repartition(8), 0)
+    files = sink.table.read().select(F.input_file_name()).distinct().count()
+    assert sink.table.read().count() == 80 and files == 20
