@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
+from fundlens.llm.sampling import sampled
 from fundlens.llm.texts import map_texts
 
 #: Kinds found by pattern, in the order in which spans with the same start are listed.
@@ -29,7 +30,7 @@ KINDS = (*PATTERN_KINDS, "secret")
 
 MOST_TOKENS = 4
 
-#: Most documents that the model is trained on.
+#: About the most documents that the model is trained on.
 SAMPLE_DOCUMENTS = 2000
 
 Span = tuple[int, int, str]
@@ -242,11 +243,11 @@ _SPAN_TYPE = StructType(
 
 
 def fit_span_model(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> SpanModel:
-    """Train on up to ``sample_documents`` documents that hold a digit or an at sign, cut to the lines around them."""
-    lines = F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda line: line.rlike("[0-9@]"))
-    found = docs.select(F.xxhash64(f"`{key}`").alias("place"), F.substring(F.array_join(lines, "\n"), 1, 4000).alias("text"))
-    found = found.where("text <> ''").orderBy("place", "text").limit(sample_documents)
-    return train_span_model([row.text for row in found.collect()])
+    """Train on about ``sample_documents`` documents that hold a digit or an at sign, cut to the lines around them."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[0-9@]"))
+    telling = docs.where(F.col(f"`{text}`").rlike("[0-9@]")).select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    chosen = sampled(telling, sample_documents, "id").select("id", F.substring(F.array_join(lines, "\n"), 1, 4000).alias("text"))
+    return train_span_model([text for _, text in sorted((str(row.id), row.text) for row in chosen.collect())])
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, keep: list[str], text: str = "text") -> DataFrame:

@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StructField, StructType
 
+from fundlens.llm.sampling import sampled
 from fundlens.llm.shingles import word_hashes
 from fundlens.llm.storage import store
 from fundlens.llm.texts import alphanumeric, map_texts
 
-#: Most documents that the word lists and linear scorers are trained on.
+#: About the most documents that the word lists and linear scorers are trained on.
 SAMPLE_DOCUMENTS = 5_000
 
 #: Sizes in bytes of the word beginnings that are features, to know inflected forms of a word.
@@ -173,15 +174,17 @@ def classify_quality(
     ``junk`` and ``toxic`` are the probabilities of the two faults; ``kept`` is
     true where neither reaches one half. ``labels`` says by ``key`` which
     documents are toxic (1) or not (0); a null says nothing, and of repeated keys
-    one row counts. Word lists and scorers are trained on at most
-    ``sample_documents`` documents, labelled ones first; the accuracies of the
+    one row counts. Word lists and scorers are trained on about
+    ``sample_documents`` documents at most, labelled ones first; the accuracies of the
     labellers are estimated on all. Null and wordless texts show neither fault.
     Without labels nothing is known to be toxic.
     """
     spark = docs.sparkSession
     said = labels.select(F.col(f"`{key}`").alias("id"), F.col(f"`{toxic}`").alias("toxic")).dropna().dropDuplicates(["id"])
-    chosen = docs.select(F.col(f"`{key}`").alias("id")).dropna().distinct().join(said, "id", "left")
-    chosen = store(chosen.orderBy(F.isnull("toxic"), F.xxhash64("id"), "id").limit(sample_documents), "quality_sample")
+    ids = store(docs.select(F.col(f"`{key}`").alias("id")).dropna().distinct().join(said, "id", "left"), "quality_ids")
+    labelled = ids.where("toxic IS NOT NULL")
+    others = sampled(ids.where("toxic IS NULL"), max(0, sample_documents - labelled.count()), "id")
+    chosen = store(sampled(labelled, sample_documents, "id").unionByName(others), "quality_sample")
 
     texts = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
     labelled = texts.join(F.broadcast(chosen.dropna()), "id")

@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.llm.sampling import sampled
 from fundlens.llm.storage import store
 
 TREES = 8
 LEAF_VECTORS = 64
 
-#: Most vectors that the forest is fitted on.
+#: About the most vectors that the forest is fitted on.
 SAMPLE_VECTORS = 8192
 
 #: Share of the true neighbours that a search should find, as measured within the sample.
@@ -159,7 +160,7 @@ def nearest_vectors(
     distinct = members.where("place = 1").select("vec_id", "embedding", "same")
     queries = store(filed.where(is_query).select(F.col("vec_id").alias("query_id"), "same"), "vector_search")
 
-    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_vectors).select("embedding").toArrow()
+    sample = sampled(distinct, sample_vectors, "vec_id").orderBy("vec_id").select("embedding").toArrow()
     schema = "query_id long, rank int, vec_id long, score double"
     if not sample.num_rows:
         return spark.createDataFrame([], schema)
