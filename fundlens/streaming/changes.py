@@ -15,7 +15,6 @@ same campaign can bring it back, exactly as a one-shot merge of the whole log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from fundlens.operators import changes
