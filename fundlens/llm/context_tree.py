@@ -20,7 +20,7 @@ import numpy as np
 from fundlens.llm.shingles import mixed
 
 DEPTH = 5
-MOST_CONTEXTS = 1 << 18
+MOST_CONTEXTS = 1 << 17
 
 #: Stands ``DEPTH`` times before each text as the context of its first bytes; never coded itself.
 START = 13

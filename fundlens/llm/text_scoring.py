@@ -27,8 +27,8 @@ from fundlens.llm.texts import map_texts, slices, spaced_words
 
 COMMON_WORDS = 1 << 16
 
-#: The token that ends every text, among word hashes.
-_END = 0
+#: Keys of words are negative, those of byte grams are not. The least one is the end of a text.
+_END = -(1 << 63)
 _PENDING = 4_000_000
 
 
@@ -62,8 +62,12 @@ def _coded(texts: list[str | None]) -> tuple[np.ndarray, list[int], list[int]]:
     return np.frombuffer(start + start.join(bodies), np.uint8), [len(b) for b in bodies], [len(own) for own in words]
 
 
+def _word_keys(coded: np.ndarray) -> np.ndarray:
+    return word_hashes(coded).view(np.int64) | _END
+
+
 def _count(texts: DataFrame) -> DataFrame:
-    """How often each byte gram and each word occurs: kind (gram or word), key, n."""
+    """How often each byte gram and each word occurs: key, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, words, ends = _Tally(), _Tally(), 0
@@ -71,22 +75,19 @@ def _count(texts: DataFrame) -> DataFrame:
             for part in slices(batch):
                 coded, bodies, _ = _coded(part.column(0).to_pylist())
                 grams.add(gram_keys(coded))
-                words.add(word_hashes(coded).view(np.int64))
+                words.add(_word_keys(coded))
                 ends += len(bodies)
         if ends:
             words.keys.append(np.array([_END]))
             words.counts.append(np.array([ends]))
-        for kind, tally in (("gram", grams), ("word", words)):
+        for tally in (grams, words):
             keys, counts = tally.merge()
             for at in range(0, len(keys), _PENDING // 16):
                 part = slice(at, at + _PENDING // 16)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([kind] * len(keys[part]), pa.string()), pa.array(keys[part]), pa.array(counts[part])],
-                    names=["kind", "key", "n"],
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(keys[part]), pa.array(counts[part])], names=["key", "n"])
 
-    counted = texts.mapInArrow(count, "kind string, key long, n long")
-    return store(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "text_scoring")
+    counted = texts.mapInArrow(count, "key long, n long")
+    return store(counted.groupBy("key").agg(F.sum("n").alias("n")), "text_scoring")
 
 
 def _fit_tree(grams: DataFrame, most_contexts: int) -> ContextTree:
@@ -101,9 +102,11 @@ def _fit_tree(grams: DataFrame, most_contexts: int) -> ContextTree:
     levels = grams.select(F.explode(depths).alias("at"), "n").groupBy("at.depth", "at.gram").agg(F.sum("n").alias("n"))
     levels = levels.withColumn("context", F.shiftright("gram", 8))
     kept = levels.groupBy("depth", "context").agg(F.sum("n").alias("held")).where(F.col("held") * most_contexts >= total)
-    rows = levels.join(kept, ["depth", "context"]).select("depth", "gram", "n").toPandas().sort_values(["depth", "gram"])
-    parts = [rows[rows["depth"] == d] for d in range(DEPTH + 1)]
-    return ContextTree([(p["gram"].to_numpy(np.int64), p["n"].to_numpy(np.int64)) for p in parts])
+    rows = levels.join(kept, ["depth", "context"]).select("depth", "gram", "n").toArrow()
+    depth, grams, counts = (column.to_numpy() for column in rows.columns)
+    parts = [np.flatnonzero(depth == d) for d in range(DEPTH + 1)]
+    parts = [part[np.argsort(grams[part])] for part in parts]
+    return ContextTree([(grams[part], counts[part]) for part in parts])
 
 
 def score_texts(
@@ -125,13 +128,13 @@ def score_texts(
     """
     spark = docs.sparkSession
     counts = _count(training.select(F.col(f"`{text}`").cast("string").alias("text")))
-    words = counts.where("kind = 'word'").select("key", "n")
+    words = counts.where("key < 0")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_common = F.col("n") * common_words >= tokens
+    is_common = (F.col("n") * common_words >= tokens) | (F.col("key") == _END)
     common = words.where(is_common).toPandas().sort_values("key")
     shared = spark.sparkContext.broadcast(
         (
-            _fit_tree(counts.where("kind = 'gram'"), most_contexts),
+            _fit_tree(counts.where("key >= 0"), most_contexts),
             common["key"].to_numpy(np.int64),
             common["n"].to_numpy(np.int64),
         )
@@ -145,7 +148,7 @@ def score_texts(
         def work(texts: list[str | None]) -> list[pa.Array]:
             coded, n_bytes, n_words = _coded(texts)
             chance = tree.log10_probability(gram_keys(coded)).astype(np.float64)
-            hashes = word_hashes(coded).view(np.int64)
+            hashes = _word_keys(coded)
             at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
             found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
             known = np.concatenate([[0], np.cumsum(found)])
