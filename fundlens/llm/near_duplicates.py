@@ -7,9 +7,10 @@ bit pairs, corrected for pairs that agree by chance, estimates the similarity of
 two candidates without their texts. What passes is confirmed on the full sets.
 
 Documents with equal sets are one node from the start. In a large group of near
-copies each node is first compared with one other of its bucket, and later only
-across components, so the work follows the number of documents and not the
-number of pairs in a group.
+copies each node is first compared with one plain member of its bucket. What that
+leaves apart is compared across components only, and only where two nodes share
+one of their rarest shingles early enough to reach the similarity. So the work
+follows the number of documents and not the number of pairs in a group.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
 from fundlens.llm.components import connected_components
 from fundlens.llm.shingles import mixed, shingle_set
 from fundlens.llm.storage import store
-from fundlens.llm.texts import map_texts
+from fundlens.llm.texts import map_texts, slices
 
 #: 32 bands of 5 minima miss a pair of similarity 0.8 with probability 3e-6.
 BANDS, ROWS = 32, 5
@@ -44,6 +46,12 @@ _SHIFTS = _RANDOM.randint(0, 2**31, _HASHES).astype(np.uint32)[:, None]
 _BAND_SEEDS = np.arange(1, BANDS + 1, dtype=np.uint64)
 _BLOCK = 4096
 
+#: Buckets in which shingles are counted to put rare ones first. Any order gives the same links.
+ORDER_BUCKETS = 1 << 20
+
+#: Shingle sets that a task keeps at hand while it compares pairs.
+_KNOWN_SETS = 2000
+
 
 def minima(shingles: np.ndarray) -> np.ndarray:
     """The least value of each hash function over a non-empty shingle set."""
@@ -117,18 +125,79 @@ def _signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     return map_texts(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")), make, fields, ["id"])
 
 
+def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """How many shingles of all texts fall in each of ``ORDER_BUCKETS`` buckets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(ORDER_BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(total, _order_bucket(shingle_set(text.as_py() or "", words)), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    rows, counts = counted.toArrow(), np.zeros(ORDER_BUCKETS, np.int64)
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+    return counts
+
+
+def _order_bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(ORDER_BUCKETS)).astype(np.int64)
+
+
+def _prefixes(texts: DataFrame, counts: Broadcast, words: int, percent: int) -> DataFrame:
+    """The rarest shingles of each node: node, size, shingle, place.
+
+    Shingles are put in one order for all nodes, rare ones first. Two sets of the
+    wanted similarity share at least one shingle among the first of each.
+    """
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets = [shingle_set(text or "", words) for text in part.column(1).to_pylist()]
+                sizes = np.array([len(s) for s in sets])
+                taken = sizes - -(-sizes * percent // 100) + 1
+                rare = [s[np.lexsort((s, counts.value[_order_bucket(s)]))[:n]] for s, n in zip(sets, taken, strict=True)]
+                columns = [
+                    np.repeat(part.column(0).to_numpy(), taken),
+                    np.repeat(sizes, taken),
+                    np.concatenate(rare).view(np.int64),
+                    np.concatenate([np.arange(n) for n in taken]),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "size", "shingle", "place"])
+
+    return texts.select("node", "text").mapInArrow(first, "node long, size long, shingle long, place long")
+
+
+def _rarity(texts: DataFrame, counts: Broadcast, words: int) -> DataFrame:
+    """About the share of a node's shingles that stand in no other text: node, rarity."""
+
+    def work(values: list[str | None]) -> list[pa.Array]:
+        return [pa.array([float((1 / counts.value[_order_bucket(shingle_set(v or "", words))]).mean()) for v in values])]
+
+    return map_texts(texts, lambda: work, [StructField("rarity", DoubleType())], ["node"])
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are at least ``percent`` % similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, right = None, None
+        known: dict[int, np.ndarray] = {}
+
+        def shingles(node: int, text: pa.Scalar) -> np.ndarray:
+            if node not in known:
+                if len(known) >= _KNOWN_SETS:
+                    known.clear()
+                known[node] = shingle_set(text.as_py(), words)
+            return known[node]
+
         for batch in batches:
             a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             linked = []
-            for i, node in enumerate(b):
-                if node != last:  # rows come sorted by b
-                    last, right = node, shingle_set(batch.column(3)[i].as_py(), words)
-                left = shingle_set(batch.column(2)[i].as_py(), words)
+            for i in range(len(a)):
+                left, right = shingles(a[i], batch.column(2)[i]), shingles(b[i], batch.column(3)[i])
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 if 100 * shared >= percent * (len(left) + len(right) - shared):
                     linked.append(i)
@@ -158,43 +227,57 @@ def near_duplicate_groups(
     nodes = store(
         signatures.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+        .agg(
+            F.min("id").alias("node"),
+            F.first("n_shingles").alias("size"),
+            F.first("bands").alias("bands"),
+            F.first("bits").alias("bits"),
+        )
         .where("node IS NOT NULL"),
         "near_duplicates",
     )
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    entries = store(entries.join(shared.select("bucket", "first"), "bucket"), "near_duplicates")
-
+    entries = store(entries.join(shared.select("bucket"), "bucket"), "near_duplicates")
     suspects = entries.select("node").distinct()
     sources = docs.select(F.col(f"`{key}`").alias("node"), F.col(f"`{text}`").cast("string").alias("text"))
-    texts = store(sources.join(suspects, "node", "left_semi"), "near_duplicates")
-    bits = nodes.select("node", "bits")
-    most = _most_differing(percent / 100)
+    texts = store(sources.join(suspects, "node", "left_semi").dropDuplicates(["node"]), "near_duplicates")
 
-    # Each node against the first node of the bucket that it meets most often.
-    met = entries.where("node <> first").groupBy("node", "first").agg(F.count("*").alias("n"))
-    stars = met.groupBy("node").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("other"))
-    stars = (
-        stars.join(bits, "node")
-        .join(bits.select(F.col("node").alias("other"), F.col("bits").alias("other_bits")), "other")
-        .where(differing_minima(F.col("bits"), F.col("other_bits")) <= most)
-    )
-    tried = store(stars.select(F.col("node").alias("a"), F.col("other").alias("b")), "near_duplicates")
+    most = _most_differing(percent / 100)
+    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts, words))
+    entries = store(entries.join(_rarity(texts, counts, words), "node"), "near_duplicates")
+
+    # Each node against the plainest node of the bucket where it meets the same one most often.
+    plainest = F.min_by("node", F.struct("rarity", "node")).alias("centre")
+    centres = entries.groupBy("bucket").agg(plainest, F.min("rarity").alias("least"))
+    met = entries.join(centres, "bucket").where("node <> centre")
+    met = met.groupBy("node", "centre").agg(F.count("*").alias("n"), F.min("least").alias("least"))
+    stars = met.groupBy("node").agg(F.max_by("centre", F.struct("n", -F.col("least"), "centre")).alias("b"))
+    bits_a, bits_b = (nodes.select(F.col("node").alias(side), F.col("bits").alias(f"bits_{side}")) for side in "ab")
+    differing = differing_minima(F.col("bits_a"), F.col("bits_b"))
+    stars = stars.withColumnRenamed("node", "a").join(bits_a, "a").join(bits_b, "b").where(differing <= most)
+    tried = store(stars.select("a", "b"), "near_duplicates")
     links = store(_confirmed(tried, texts, words, percent), "near_duplicates")
 
+    groups, prefixes = store(connected_components(links), "near_duplicates"), None
     for best_only in (True, False):
-        groups = store(connected_components(links), "near_duplicates")
-        pairs = _across_components(entries, bits, groups, most)
+        open_ = _open_nodes(entries, groups)
+        if prefixes is None:  # later rounds have fewer open nodes
+            found = _prefixes(texts.join(open_.select("node"), "node", "left_semi"), counts, words, percent)
+            prefixes = store(found, "near_duplicates")
+        pairs = _across_components(prefixes, open_, percent)
         done = tried.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         pairs = pairs.join(done, (F.greatest("a", "b") == done.high) & (F.least("a", "b") == done.low), "left_anti")
+        pairs = pairs.join(bits_a, "a").join(bits_b, "b").where(differing <= most)
         if best_only:  # the likeliest partner in each other component joins most of what belongs together
-            pairs = pairs.groupBy("a", "other").agg(F.min_by("b", F.struct("differing", "b")).alias("b"))
-        pairs = store(pairs.select("a", "b").distinct(), "near_duplicates")
+            pairs = pairs.groupBy("a", "other").agg(F.min_by("b", F.struct(differing, "b")).alias("b"))
+        pairs = store(pairs.select("a", "b"), "near_duplicates")
+        if pairs.isEmpty():
+            break
         tried = tried.unionByName(pairs)
         links = store(links.unionByName(_confirmed(pairs, texts, words, percent)), "near_duplicates")
+        groups = store(connected_components(links), "near_duplicates")
 
-    groups = connected_components(links)
     named = nodes.select("digest", "node").join(groups, "node", "left")
     named = store(named.select("digest", F.coalesce("component", "node").alias("component")), "near_duplicates")
     component = F.coalesce("component", "id")
@@ -209,22 +292,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest key.
 
-    Of rows equal in key and text one stays. Documents without a key stay unless
-    they have a near duplicate with one.
+    Of rows equal in key and text one stays. Documents without a key stay, as
+    there is nothing to tell them apart by.
     """
     groups = near_duplicate_groups(docs.select(key, text), key, text, words, percent)
-    kept = groups.where("kept").select(F.col(key).alias("__kept")).distinct()
+    kept = groups.where(F.col("kept") | F.col(key).isNull()).select(F.col(key).alias("__kept")).distinct()
     return docs.join(kept, docs[key].eqNullSafe(kept["__kept"]), "left_semi").dropDuplicates([key, text])
 
 
-def _across_components(entries: DataFrame, bits: DataFrame, groups: DataFrame, most: int) -> DataFrame:
-    """Candidate pairs in shared buckets that are not yet connected.
+def _open_nodes(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes that share a bucket with a node of another component: node, own (its component), minor.
 
-    In each bucket the nodes outside its largest component are held against all
-    others, so a large group that is already connected is not compared within.
+    ``minor`` marks those outside the largest component of some bucket.
     """
-    group = F.coalesce("component", "node")
-    placed = store(entries.join(groups, "node", "left").select("bucket", "node", group.alias("own")), "near_duplicates")
+    placed = entries.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("own"))
+    placed = store(placed, "near_duplicates")
     main = (
         placed.groupBy("bucket", "own")
         .agg(F.count("*").alias("n"))
@@ -232,11 +314,21 @@ def _across_components(entries: DataFrame, bits: DataFrame, groups: DataFrame, m
         .agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
-    open_ = store(placed.join(main.select("bucket", "main"), "bucket").join(bits, "node"), "near_duplicates")
-    a = open_.where("own <> main").select("bucket", F.col("node").alias("a"), "own", F.col("bits").alias("bits_a"))
-    b = open_.select(
-        "bucket", F.col("node").alias("b"), F.col("own").alias("other"), "main", F.col("bits").alias("bits_b")
-    )
-    differing = differing_minima(F.col("bits_a"), F.col("bits_b"))
-    pairs = a.join(b, "bucket").where((F.col("own") != F.col("other")) & ((F.col("other") == F.col("main")) | F.expr("a > b")))
-    return pairs.where(differing <= most).select("a", "b", "other", differing.alias("differing"))
+    met = placed.join(main, "bucket").groupBy("node", "own").agg(F.max(F.col("own") != F.col("main")).alias("minor"))
+    return store(met, "near_duplicates")
+
+
+def _across_components(prefixes: DataFrame, open_: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that can reach the similarity, with the component ``other`` of b.
+
+    Their first common shingle, in the order of the prefixes, leaves at most what
+    follows it in either set to be shared. A large group that is already
+    connected is not compared within.
+    """
+    placed = prefixes.join(open_, "node")
+    a = placed.where("minor").selectExpr("shingle", "node a", "own", "size size_a", "place place_a")
+    b = placed.selectExpr("shingle", "node b", "own other", "minor minor_b", "size size_b", "place place_b")
+    can_share = F.expr("least(size_a - place_a, size_b - place_b)")
+    apart = F.expr("own <> other AND (NOT minor_b OR a > b)")
+    pairs = a.join(b, "shingle").where(apart & ((100 + percent) * can_share >= percent * F.expr("size_a + size_b")))
+    return pairs.select("a", "b", "other").distinct()
