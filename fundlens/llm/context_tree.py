@@ -6,9 +6,9 @@ of its two outcomes there. The weighting mixes these estimates: a context's own
 estimate and the split into longer contexts each get the weight that they have
 earned on the training text.
 
-The tree keeps a context while it holds at least one in ``MOST_CONTEXTS`` of all
-training bytes, which bounds the contexts of each depth. What its smaller
-continuations hold is pooled into one leaf beside the kept ones.
+Every context of the training text counts. Contexts of up to ``SHARED`` bytes are few
+by definition. The longer ones are worked out in parts, one or more for each of their
+last ``SHARED + 1`` bytes, which need no more of each other than one sum per decision.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import numpy as np
 from fundlens.llm.shingles import mixed
 
 DEPTH = 5
-MOST_CONTEXTS = 1 << 17
+SHARED = 1
 
 #: Stands ``DEPTH`` times before each text as the context of its first bytes; never coded itself.
 START = 13
@@ -65,54 +65,88 @@ def _nodes(keys: np.ndarray, counts: np.ndarray, bit: int) -> _Nodes:
     return _Nodes(prefix[starts], np.add.reduceat(ones, starts).astype(float), np.add.reduceat(counts, starts).astype(float))
 
 
+def levels_of(grams: np.ndarray, counts: np.ndarray, depths: range = range(DEPTH + 1)) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each depth, sorted keys of context and byte with their counts."""
+    levels = []
+    for depth in depths:
+        keys, at = np.unique(grams & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+        levels.append((keys, np.bincount(at, counts, len(keys)).astype(np.int64)))
+    return levels
+
+
+def _parents(nodes: list[_Nodes], bit: int) -> list[np.ndarray]:
+    """For each depth but 0, where the nodes' next shorter contexts stand; the first entry is empty."""
+    masks = [(1 << (8 * (depth - 1) + bit)) - 1 for depth in range(1, len(nodes))]
+    shorter = zip(nodes, nodes[1:], masks, strict=False)
+    return [np.zeros(0, np.int64), *(np.searchsorted(above.keys, node.keys & mask) for above, node, mask in shorter)]
+
+
+def _alone(node: _Nodes) -> np.ndarray:
+    return _log_estimate(node.total - node.ones, node.ones)
+
+
+def _shared_ids(node: _Nodes, bit: int) -> np.ndarray:
+    """Nodes of depth ``SHARED`` numbered across all bits, in order."""
+    return node.keys | (1 << (8 * SHARED + bit))
+
+
+def longer_contexts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What one part adds to the split of each node of depth ``SHARED``: its number and a log-probability."""
+    levels, ids, sums = levels_of(grams, counts), [], []
+    for bit in range(8):
+        nodes = [_nodes(*level, bit) for level in levels]
+        parents, inner = _parents(nodes, bit), _alone(nodes[-1])
+        for d in range(DEPTH - 1, SHARED - 1, -1):
+            split = np.bincount(parents[d + 1], inner, len(nodes[d].keys))
+            inner = np.logaddexp(_alone(nodes[d]), split) - np.log(2)
+        ids.append(_shared_ids(nodes[SHARED], bit))
+        sums.append(split)
+    return np.concatenate(ids), np.concatenate(sums)
+
+
 class ContextTree:
-    """Fitted from ``levels``: for each depth, sorted keys of context and byte with their counts."""
+    """Fitted from ``levels``: for each depth, sorted keys of context and byte with their counts.
+
+    Where the levels below ``SHARED`` hold one part only, ``longer`` has the sums of
+    ``longer_contexts`` over all parts, in the order of their numbers.
+    """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], longer: tuple[np.ndarray, np.ndarray] | None = None):
         self.keys: list[list[np.ndarray]] = [[] for _ in levels]
         self.chance: list[list[np.ndarray]] = [[] for _ in levels]
-        if len(levels[0][0]):
-            for bit in range(8):
-                self._weigh([_nodes(*level, bit) for level in levels], bit)
-        self._remember(levels[-1][0])
-
-    def _weigh(self, nodes: list[_Nodes], bit: int) -> None:
-        deepest = len(nodes) - 1
-        parents = [
-            np.searchsorted(nodes[d - 1].keys, nodes[d].keys & ((1 << (8 * (d - 1) + bit)) - 1)) if d else None
-            for d in range(deepest + 1)
-        ]
-        own = [(n.ones + 0.5) / (n.total + 1) for n in nodes]
-        weight, pooled = [np.ones(len(n.keys)) for n in nodes], list(own)
-        inner = _log_estimate(nodes[-1].total - nodes[-1].ones, nodes[-1].ones)
-        for d in range(deepest - 1, -1, -1):
-            node, child, size = nodes[d], nodes[d + 1], len(nodes[d].keys)
-            ones = node.ones - np.bincount(parents[d + 1], child.ones, size)
-            total = node.total - np.bincount(parents[d + 1], child.total, size)
-            alone = _log_estimate(node.total - node.ones, node.ones)
-            split = np.bincount(parents[d + 1], inner, size) + np.where(total > 0, _log_estimate(total - ones, ones), 0)
-            inner = np.logaddexp(alone, split) - np.log(2)
-            weight[d] = np.exp(alone - np.log(2) - inner)
-            pooled[d] = np.where(total > 0, (ones + 0.5) / (total + 1), own[d])
+        for bit in range(8):
+            self._weigh([_nodes(*level, bit) for level in levels], bit, longer)
+
+    def _weigh(self, nodes: list[_Nodes], bit: int, longer: tuple[np.ndarray, np.ndarray] | None) -> None:
+        parents, inner = _parents(nodes, bit), _alone(nodes[-1])
+        weight = [np.ones(len(n.keys)) for n in nodes]
+        for d in range(len(nodes) - 2, -1, -1):
+            if d == SHARED and longer is not None:
+                split = longer[1][np.searchsorted(longer[0], _shared_ids(nodes[d], bit))]
+            else:
+                split = np.bincount(parents[d + 1], inner, len(nodes[d].keys))
+            alone = _alone(nodes[d]) - np.log(2)
+            inner = np.logaddexp(alone, split - np.log(2))
+            weight[d] = np.exp(alone - inner)
         mixed_so_far, left = np.zeros(len(nodes[0].keys)), np.ones(len(nodes[0].keys))
         for d, node in enumerate(nodes):
             if d:
                 mixed_so_far, left = mixed_so_far[parents[d]], left[parents[d]]
-            stopping = mixed_so_far + left * weight[d] * own[d]
-            left = left * (1 - weight[d])
+            own = (node.ones + 0.5) / (node.total + 1)
             self.keys[d].append(node.keys)
-            self.chance[d].append((stopping + left * pooled[d]).astype(np.float32))
-            mixed_so_far = stopping
+            self.chance[d].append(mixed_so_far + left * own)
+            mixed_so_far = mixed_so_far + left * weight[d] * own
+            left = left * (1 - weight[d])
 
-    def _work_out(self, grams: np.ndarray) -> np.ndarray:
+    def log10_probability(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte after the others."""
         total = np.zeros(len(grams))
         for bit in range(8):
             chance, open_ = np.full(len(grams), 0.5), np.arange(len(grams))
             for d in range(len(self.keys) - 1, -1, -1):
-                if not len(open_) or not self.keys[d]:
-                    break
                 keys = self.keys[d][bit]
+                if not len(open_) or not len(keys):
+                    continue
                 wanted = (grams[open_] & ((1 << 8 * (d + 1)) - 1)) >> (8 - bit)
                 at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 found = keys[at] == wanted
@@ -121,12 +155,15 @@ class ContextTree:
             total += np.log10(np.where((grams >> (7 - bit)) & 1, chance, 1 - chance))
         return total
 
-    def _remember(self, grams: np.ndarray) -> None:
-        """A hash table of the answers for all grams of the training text."""
+
+class GramTable:
+    """A hash table from distinct grams to their log10 probabilities."""
+
+    def __init__(self, grams: np.ndarray, answers: np.ndarray):
         self.bits = max(4, int(2 * len(grams)).bit_length())
         self.slots = np.full(1 << self.bits, -1, np.int64)
         self.answers = np.zeros(1 << self.bits, np.float32)
-        answers, left, probe = self._work_out(grams).astype(np.float32), np.arange(len(grams)), 0
+        left, probe = np.arange(len(grams)), 0
         while len(left):
             slot = self._slot(grams[left], probe)
             free = self.slots[slot] < 0
@@ -140,18 +177,16 @@ class ContextTree:
         start = (mixed(grams.view(np.uint64)) >> np.uint64(64 - self.bits)).astype(np.int64)
         return (start + probe) & ((1 << self.bits) - 1)
 
-    def log10_probability(self, grams: np.ndarray) -> np.ndarray:
-        result, left, unseen = np.empty(len(grams), np.float32), np.arange(len(grams)), []
-        wanted, probe = grams, 0
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The answers, 0 where there is none, and whether there is one."""
+        result, known = np.zeros(len(grams), np.float32), np.zeros(len(grams), bool)
+        left, wanted, probe = np.arange(len(grams)), grams, 0
         while len(left):
             slot = self._slot(wanted, probe)
             there = self.slots[slot]
             found = there == wanted
             result[left[found]] = self.answers[slot[found]]
-            unseen.append(left[there < 0])
+            known[left[found]] = True
             onward = ~found & (there >= 0)
             left, wanted, probe = left[onward], wanted[onward], probe + 1
-        if unseen and len(left := np.concatenate(unseen)):
-            distinct, at = np.unique(grams[left], return_inverse=True)
-            result[left] = self._work_out(distinct)[at]
-        return result
+        return result, known

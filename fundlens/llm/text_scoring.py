@@ -5,9 +5,10 @@ unigram model over words gives a base to compare it with. Both are fitted on
 counts over all training texts, gathered inside the tasks and summed in a
 shuffle.
 
-Word counts grow with the corpus. Words that make up at least one in
-``COMMON_WORDS`` of it are few by definition and are broadcast; the others are
-looked up in a join.
+What the models know grows with the corpus. Words that make up at least one in
+``COMMON_WORDS`` of it, and byte grams that make up at least one in
+``COMMON_GRAMS``, are few by definition and are broadcast; the others are looked
+up in a join.
 """
 
 from __future__ import annotations
@@ -20,17 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
-from fundlens.llm.context_tree import DEPTH, MOST_CONTEXTS, START, ContextTree, gram_keys
+from fundlens.llm.context_tree import (
+    DEPTH,
+    SHARED,
+    START,
+    ContextTree,
+    GramTable,
+    gram_keys,
+    levels_of,
+    longer_contexts,
+)
 from fundlens.llm.shingles import word_hashes
 from fundlens.llm.storage import store
 from fundlens.llm.texts import map_texts, slices, spaced_words
 
 COMMON_WORDS = 1 << 16
+COMMON_GRAMS = 1 << 22
 
 #: Keys of words are negative, those of byte grams are not. The least one is the end of a text.
 _END = -(1 << 63)
 _PENDING = 4_000_000
 
+#: Small parts of the context tree are worked out together up to about this many grams.
+_PART_GRAMS = 1 << 18
+
 
 class _Tally:
     """Counts of integers, merged whenever many are pending."""
@@ -90,23 +104,73 @@ def _count(texts: DataFrame) -> DataFrame:
     return store(counted.groupBy("key").agg(F.sum("n").alias("n")), "text_scoring")
 
 
-def _fit_tree(grams: DataFrame, most_contexts: int) -> ContextTree:
-    """The tree over every context that holds its share of the training bytes."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    depths = F.array(
-        *(
-            F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("gram"))
-            for d in range(DEPTH + 1)
+def _in_parts(grams: DataFrame) -> DataFrame:
+    """Grams that share their last ``SHARED + 1`` context bytes side by side: part, key, n."""
+    part = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1))
+    return grams.select(part.alias("part"), "key", "n").repartition("part").sortWithinPartitions("part")
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of one or more whole parts at a time."""
+    held: list[np.ndarray] = []
+    size = 0
+    for batch in batches:
+        rows = np.stack([column.to_numpy() for column in batch.columns])
+        if size >= _PART_GRAMS and rows.shape[1]:
+            edge = np.searchsorted(rows[0], held[-1][0, -1], "right")
+            held.append(rows[:, :edge])
+            if edge == rows.shape[1]:
+                continue
+            _, keys, counts = np.concatenate(held, axis=1)
+            yield keys, counts
+            held, size, rows = [], 0, rows[:, edge:]
+        if rows.shape[1]:
+            held.append(rows)
+            size += rows.shape[1]
+    if held:
+        _, keys, counts = np.concatenate(held, axis=1)
+        yield keys, counts
+
+
+class _Model:
+    """The context tree over all training grams, which stay in their table."""
+
+    def __init__(self, grams: DataFrame):
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, counts in _whole_parts(batches):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in longer_contexts(keys, counts)], names=["id", "longer"])
+
+        short = F.col("key").bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1))
+        top = grams.groupBy(short.alias("key")).agg(F.sum("n").alias("n")).toPandas()
+        longer = _in_parts(grams).mapInArrow(add, "id long, longer double").groupBy("id").agg(F.sum("longer").alias("longer"))
+        longer = longer.toPandas().sort_values("id")
+        self.grams = grams
+        self.shared = grams.sparkSession.sparkContext.broadcast(
+            (
+                levels_of(top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64), range(SHARED + 1)),
+                (longer["id"].to_numpy(np.int64), longer["longer"].to_numpy(float)),
+            )
         )
-    )
-    levels = grams.select(F.explode(depths).alias("at"), "n").groupBy("at.depth", "at.gram").agg(F.sum("n").alias("n"))
-    levels = levels.withColumn("context", F.shiftright("gram", 8))
-    kept = levels.groupBy("depth", "context").agg(F.sum("n").alias("held")).where(F.col("held") * most_contexts >= total)
-    rows = levels.join(kept, ["depth", "context"]).select("depth", "gram", "n").toArrow()
-    depth, grams, counts = (column.to_numpy() for column in rows.columns)
-    parts = [np.flatnonzero(depth == d) for d in range(DEPTH + 1)]
-    parts = [part[np.argsort(grams[part])] for part in parts]
-    return ContextTree([(grams[part], counts[part]) for part in parts])
+
+    def answers(self, asked: DataFrame) -> DataFrame:
+        """``key`` of distinct grams, seen in training or not, with the log10 probability of their last byte."""
+        shared = self.shared
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            top, longer = shared.value
+            for keys, counts in _whole_parts(batches):
+                wanted, seen = keys[counts == 0], counts > 0
+                if len(wanted):
+                    tree = ContextTree([*top, *levels_of(keys[seen], counts[seen], range(SHARED + 1, DEPTH + 1))], longer)
+                    answers = tree.log10_probability(wanted)
+                    yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.array(answers)], names=["key", "value"])
+
+        rows = self.grams.unionByName(asked.select("key", F.lit(0).cast("long").alias("n")))
+        return _in_parts(rows).mapInArrow(answer, "key long, value double")
+
+
+def _lists(keys: np.ndarray, sizes: list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(keys, pa.int64()))
 
 
 def score_texts(
@@ -114,8 +178,8 @@ def score_texts(
     training: DataFrame,
     keep: list[str],
     text: str = "text",
-    most_contexts: int = MOST_CONTEXTS,
     common_words: int = COMMON_WORDS,
+    common_grams: int = COMMON_GRAMS,
 ) -> DataFrame:
     """Columns ``keep`` of ``docs`` with the log10 probabilities of their texts.
 
@@ -132,22 +196,28 @@ def score_texts(
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_common = (F.col("n") * common_words >= tokens) | (F.col("key") == _END)
     common = words.where(is_common).toPandas().sort_values("key")
+    grams = counts.where("key >= 0")
+    total = grams.agg(F.sum("n")).first()[0] or 0
+    model = _Model(grams)
+    often = model.answers(grams.where(F.col("n") * common_grams >= total)).toPandas()
     shared = spark.sparkContext.broadcast(
         (
-            _fit_tree(counts.where("key >= 0"), most_contexts),
+            GramTable(often["key"].to_numpy(np.int64), often["value"].to_numpy(np.float32)),
             common["key"].to_numpy(np.int64),
             common["n"].to_numpy(np.int64),
         )
     )
 
     def make():
-        tree, keys, counts = shared.value
+        table, keys, counts = shared.value
         ends = counts[keys == _END].sum()
         weights = np.log10(counts + 0.1)
 
         def work(texts: list[str | None]) -> list[pa.Array]:
             coded, n_bytes, n_words = _coded(texts)
-            chance = tree.log10_probability(gram_keys(coded)).astype(np.float64)
+            grams = gram_keys(coded)
+            chance, answered = table.look_up(grams)
+            starts = np.cumsum([0, *n_bytes[:-1]])
             hashes = _word_keys(coded)
             at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
             found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
@@ -161,11 +231,12 @@ def score_texts(
                 pa.array(stops - known[stops], pa.int32()), pa.array(hashes[~found], pa.int64())
             )
             return [
-                pa.array(np.add.reduceat(chance, np.cumsum([0, *n_bytes[:-1]]))),
+                pa.array(np.add.reduceat(chance.astype(np.float64), starts)),
                 pa.array(np.array(n_words) + 1, pa.int64()),
                 pa.array(n_known + int(ends > 0), pa.int64()),
                 pa.array(base[stops[1:]] - base[stops[:-1]] + np.log10(ends + 0.1)),
                 others,
+                _lists(grams[~answered], np.add.reduceat((~answered).astype(np.int64), starts)),
             ]
 
         return work
@@ -176,13 +247,20 @@ def score_texts(
         StructField("__known", LongType()),
         StructField("__base", DoubleType()),
         StructField("__others", ArrayType(LongType())),
+        StructField("__grams", ArrayType(LongType())),
     ]
     results = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
     keep = [c for c in keep if c not in results]
     scored = map_texts(docs, make, fields, keep, text).withColumn("__row", F.monotonically_increasing_id())
     scored = store(scored, "text_scoring")
-    others = scored.select("__row", F.explode("__others").alias("key")).join(words.where(~is_common), "key")
-    others = others.groupBy("__row").agg(F.count("*").alias("__rare"), F.sum(F.log10(F.col("n") + 0.1)).alias("__more"))
+    asked = scored.select(F.explode("__grams").alias("key")).distinct()
+    values = words.where(~is_common).select("key", F.log10(F.col("n") + 0.1).alias("value")).unionByName(model.answers(asked))
+    others = scored.select("__row", F.explode(F.concat("__others", "__grams")).alias("key")).join(values, "key")
+    others = others.groupBy("__row").agg(
+        F.count(F.when(F.col("key") < 0, 1)).alias("__rare"),
+        F.sum(F.when(F.col("key") < 0, F.col("value"))).alias("__more"),
+        F.sum(F.when(F.col("key") >= 0, F.col("value"))).alias("__rest"),
+    )
     rare = F.coalesce("__rare", F.lit(0))
     # A word that never occurred in training counts 0.1.
     base = F.col("__base") + F.coalesce("__more", F.lit(0.0)) - (F.size("__others") - rare)
@@ -192,5 +270,5 @@ def score_texts(
         (F.col("__known") + rare).alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
         (base - F.col("n_tokens") * F.log10(F.lit(float(tokens) + 0.1 * (kinds + 1)))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("__rest", F.lit(0.0))).alias("score"),
     )

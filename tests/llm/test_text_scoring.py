@@ -58,6 +58,23 @@ def test_base_scores_and_better_scores_on_new_text(spark):
         assert new.score > new.base_score
 
 
+def test_every_context_counts_however_rare(spark):
+    stems = " ".join(a + b for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst")  # most contexts occur once
+    rows = [(i, prose(i, 500, stems), None) for i in range(150)]
+    held = [(900, prose(900, 300, stems), None), (901, "unseen WORDS \u00e9 only", None)]
+    start = bytes([START]) * DEPTH
+    bodies = {i: " ".join(text.lower().split()).encode() + b"\n" for i, text, _ in rows + held}
+    tree = tree_over(start.join(bodies[i] for i, _, _ in rows))
+    assert sum(len(bodies[i]) for i, _, _ in rows) > 1 << 18
+    training, docs = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(rows[:20] + held, SCHEMA)
+    for common in (1 << 22, 1 << 10):  # with few common grams most are looked up in the join
+        got = score_texts(docs, training, ["doc_id"], common_grams=common).collect()
+        assert len(got) == 22
+        for row in got:
+            grams = gram_keys(np.frombuffer(start + bodies[row.doc_id], np.uint8))
+            assert row.score == pytest.approx(float(tree.log10_probability(grams).sum()), rel=1e-5)
+
+
 def test_without_training_text(spark):
     docs = spark.createDataFrame([(1, "ab", None)], SCHEMA)
     row = score_texts(docs, docs.limit(0), ["doc_id"]).first()
