@@ -28,7 +28,8 @@ from fundlens.llm.texts import map_texts
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "secret")
 
-MOST_TOKENS = 4
+#: Each token of a number holds a digit, and the longest numbers looked for, payment cards, have 19.
+MOST_TOKENS = 19
 
 #: About the most documents that the model is trained on.
 SAMPLE_DOCUMENTS = 2000
@@ -187,12 +188,14 @@ class SpanModel:
         scores, n = self.scores(candidates), candidates.tokens
         inside = np.logaddexp.reduce(scores, axis=1)
         before, after = np.zeros(n + 1), np.zeros(n + 1)
+        ending, starting = [[] for _ in range(n)], [[] for _ in range(n)]
+        for (i, j), score in zip(candidates.ends, inside, strict=True):
+            ending[j].append((i, score))
+            starting[i].append((j, score))
         for j in range(n):
-            ways = [before[j], *(before[i] + s for (i, e), s in zip(candidates.ends, inside, strict=True) if e == j)]
-            before[j + 1] = np.logaddexp.reduce(ways)
+            before[j + 1] = np.logaddexp.reduce([before[j], *(before[i] + score for i, score in ending[j])])
         for i in range(n - 1, -1, -1):
-            ways = [after[i + 1], *(after[e + 1] + s for (b, e), s in zip(candidates.ends, inside, strict=True) if b == i)]
-            after[i] = np.logaddexp.reduce(ways)
+            after[i] = np.logaddexp.reduce([after[i + 1], *(after[j + 1] + score for j, score in starting[i])])
         for at, (i, j) in enumerate(candidates.ends):
             slope = -np.exp(before[i] + scores[at] + after[j + 1] - before[n])
             if candidates.places[at] in truth:

@@ -12,6 +12,8 @@ from fundlens.llm.personal_data import (
     mask_personal_data,
     passes_luhn,
     pattern_spans,
+    token_runs,
+    train_span_model,
 )
 from tests.llm.made_texts import prose
 
@@ -69,6 +71,17 @@ def test_the_model_adds_keys_and_leaves_plain_numbers_alone(spark):
     assert sum(kinds[i] == want[i % 6] for i in kinds) >= 0.98 * len(kinds)
 
 
+def test_numbers_in_many_groups_are_one_span():
+    # Made-up phone numbers.
+    starts = ("+33 6", "+4")
+    groups = [" ".join(str(10 + i * step % 90) for step in (1, 7, 3, 11)) for i in range(150)]
+    texts = [f"call {starts[i % 2]} {group}{i % 2 or ''} today, version {i}.0" for i, group in enumerate(groups)]
+    model = train_span_model(texts)
+    for number in ("+33 6 12 34 56 78", "06 12 34 56 78"):
+        text = f"call {number} today"
+        assert [model.best(text, run) for run in token_runs(text)] == [[(5, 5 + len(number), "phone")]]
+
+
 def test_masking_and_odd_rows(spark):
     rows = [(900, None), (901, ""), (902, "me@a.example, you@b.example"), (902, "me@a.example, you@b.example")]
     rows += [(903, "1" * 50_000), (904, "7 " * 20_000), (905, "a" * 50_000 + "@"), (None, "x 0001.2.3.4")]
