@@ -213,7 +213,8 @@ def nearest_vectors(
     candidates = placed.join(F.broadcast(cut), "leaf").withColumns({"chunk": chunk, "is_candidate": F.lit(True)})
     candidates = candidates.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
     met = probes.unionByName(candidates.select(columns)).repartition("leaf", "chunk", "group")
-    met = met.sortWithinPartitions("leaf", "chunk", "group", "is_candidate")
+    # Among equal scores the ranker keeps those that come first.
+    met = met.sortWithinPartitions("leaf", "chunk", "group", "is_candidate", "vec_id")
     found = met.mapInArrow(_ranker(neighbours + 1), "query long, vec_id long, score double")
 
     # Classes of equal vectors back to rows.

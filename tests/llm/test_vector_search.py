@@ -38,6 +38,13 @@ def test_odd_vectors_copies_and_ties(spark):
     assert found == {q: brute_force(dict(good).items(), q) for q in (0, 50, 100)}
 
 
+def test_smallest_ids_win_among_many_equal_scores(spark):
+    rows = [(i, [x * 2.0 ** (i - 120) for x in (1.0, 2.0, 0.5)], None) for i in range(140, 100, -1)]
+    df = spark.createDataFrame([*rows, (50, [1.0, 2.0, 0.75], None)], SCHEMA).coalesce(1)
+    got = nearest_vectors(df, F.col("vec_id") == 50).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [101, 102, 103, 104, 105]
+
+
 def test_few_or_no_vectors(spark):
     two = spark.createDataFrame([(50, [1.0, 0.0], None), (51, [1.0, 1.0], None)], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest_vectors(two, F.col("vec_id") == 50).collect()] == [(50, 51)]
