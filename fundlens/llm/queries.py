@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.decontamination import find_benchmark_passages, is_contaminated
+from fundlens.llm.fill_in_middle import fill_in_middle, restore
 from fundlens.llm.language_id import fit_language_model, predict_languages
+from fundlens.llm.lexical_search import rank_documents
 from fundlens.llm.near_duplicates import near_duplicate_groups
 from fundlens.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_span_model
 from fundlens.llm.quality import classify_quality
@@ -88,3 +90,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents").withColumn("held_out", _fold(4) == 2)
     model = fit_language_model(docs.where(~F.col("held_out")))
     return predict_languages(docs, model, keep=["doc_id", "held_out"])
+
+
+def gap_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the result and of the text read back."""
+    docs = fill_in_middle(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        "fim.n",
+        "fim.form",
+        "fim.prefix_chars",
+        "fim.middle_chars",
+        F.sha2("fim.output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
