@@ -11,7 +11,6 @@ from fundlens.functions.columns import (
     micros_between,
     ratio,
     round_half_away,
-    time_buckets,
     whole_days,
 )
 
@@ -26,6 +25,5 @@ __all__ = [
     "micros_between",
     "ratio",
     "round_half_away",
-    "time_buckets",
     "whole_days",
 ]

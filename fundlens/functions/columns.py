@@ -36,12 +36,6 @@ def hour_bucket(ts: Column | str) -> Column:
     return F.floor(since.cast("double") / F.lit(float(MICROS_PER_HOUR))).cast("long")
 
 
-def time_buckets(ts: Column | str) -> list[Column]:
-    """The hour and the second of a timestamp, as nested non-decreasing buckets."""
-    since = micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-    return [hour_bucket(ts), F.floor(since.cast("double") / F.lit(1e6)).cast("long")]
-
-
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero.
 

@@ -5,45 +5,62 @@ Rather than joining every pair of campaigns (quadratic in their number), the
 count is read from a sweep over endpoints: ``+1`` where a window opens, ``-1``
 where it closes, and a zero-weight probe at each first gift. Because both
 bounds are strict, at equal times closes sort before probes and probes before
-opens. The sweep's running sum is bucketed by hour, so it runs in parallel; the
-per-hour totals are no larger than the calendar's hours or three per campaign.
+opens. One pass turns each window into its three events, and the probe carries
+the window's own columns. The sweep's running sum is bucketed by hour, so it
+runs in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import hour_bucket, micros_between
 from fundlens.operators.campaigns import funded_windows
+from fundlens.sources.tables import interim_table
 
 _CLOSE, _PROBE, _OPEN = 0, 1, 2
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def live_counts(windows: DataFrame) -> DataFrame:
-    """For each row of ``windows`` (campaign_id, posted_at, first_gift_at, funded_at):
-    ``n_live`` = campaigns of ``windows`` live at its first gift, itself included,
+    """``windows`` (with posted_at, first_gift_at, funded_at) and for each row
+    ``n_live`` = rows of ``windows`` live at its first gift, itself included,
     and ``self_live`` = whether it is live at its own first gift."""
-    valid = windows.where(F.col("posted_at") < F.col("funded_at"))
-    opens = valid.select(F.col("posted_at").alias("ts"), F.lit(_OPEN).alias("kind"), F.lit(1).alias("w"), F.lit(None).cast("long").alias("campaign_id"))
-    closes = valid.select(F.col("funded_at").alias("ts"), F.lit(_CLOSE).alias("kind"), F.lit(-1).alias("w"), F.lit(None).cast("long").alias("campaign_id"))
-    probes = windows.select(F.col("first_gift_at").alias("ts"), F.lit(_PROBE).alias("kind"), F.lit(0).alias("w"), "campaign_id")
-    events = opens.unionByName(closes).unionByName(probes).withColumn("hour", hour_bucket("ts"))
+
+    def event(at: str, kind: int, weight: Column, own: Column) -> Column:
+        return F.struct(F.col(at).alias("ts"), F.lit(kind).alias("kind"), weight.alias("w"), own.alias("own"))
+
+    # A window that closes before it opens is live at no time.
+    valid = F.coalesce((F.col("posted_at") < F.col("funded_at")).cast("int"), F.lit(0))
+    own = F.struct(*windows.columns)
+    nothing = F.when(F.lit(False), own)
+    events = windows.select(
+        F.inline(
+            F.array(
+                event("posted_at", _OPEN, valid, nothing),
+                event("funded_at", _CLOSE, -valid, nothing),
+                event("first_gift_at", _PROBE, F.lit(0), own),
+            )
+        )
+    ).withColumn("hour", hour_bucket("ts"))
     # One sortable number per event: microseconds since the epoch, then the kind.
-    events = events.withColumn("order_key", micros_between(F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), F.col("ts")) * 3 + F.col("kind"))
-    in_hour = Window.partitionBy("hour").orderBy("order_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = events.withColumn("local", F.sum("w").over(in_hour)).where(F.col("kind") == _PROBE)
-    hour_totals = events.groupBy("hour").agg(F.sum("w").alias("total"))
+    order = micros_between(F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), F.col("ts")) * 3 + F.col("kind")
+    in_hour = Window.partitionBy("hour").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = interim_table(events.withColumn("local", F.sum("w").over(in_hour)).drop("ts"), "swept_windows")
     earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = hour_totals.select("hour", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    offsets = (
+        swept.groupBy("hour")
+        .agg(F.sum("w").alias("total"))
+        .select("hour", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    )
     # offsets holds one row per hour with events, at most three per campaign, so
     # adaptive execution decides at runtime, by its measured size, whether to broadcast it.
-    probed = local.join(offsets, "hour").select(
-        "campaign_id", (F.col("local") + F.col("offset")).cast("long").alias("n_live")
-    )
-    return windows.join(probed, "campaign_id").withColumn(
-        "self_live", F.col("first_gift_at") < F.col("funded_at")
+    return (
+        swept.where(F.col("kind") == _PROBE)
+        .join(offsets, "hour")
+        .select("own.*", (F.col("local") + F.col("offset")).cast("long").alias("n_live"))
+        .withColumn("self_live", F.col("first_gift_at") < F.col("funded_at"))
     )
 
 

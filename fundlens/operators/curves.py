@@ -1,11 +1,10 @@
 """Funding curves: cumulative money per campaign over time, one row per gift.
 
-Which campaigns are kept is decided first on the per-campaign aggregate (a
-small table), so the running sums are computed only for the gifts of kept
-campaigns; the standing general fund, with a huge target, never reaches the
-window. Running sums use RANGE semantics (gifts with the same ``donated_at``
-share one total) and are bucketed by hour, so a campaign with very many gifts
-is summed by many tasks.
+Gifts are first summed per campaign and moment, and these sums are stored. They are
+all that is needed to choose the campaigns and to work out the curves, so donations
+are read once for them and once more to give each donor's gift its place on a curve
+that is kept. Curves follow RANGE semantics (gifts with the same ``donated_at`` share
+one total), and a campaign with very many gifts is summed by many tasks.
 """
 
 from __future__ import annotations
@@ -13,45 +12,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions import hours_between, ratio, round_half_away, time_buckets
-from fundlens.operators.campaigns import GAP_TOLERANCE, MIN_HOURS, Ids, campaign_summary, restrict_campaigns
-from fundlens.operators.prefix import running_sum, running_sum_by_value
+from fundlens.functions import hours_between, ratio, round_half_away
+from fundlens.operators.campaigns import GAP_TOLERANCE, MIN_HOURS, Ids, restrict_campaigns, restrict_donations
+from fundlens.operators.prefix import running_sum, running_totals, sorted_parts
+from fundlens.sources.tables import interim_table
 
-#: Slack on the cheap pre-filter so float rounding never drops a campaign that
-#: the exact peak test would keep.
-_SLACK = 1e-9
 
+def gift_moments(donations: DataFrame) -> DataFrame:
+    """Gifts and money per campaign and ``donated_at``, stored in this order."""
+    sums = donations.groupBy("campaign_id", "donated_at").agg(
+        F.count(F.lit(1)).alias("n_gifts"), F.sum("amount_cents").cast("long").alias("cents")
+    )
+    return sorted_parts(sums, "campaign_id", "donated_at")
 
-def _gifts_of(donations: DataFrame, kept: DataFrame) -> DataFrame:
-    gifts = donations.select("donor_id", "campaign_id", "amount_cents", "donated_at")
-    return gifts.join(kept, "campaign_id")
 
+def summarize_moments(campaigns: DataFrame, moments: DataFrame) -> DataFrame:
+    """One row per campaign with gifts, from :func:`gift_moments`.
 
-def _with_running_total(gifts: DataFrame) -> DataFrame:
-    return running_sum(
-        gifts, ["campaign_id"], "donated_at", "amount_cents", time_buckets("donated_at"), "cum_cents"
+    ``most_cents`` is the sum of the moments that added money: no running total is higher.
+    """
+    stats = moments.groupBy("campaign_id").agg(
+        F.sum("n_gifts").alias("n_donations"),
+        F.sum("cents").alias("raised_cents"),
+        F.sum(F.greatest("cents", F.lit(0))).alias("most_cents"),
+        F.min("donated_at").alias("first_gift_at"),
+        F.max("donated_at").alias("last_gift_at"),
     )
+    return campaigns.select("campaign_id", "target_cents", "posted_at").join(stats, "campaign_id")
+
 
+def curves_of(moments: DataFrame, kept: DataFrame) -> DataFrame:
+    """The running total ``cum_cents`` of the ``kept`` campaigns at each moment with gifts, beside their columns."""
+    return running_totals(moments, ["campaign_id"], "donated_at", "cents", "cum_cents", chosen=kept).drop("n_gifts", "cents")
 
-def _peak_candidates(summary: DataFrame, tol: float) -> DataFrame:
-    """Campaigns whose peak running total can lie within ``tol`` of the target.
 
-    The peak is at least the final total and at most the sum of positive gifts.
+def _curves_near_target(moments: DataFrame, summary: DataFrame, tol: float) -> DataFrame:
+    """The curves of those campaigns of ``summary`` whose highest running total lies within ``tol`` of the target.
+
+    The peak is at least the final total and at most ``most_cents``. These bounds rule out
+    most campaigns, such as those with vast targets, before any curve is worked out.
     """
     target = F.col("target_cents")
-    return summary.where(
-        (target != 0)
-        & (ratio(F.col("raised_cents") - target, target) < tol + _SLACK)
-        & (ratio(F.col("positive_cents") - target, target) > -tol - _SLACK)
+    slack = tol + 1e-9  # so that rounding never drops a campaign that the exact test keeps
+    possible = summary.where(
+        (ratio(F.col("raised_cents") - target, target) < slack) & (ratio(F.col("most_cents") - target, target) > -slack)
     )
+    curves = interim_table(curves_of(moments, possible), "curves")
+    peaks = curves.groupBy("campaign_id", "target_cents").agg(F.max("cum_cents").alias("peak_cents"))
+    near = peaks.where(ratio(F.abs(F.col("peak_cents") - target), target) < tol)
+    return curves.join(near.select("campaign_id"), "campaign_id", "left_semi")
 
 
-def _keep_by_peak(curve: DataFrame, tol: float) -> DataFrame:
-    peaks = curve.groupBy("campaign_id", "target_cents").agg(F.max("cum_cents").alias("peak_cents"))
-    good = peaks.where(
-        ratio(F.abs(F.col("peak_cents") - F.col("target_cents")), F.col("target_cents")) < tol
-    ).select("campaign_id")
-    return curve.join(good, "campaign_id", "left_semi")
+def _gifts_on(curves: DataFrame, donations: DataFrame) -> DataFrame:
+    """Each gift with its place on its campaign's curve, if that is among ``curves``."""
+    return donations.select("donor_id", "campaign_id", "donated_at").join(curves, ["campaign_id", "donated_at"])
 
 
 def funding_curve_pct(
@@ -59,12 +73,12 @@ def funding_curve_pct(
 ) -> DataFrame:
     """Cumulative share of target per gift, for campaigns whose final total is within
     ``tol`` of target and whose every gift came after posting."""
-    summary = campaign_summary(restrict_campaigns(campaigns, ids), donations).withColumn(
-        "total_pct", ratio("raised_cents", "target_cents")
-    )
-    kept = summary.where((F.abs(F.col("total_pct") - 1.0) < tol) & (F.col("hours_to_first") > 0))
-    curve = _with_running_total(_gifts_of(donations, kept.select("campaign_id", "target_cents", "posted_at", "total_pct")))
-    return curve.select(
+    chosen = restrict_campaigns(campaigns, ids)
+    moments = gift_moments(donations if ids is None else restrict_donations(campaigns, donations, ids))
+    summary = summarize_moments(chosen, moments).withColumn("total_pct", ratio("raised_cents", "target_cents"))
+    kept = summary.where((F.abs(F.col("total_pct") - 1.0) < tol) & (F.col("first_gift_at") > F.col("posted_at")))
+    kept = kept.select("campaign_id", "target_cents", "posted_at", "total_pct")
+    return _gifts_on(curves_of(moments, kept), donations).select(
         "donor_id",
         "campaign_id",
         ratio("cum_cents", "target_cents").alias("cum_pct"),
@@ -85,13 +99,11 @@ def funding_curve_amount(
     Kept: peak running total within ``tol`` of target, every gift after posting,
     and the last gift more than ``min_hours`` after posting (all strict).
     """
-    summary = campaign_summary(restrict_campaigns(campaigns, ids), donations)
-    candidates = _peak_candidates(summary, tol).where(
-        (F.col("hours_to_first") > 0) & (F.col("hours_to_last") > min_hours)
+    moments = gift_moments(donations if ids is None else restrict_donations(campaigns, donations, ids))
+    timely = summarize_moments(restrict_campaigns(campaigns, ids), moments).where(
+        (F.col("first_gift_at") > F.col("posted_at")) & (hours_between("posted_at", "last_gift_at") > min_hours)
     )
-    kept = candidates.select("campaign_id", "target_cents", "posted_at", "n_donations")
-    curve = _keep_by_peak(_with_running_total(_gifts_of(donations, kept)), tol)
-    return curve.select(
+    return _gifts_on(_curves_near_target(moments, timely, tol), donations).select(
         "donor_id",
         "campaign_id",
         (F.col("cum_cents").cast("double") / 100.0).alias("cum_dollars"),
@@ -113,11 +125,11 @@ def funding_curve_rebased(
     than ``min_hours`` after posting; gifts before posting do not exclude a
     campaign.
     """
-    summary = campaign_summary(restrict_campaigns(campaigns, ids), donations)
-    candidates = _peak_candidates(summary, tol).where(F.col("hours_to_last") > min_hours)
-    kept = candidates.select("campaign_id", "target_cents", "first_gift_at", "n_donations")
-    curve = _keep_by_peak(_with_running_total(_gifts_of(donations, kept)), tol)
-    return curve.select(
+    moments = gift_moments(donations if ids is None else restrict_donations(campaigns, donations, ids))
+    slow = summarize_moments(restrict_campaigns(campaigns, ids), moments).where(
+        hours_between("posted_at", "last_gift_at") > min_hours
+    )
+    return _gifts_on(_curves_near_target(moments, slow, tol), donations).select(
         "donor_id",
         "campaign_id",
         round_half_away("cum_cents").alias("cum_whole_dollars"),
@@ -134,7 +146,7 @@ def running_total_by_amount(campaigns: DataFrame, donations: DataFrame, ids: Ids
     """
     chosen = restrict_campaigns(campaigns, ids).select("campaign_id", "target_cents")
     gifts = donations.select("campaign_id", "amount_cents").join(chosen, "campaign_id")
-    curve = running_sum_by_value(gifts, ["campaign_id"], "amount_cents", "amount_cents", "cum_cents")
+    curve = running_sum(gifts, ["campaign_id"], "amount_cents", "amount_cents", "cum_cents")
     return curve.select("campaign_id", "target_cents", F.col("cum_cents").cast("long").alias("cum_cents"))
 
 

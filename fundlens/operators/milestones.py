@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions import hours_between, time_buckets, whole_days
-from fundlens.operators.prefix import running_sum
+from fundlens.functions import hours_between, whole_days
+from fundlens.operators.curves import curves_of, gift_moments, summarize_moments
 
 
 def first_arrivals(donations: DataFrame) -> DataFrame:
@@ -30,14 +30,11 @@ def funding_milestones(campaigns: DataFrame, gifts: DataFrame) -> DataFrame:
     ``gifts`` should hold each donation once. Campaigns that never reach their
     target are absent; a later refund does not undo a milestone.
     """
-    targets = campaigns.where(F.col("target_cents") > 0).select("campaign_id", "target_cents", "posted_at")
-    at_once = gifts.groupBy("campaign_id", "donated_at").agg(F.sum("amount_cents").alias("amount_cents"))
+    targets = campaigns.where(F.col("target_cents") > 0)
+    moments = gift_moments(gifts)
     # A running total never passes the sum of the positive amounts, which rules out campaigns with vast targets.
-    most = at_once.groupBy("campaign_id").agg(F.sum(F.greatest("amount_cents", F.lit(0))).alias("most"))
-    possible = targets.join(most, "campaign_id").where(F.col("most") >= F.col("target_cents")).drop("most")
-    joined = at_once.join(possible, "campaign_id")
-    curve = running_sum(joined, ["campaign_id"], "donated_at", "amount_cents", time_buckets("donated_at"), "cum_cents")
-    reached = curve.where(F.col("cum_cents") >= F.col("target_cents")).groupBy("campaign_id", "posted_at").agg(
+    possible = summarize_moments(targets, moments).where(F.col("most_cents") >= F.col("target_cents"))
+    reached = curves_of(moments, possible).where(F.col("cum_cents") >= F.col("target_cents")).groupBy("campaign_id", "posted_at").agg(
         F.min("donated_at").alias("reached_at")
     )
     return reached.select("campaign_id", "reached_at", hours_between("posted_at", "reached_at").alias("hours_to_target"))

@@ -1,15 +1,11 @@
-"""Bucketed running sums and exact global positions.
-
-A running sum over one key, or a rank over a whole table, would otherwise put
-all rows of that key (or of the table) into one task. Both are split in two
-levels here:
-
-* rows are grouped into ordered buckets (an hour, a value range) and
-  the running sum or row number is taken inside each bucket, in parallel;
-* bucket totals, a table much smaller than the data, get a prefix sum that is
-  added back as an offset.
-
-The result is exact: bucket boundaries only change the balance of work.
+"""Running sums and exact global positions that no single task has to work out.
+
+A running sum over one key, or a rank over a whole table, would otherwise put all
+rows of that key (or of the table) into one task. Here rows are dealt to tasks by
+ranges of the whole sort order, so neither a hot key nor a value that many rows
+share ends up in one of them. The running sum or row number is taken inside each
+part, and what the parts before it hold, a table much smaller than the data, is
+added back. The result is exact: where the parts end only changes the balance of work.
 """
 
 from __future__ import annotations
@@ -19,78 +15,74 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.sources.tables import interim_table
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def running_sum(
-    df: DataFrame,
-    partition_cols: Sequence[str],
-    order_col: str,
-    value_col: str,
-    buckets: Sequence[Column],
-    out_col: str,
-) -> DataFrame:
-    """Add ``out_col`` = sum of ``value_col`` over rows of the same partition with
-    ``order_col`` at or before this row's (rows with equal ``order_col`` share one total).
+def sorted_parts(df: DataFrame, *order: str | Column) -> DataFrame:
+    """``df`` stored in order, with ``_part`` and ``_row``: where each row stands.
 
-    ``buckets`` are non-decreasing functions of ``order_col`` from coarse to fine,
-    for example its hour and its second. Rows are first summed per distinct value,
-    map-side, so a value shared by many rows costs one row. The running sum is
-    taken inside the finest buckets, each on its own; bucket totals, summed level
-    by level, are added back as offsets. How far a key is split therefore depends
-    on the spread of its values alone, and every key is treated alike. The
-    per-value sums are joined back to the rows, where adaptive execution splits
-    a hot key.
+    Parts follow the order and are as many as the session's shuffle partitions, or
+    fewer for a small table. Rows are numbered from 0 in each part.
     """
-    parts = list(partition_cols)
-    levels = [f"_bucket{i}" for i in range(len(buckets))]
-    values = (
-        df.withColumns(dict(zip(levels, buckets, strict=True)))
-        .groupBy(*parts, *levels, order_col)
-        .agg(F.sum(value_col).alias("_total"))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The number holds the partition above its 33rd bit and the row's place in it below.
+    placed = interim_table(ranged.withColumn("_place", F.monotonically_increasing_id()), "sorted")
+    return placed.select(
+        *df.columns,
+        F.shiftright("_place", 33).cast("int").alias("_part"),
+        F.col("_place").bitwiseAND((1 << 33) - 1).alias("_row"),
     )
-    offsets = None
-    for depth, level in enumerate(levels):
-        outer = [*parts, *levels[:depth]]
-        earlier = Window.partitionBy(*outer).orderBy(level).rowsBetween(_UNBOUNDED, -1)
-        totals = values.groupBy(*outer, level).agg(F.sum("_total").alias("_total"))
-        before = totals.select(*outer, level, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
-        if offsets is not None:
-            before = before.join(offsets, outer).withColumn("_before", F.col("_before") + F.col("_offset"))
-        offsets = before.select(*outer, level, F.col("_before").alias("_offset"))
-    cell = [*parts, *levels]
-    inside = Window.partitionBy(*cell).orderBy(order_col).rowsBetween(_UNBOUNDED, Window.currentRow)
-    cum = (
-        values.withColumn("_local", F.sum("_total").over(inside))
-        .join(offsets, cell)
-        .select(*parts, order_col, (F.col("_local") + F.col("_offset")).alias(out_col))
-    )
-    rest = [c for c in df.columns if c not in parts]
-    return df.join(cum, [*parts, order_col]).select(*parts, *rest, out_col)
 
 
-#: Widths of the nested buckets for sums ordered by a number, such as cents.
-VALUE_STEPS = (1_000_000, 1_000)
+def _before_part(parts: DataFrame, group_cols: Sequence[str], total: str) -> Column:
+    """Sum of ``total`` over the earlier parts of the same group; ``parts`` has one row per group and part."""
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(_UNBOUNDED, -1)
+    return F.coalesce(F.sum(total).over(earlier), F.lit(0))
 
 
-def running_sum_by_value(
-    df: DataFrame,
+def running_totals(
+    placed: DataFrame,
     partition_cols: Sequence[str],
     order_col: str,
     value_col: str,
     out_col: str,
-    steps: Sequence[int] = VALUE_STEPS,
+    chosen: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``out_col`` = sum of ``value_col`` over rows of the same partition with
+    ``order_col`` at or before this row's.
+
+    ``placed`` comes from :func:`sorted_parts`, in order of ``partition_cols`` and
+    ``order_col``, with one row for each of their values. With ``chosen``, only
+    partitions in that table get a total, and its other columns go along.
+    """
+    keys = list(partition_cols)
+    cells = placed.groupBy(*keys, "_part").agg(F.sum(value_col).alias("_total"))
+    offsets = cells.select(*keys, "_part", _before_part(cells, keys, "_total").alias("_offset"))
+    rows = placed if chosen is None else placed.join(chosen, keys)
+    inside = Window.partitionBy(*keys, "_part").orderBy(order_col).rowsBetween(_UNBOUNDED, Window.currentRow)
+    summed = rows.withColumn("_local", F.sum(value_col).over(inside)).join(offsets, [*keys, "_part"])
+    kept = [c for c in rows.columns if c not in ("_part", "_row")]
+    return summed.select(*kept, (F.col("_local") + F.col("_offset")).alias(out_col))
+
+
+def running_sum(
+    df: DataFrame, partition_cols: Sequence[str], order_col: str, value_col: str, out_col: str
 ) -> DataFrame:
-    """:func:`running_sum` ordered by a number, in nested ranges of ``steps`` width.
+    """Add ``out_col`` = sum of ``value_col`` over rows of the same partition with
+    ``order_col`` at or before this row's (rows with equal ``order_col`` share one total).
 
-    Rows with equal ``order_col`` share one total. Rows whose ``order_col`` is
-    NULL get no total and are dropped.
+    Rows are first summed per distinct value, map-side, so a value shared by many rows
+    costs one row. The :func:`running_totals` of these sums are joined back to the rows,
+    where adaptive execution splits a hot key. So ``df`` is read twice. Rows whose
+    ``order_col`` or partition is NULL are dropped.
     """
     parts = list(partition_cols)
-    ranges = [F.floor(F.col(order_col) / F.lit(step)) for step in steps]
-    summed = running_sum(df, parts, order_col, value_col, ranges, out_col)
-    rest = [c for c in df.columns if c not in parts and c != order_col]
-    return summed.select(*parts, order_col, *rest, out_col)
+    sums = df.dropna(subset=[*parts, order_col]).groupBy(*parts, order_col).agg(F.sum(value_col).alias("_sum"))
+    totals = running_totals(sorted_parts(sums, *parts, order_col), parts, order_col, "_sum", out_col)
+    rest = [c for c in df.columns if c not in parts]
+    return df.join(totals.drop("_sum"), [*parts, order_col]).select(*parts, *rest, out_col)
 
 
 def sorted_positions(
@@ -100,63 +92,24 @@ def sorted_positions(
     descending: bool = False,
     nulls_first: bool = False,
     group_cols: Sequence[str] = (),
-    buckets: int = 64,
-    accuracy: int = 10_000,
     few_groups: bool = False,
 ) -> DataFrame:
     """Add ``position``: the 0-based place of each row in its group when ordered by
     ``value`` (ascending unless ``descending``; NULLs last unless ``nulls_first``),
     ties broken by ``key`` ascending.
 
-    Value buckets come from approximate quantiles. A value equal to a quantile
-    bound gets a bucket of its own, and such single-valued buckets (and the NULL
-    bucket) are split again by ranges of ``key``, so one value shared by a large
-    share of the rows is still ranked by many tasks. Without ``group_cols``, or
-    with ``few_groups`` (the caller knows the groups are a short fixed list),
-    the bounds (one row per group) and bucket offsets (at most about
-    ``buckets`` squared rows per group) are broadcast. Otherwise they grow
-    with the number of groups, and adaptive execution decides by their
-    measured size.
+    One count per part and group tells how many rows come before. Without
+    ``group_cols``, or with ``few_groups`` (the caller knows the groups are a short
+    fixed list), these counts are about as many as the parts and are broadcast;
+    otherwise adaptive execution decides by their measured size.
     """
     groups = list(group_cols)
-    sv = F.col(value).cast("double")
-    sort_value = (-sv if descending else sv).alias("_sv")
-    base = df.withColumn("_sv", sort_value)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = base.groupBy(*groups).agg(
-        F.coalesce(
-            F.array_sort(F.array_distinct(F.percentile_approx("_sv", probs, accuracy))),
-            F.array().cast("array<double>"),
-        ).alias("_vb"),
-        F.coalesce(
-            F.array_sort(F.array_distinct(F.percentile_approx(F.col(key).cast("double"), probs, accuracy))),
-            F.array().cast("array<double>"),
-        ).alias("_kb"),
-    )
-    small = not groups or few_groups
-    if not groups:
-        with_bounds = base.crossJoin(F.broadcast(bounds))
-    else:
-        with_bounds = base.join(F.broadcast(bounds) if small else bounds, groups)
-    below = F.size(F.filter("_vb", lambda b: b < F.col("_sv")))
-    equal = F.exists("_vb", lambda b: b == F.col("_sv"))
-    null_bucket = F.lit(-1) if nulls_first else F.lit(1 << 30)
-    vbucket = F.when(F.col("_sv").isNull(), null_bucket).when(equal, 2 * below + 1).otherwise(2 * below)
-    single_valued = F.col("_sv").isNull() | equal
-    key_bucket = F.size(F.filter("_kb", lambda b: b < F.col(key).cast("double")))
-    tagged = with_bounds.select(
-        "*",
-        vbucket.alias("_vbucket"),
-        F.when(single_valued, key_bucket).otherwise(F.lit(0)).alias("_kbucket"),
-    ).drop("_vb", "_kb")
-    cells = [*groups, "_vbucket", "_kbucket"]
-    counts = tagged.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy("_vbucket", "_kbucket").rowsBetween(_UNBOUNDED, -1)
-    offsets = counts.select(*cells, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    in_cell = Window.partitionBy(*cells).orderBy(F.col("_sv").asc_nulls_last(), F.col(key).asc())
-    numbered = tagged.withColumn("_rn", F.row_number().over(in_cell))
-    # offsets has one row per (group, bucket, key bucket): bounded by the bucket count per group.
-    out = numbered.join(F.broadcast(offsets) if small else offsets, cells)
-    return out.withColumn("position", (F.col("_offset") + F.col("_rn") - 1).cast("long")).drop(
-        "_sv", "_vbucket", "_kbucket", "_rn", "_offset"
+    by_value = getattr(F.col(value), f"{'desc' if descending else 'asc'}_nulls_{'first' if nulls_first else 'last'}")()
+    placed = sorted_parts(df, *groups, by_value, F.col(key).asc())
+    counts = placed.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    offsets = counts.select(*groups, "_part", (_before_part(counts, groups, "_n") - F.col("_first")).alias("_offset"))
+    if not groups or few_groups:
+        offsets = F.broadcast(offsets)
+    return placed.join(offsets, [*groups, "_part"]).select(
+        *df.columns, (F.col("_offset") + F.col("_row")).alias("position")
     )

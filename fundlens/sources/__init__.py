@@ -7,6 +7,7 @@ from fundlens.sources.schemas import (
     DONOR_FEATURE_SCHEMA,
 )
 from fundlens.sources.tables import (
+    interim_table,
     publish_table,
     published_table,
     read_declared,
@@ -24,6 +25,7 @@ __all__ = [
     "CAMPAIGN_UPDATE_SCHEMA",
     "DONATION_SCHEMA",
     "DONOR_FEATURE_SCHEMA",
+    "interim_table",
     "publish_table",
     "published_table",
     "read_declared",

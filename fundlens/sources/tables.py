@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundlens.session import work_dir
 from fundlens.sources.schemas import SCHEMAS
 
 
@@ -157,3 +158,12 @@ def stored_table(df: DataFrame, path: str, partition_by: list[str] | None = None
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def interim_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder below the shared work folder and read back.
+
+    For a result that several parts of one plan need: it is worked out once, and
+    a lost executor costs a read instead of a recomputation.
+    """
+    return stored_table(df, f"{work_dir(df.sparkSession, name)}/data")

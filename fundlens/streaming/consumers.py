@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from fundlens.functions import hours_between, time_buckets
+from fundlens.functions import hours_between
 from fundlens.operators import donors
 from fundlens.operators.prefix import running_sum
 from fundlens.sources.schemas import DONOR_FEATURE_SCHEMA
@@ -207,7 +207,7 @@ def first_crossings(targets: DataFrame, days: DataFrame, gifts: DataFrame) -> Da
     its day up to its time. A day can only hold the first crossing when the
     total before it plus the day's positive gifts reaches the target, and no
     day after the first whose closing total reaches it matters. Only gifts of
-    those candidate days are summed (bucketed by hour, so one busy day is still
+    those candidate days are summed (in ranges of time, so one busy day is still
     spread over many tasks): a campaign with years of gifts costs about one day
     of work, and a campaign far from its target costs none.
     """
@@ -225,7 +225,7 @@ def first_crossings(targets: DataFrame, days: DataFrame, gifts: DataFrame) -> Da
     day_gifts = gifts.select("campaign_id", F.to_date("donated_at").alias("day"), "donated_at", "amount_cents").join(
         candidates, ["campaign_id", "day"]
     )
-    in_day = running_sum(day_gifts, ["campaign_id", "day"], "donated_at", "amount_cents", time_buckets("donated_at"), "in_day")
+    in_day = running_sum(day_gifts, ["campaign_id", "day"], "donated_at", "amount_cents", "in_day")
     running = in_day.withColumn("total", F.col("before_cents") + F.col("in_day"))
     reached = running.where(F.col("total") >= F.col("target_cents")).groupBy("campaign_id", "posted_at").agg(
         F.min("donated_at").alias("reached_at")

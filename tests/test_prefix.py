@@ -4,11 +4,12 @@ different sizes."""
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fundlens.operators.prefix import running_sum, running_sum_by_value, sorted_positions
+from fundlens.operators.prefix import running_sum, sorted_parts, sorted_positions
 
 ROWS = st.lists(
     st.tuples(
@@ -23,24 +24,45 @@ ROWS = st.lists(
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
+@pytest.fixture
+def several_parts(spark):
+    """Keeps even a few rows in the given number of shuffle partitions, so that the order is split."""
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = {name: spark.conf.get(name) for name in names}
+
+    def use(partitions):
+        spark.conf.set(names[0], partitions)
+        spark.conf.set(names[1], False)
+
+    yield use
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_a_value_shared_by_all_rows_is_split(spark, several_parts):
+    several_parts(8)
+    placed = sorted_parts(spark.range(8000).selectExpr("id", "7 AS v"), "v", "id")
+    sizes = [r["count"] for r in placed.groupBy("_part").count().collect()]
+    assert len(sizes) == 8
+    assert max(sizes) < 2000
+
+
 def brute_running(rows):
     return sorted((g, o, v, sum(v2 for g2, o2, v2 in rows if g2 == g and o2 <= o)) for g, o, v in rows)
 
 
 @SETTINGS
-@given(rows=ROWS, widths=st.sampled_from([(1,), (50,), (6, 3), (12, 4, 2)]))
-def test_running_sum_matches_brute_force(spark, rows, widths):
+@given(rows=ROWS, partitions=st.sampled_from([1, 3, 8]))
+def test_running_sum_matches_brute_force(spark, several_parts, rows, partitions):
+    several_parts(partitions)
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "rid long, g long, o long, v long")
-    got = running_sum(df, ["g"], "o", "v", [F.floor(F.col("o") / width) for width in widths], "cum")
+    got = running_sum(df, ["g"], "o", "v", "cum")
     assert sorted((r.g, r.o, r.v, r.cum) for r in got.collect()) == brute_running(rows)
 
 
-@SETTINGS
-@given(rows=ROWS)
-def test_running_sum_by_value_matches_brute_force(spark, rows):
-    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "rid long, g long, o long, v long")
-    got = running_sum_by_value(df, ["g"], "o", "v", "cum")
-    assert sorted((r.g, r.o, r.v, r.cum) for r in got.collect()) == brute_running(rows)
+def test_running_sum_drops_rows_without_a_place(spark):
+    df = spark.createDataFrame([(1, None, 5), (None, 1, 5), (1, 2, 7)], "g long, o long, v long")
+    assert [tuple(r) for r in running_sum(df, ["g"], "o", "v", "cum").collect()] == [(1, 2, 7, 7)]
 
 
 POSITION_ROWS = st.lists(
@@ -51,10 +73,11 @@ POSITION_ROWS = st.lists(
 
 
 @SETTINGS
-@given(rows=POSITION_ROWS, descending=st.booleans(), nulls_first=st.booleans())
-def test_sorted_positions_match_brute_force(spark, rows, descending, nulls_first):
+@given(rows=POSITION_ROWS, descending=st.booleans(), nulls_first=st.booleans(), partitions=st.sampled_from([1, 3, 8]))
+def test_sorted_positions_match_brute_force(spark, several_parts, rows, descending, nulls_first, partitions):
+    several_parts(partitions)
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "k long, grp string, v double")
-    got = sorted_positions(df, "v", "k", descending=descending, nulls_first=nulls_first, group_cols=["grp"], buckets=4)
+    got = sorted_positions(df, "v", "k", descending=descending, nulls_first=nulls_first, group_cols=["grp"])
     want = {}
     for grp in {g for g, _ in rows}:
         members = [(i, v) for i, (g, v) in enumerate(rows) if g == grp]
