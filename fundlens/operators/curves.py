@@ -43,14 +43,15 @@ def summarize_moments(campaigns: DataFrame, moments: DataFrame) -> DataFrame:
 
 def curves_of(moments: DataFrame, kept: DataFrame) -> DataFrame:
     """The running total ``cum_cents`` of the ``kept`` campaigns at each moment with gifts, beside their columns."""
-    return running_totals(moments, ["campaign_id"], "donated_at", "cents", "cum_cents", chosen=kept).drop("n_gifts", "cents")
+    totals = running_totals(moments, ["campaign_id"], "donated_at", "cents", "cum_cents")
+    return totals.drop("n_gifts", "cents").join(kept, "campaign_id")
 
 
 def _curves_near_target(moments: DataFrame, summary: DataFrame, tol: float) -> DataFrame:
     """The curves of those campaigns of ``summary`` whose highest running total lies within ``tol`` of the target.
 
     The peak is at least the final total and at most ``most_cents``. These bounds rule out
-    most campaigns, such as those with vast targets, before any curve is worked out.
+    most campaigns, such as those with vast targets, before any curve is stored.
     """
     target = F.col("target_cents")
     slack = tol + 1e-9  # so that rounding never drops a campaign that the exact test keeps

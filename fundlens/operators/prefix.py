@@ -48,22 +48,20 @@ def running_totals(
     order_col: str,
     value_col: str,
     out_col: str,
-    chosen: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over rows of the same partition with
     ``order_col`` at or before this row's.
 
     ``placed`` comes from :func:`sorted_parts`, in order of ``partition_cols`` and
-    ``order_col``, with one row for each of their values. With ``chosen``, only
-    partitions in that table get a total, and its other columns go along.
+    ``order_col``, with one row for each of their values. Select partitions afterwards:
+    a join on their key alone would bring all rows of a hot one into one task first.
     """
     keys = list(partition_cols)
     cells = placed.groupBy(*keys, "_part").agg(F.sum(value_col).alias("_total"))
     offsets = cells.select(*keys, "_part", _before_part(cells, keys, "_total").alias("_offset"))
-    rows = placed if chosen is None else placed.join(chosen, keys)
     inside = Window.partitionBy(*keys, "_part").orderBy(order_col).rowsBetween(_UNBOUNDED, Window.currentRow)
-    summed = rows.withColumn("_local", F.sum(value_col).over(inside)).join(offsets, [*keys, "_part"])
-    kept = [c for c in rows.columns if c not in ("_part", "_row")]
+    summed = placed.withColumn("_local", F.sum(value_col).over(inside)).join(offsets, [*keys, "_part"])
+    kept = [c for c in placed.columns if c not in ("_part", "_row")]
     return summed.select(*kept, (F.col("_local") + F.col("_offset")).alias(out_col))
 
 
