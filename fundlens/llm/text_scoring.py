@@ -5,10 +5,9 @@ unigram model over words gives a base to compare it with. Both are fitted on
 counts over all training texts, gathered inside the tasks and summed in a
 shuffle.
 
-What the models know grows with the corpus. Words that make up at least one in
-``COMMON_WORDS`` of it, and byte grams that make up at least one in
-``COMMON_GRAMS``, are few by definition and are broadcast; the others are looked
-up in a join.
+What the models know grows with the corpus. Its ``COMMON_WORDS`` most frequent words
+and ``COMMON_GRAMS`` most frequent byte grams are broadcast; the others, which make
+up a small part of any text, are looked up in a join.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
@@ -35,8 +34,8 @@ from fundlens.llm.shingles import word_hashes
 from fundlens.llm.storage import store
 from fundlens.llm.texts import map_texts, slices, spaced_words
 
-COMMON_WORDS = 1 << 16
-COMMON_GRAMS = 1 << 22
+COMMON_WORDS = 1_000_000
+COMMON_GRAMS = 1_000_000
 
 #: Keys of words are negative, those of byte grams are not. The least one is the end of a text.
 _END = -(1 << 63)
@@ -104,6 +103,14 @@ def _count(texts: DataFrame) -> DataFrame:
     return store(counted.groupBy("key").agg(F.sum("n").alias("n")), "text_scoring")
 
 
+def _among_most_frequent(counts: DataFrame, most: int) -> Column:
+    """True for the rows of ``counts`` with the highest ``n``: as many as fit into ``most`` without parting equal ones."""
+    order = Window.orderBy(F.desc("n"))  # over one row per distinct count
+    ranked = counts.groupBy("n").agg(F.count("*").alias("rows")).select("n", F.sum("rows").over(order).alias("rank"))
+    least = ranked.where(F.col("rank") <= most).agg(F.min("n")).first()[0]
+    return F.lit(False) if least is None else F.col("n") >= least
+
+
 def _in_parts(grams: DataFrame) -> DataFrame:
     """Grams that share their last ``SHARED + 1`` context bytes side by side: part, key, n."""
     part = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1))
@@ -194,12 +201,11 @@ def score_texts(
     counts = _count(training.select(F.col(f"`{text}`").cast("string").alias("text")))
     words = counts.where("key < 0")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_common = (F.col("n") * common_words >= tokens) | (F.col("key") == _END)
+    is_common = _among_most_frequent(words, common_words) | (F.col("key") == _END)
     common = words.where(is_common).toPandas().sort_values("key")
     grams = counts.where("key >= 0")
-    total = grams.agg(F.sum("n")).first()[0] or 0
     model = _Model(grams)
-    often = model.answers(grams.where(F.col("n") * common_grams >= total)).toPandas()
+    often = model.answers(grams.where(_among_most_frequent(grams, common_grams))).toPandas()
     shared = spark.sparkContext.broadcast(
         (
             GramTable(often["key"].to_numpy(np.int64), often["value"].to_numpy(np.float32)),
