@@ -34,8 +34,8 @@ from fundlens.llm.shingles import word_hashes
 from fundlens.llm.storage import store
 from fundlens.llm.texts import map_texts, slices, spaced_words
 
-COMMON_WORDS = 1_000_000
-COMMON_GRAMS = 1_000_000
+COMMON_WORDS = 1 << 18
+COMMON_GRAMS = 1 << 19
 
 #: Keys of words are negative, those of byte grams are not. The least one is the end of a text.
 _END = -(1 << 63)
