@@ -55,24 +55,16 @@ def donor_state(donations: DataFrame) -> DataFrame:
     )
 
 
+def combined_state(states: DataFrame) -> DataFrame:
+    """One row per donor from any number of donor states of different gifts."""
+    sums = (F.sum(c).alias(c) for c in ("n_gifts", "raised_cents", "tip_cents", "n_tips"))
+    first, last = F.min("first_gift_at").alias("first_gift_at"), F.max("last_gift_at").alias("last_gift_at")
+    return states.groupBy("donor_id").agg(*sums, first, last).select("donor_id", *STATE_COLUMNS)
+
+
 def merge_donor_state(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Combine two donor states (full outer by donor_id) as if aggregated together."""
-    s, f = stored.alias("s"), fresh.alias("f")
-    joined = s.join(f, F.col("s.donor_id") == F.col("f.donor_id"), "full_outer")
-
-    def both(name: str, fn) -> Column:
-        a, b = F.col(f"s.{name}"), F.col(f"f.{name}")
-        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(fn(a, b))
-
-    return joined.select(
-        F.coalesce(F.col("s.donor_id"), F.col("f.donor_id")).alias("donor_id"),
-        both("n_gifts", lambda a, b: a + b).alias("n_gifts"),
-        both("raised_cents", lambda a, b: a + b).alias("raised_cents"),
-        both("first_gift_at", F.least).alias("first_gift_at"),
-        both("last_gift_at", F.greatest).alias("last_gift_at"),
-        both("tip_cents", lambda a, b: a + b).alias("tip_cents"),
-        both("n_tips", lambda a, b: a + b).alias("n_tips"),
-    )
+    """Two donor states combined as if their gifts had been aggregated together."""
+    return combined_state(stored.unionByName(fresh))
 
 
 def features_from_state(

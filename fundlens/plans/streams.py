@@ -37,7 +37,7 @@ def campaign_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "campaign_totals_stream")
     totals = consumers.CampaignTotals(spark, f"{out}/campaign_totals")
     _finish(ingest.ingest_donations(spark, table_path(tables_dir, "donations"), out, consumers=[totals]))
-    return totals.table.read()
+    return totals.read()
 
 
 def daily_funding_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,17 +53,15 @@ def donor_features_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "donor_features_stream")
     feats = consumers.DonorFeatures(spark, f"{out}/donor_features")
     _finish(ingest.ingest_donations(spark, table_path(tables_dir, "donations"), out, consumers=[feats]))
-    return feats.features.read()
+    return feats.read()
 
 
 def funding_milestone_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each campaign's running total first reached its target, kept current."""
     out = work_dir(spark, "funding_milestone_stream")
-    milestones = consumers.FundingMilestones(
-        spark, f"{out}/milestones", read_table(spark, tables_dir, "campaigns"), lambda: ingest.ingested(spark, out)
-    )
+    milestones = consumers.FundingMilestones(spark, f"{out}/milestones", read_table(spark, tables_dir, "campaigns"))
     _finish(ingest.ingest_donations(spark, table_path(tables_dir, "donations"), out, consumers=[milestones]))
-    return milestones.table.read()
+    return milestones.read()
 
 
 def campaign_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, name), SCHEMAS[name])
 
 
-def rows_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def rows_if_any(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet rows at ``path``, none if nothing was ever written there.
 
     Only a missing path counts as nothing; every other error is raised.

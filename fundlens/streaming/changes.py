@@ -1,34 +1,23 @@
-"""Streaming application of the campaign change log.
+"""The campaign change log as a stream.
 
 The log is read as a stream with its declared schema. Each micro-batch splits
 its changes into applicable and quarantined ones (unknown op, unknown
-campaign), then applies the applicable ones to the stored campaign state:
-per campaign the change with the highest change id wins, and only when that
-id is above the one already applied. Replayed, repeated or out-of-order
-changes therefore never undo a newer one, and a restart neither loses nor
-re-applies a change.
-
-The state keeps deleted campaigns as tombstones so that a later update of the
-same campaign can bring it back, exactly as a one-shot merge of the whole log.
+campaign) and appends both. Reading the campaign table applies, per campaign, the
+change with the highest change id. Replayed, repeated or out-of-order changes
+therefore never undo a newer one, a restart neither loses nor re-applies a change,
+and an update brings a deleted campaign back, exactly as in a one-shot merge of the
+whole log.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fundlens.operators import changes
 from fundlens.sources import stream_path
-from fundlens.sources.schemas import CAMPAIGN_SCHEMA, CAMPAIGN_UPDATE_SCHEMA
-from fundlens.streaming.tables import BatchParts, VersionedTable
-
-STATE_SCHEMA = StructType(
-    [
-        *CAMPAIGN_SCHEMA.fields,
-        StructField("last_change_id", LongType()),
-        StructField("deleted", BooleanType()),
-    ]
-)
+from fundlens.sources.schemas import CAMPAIGN_UPDATE_SCHEMA
+from fundlens.streaming.tables import BatchParts
 
 QUARANTINE_SCHEMA = StructType([*CAMPAIGN_UPDATE_SCHEMA.fields, StructField("reason", StringType())])
 
@@ -42,31 +31,25 @@ def change_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 class CampaignChangeApply:
-    """``foreachBatch`` sink applying change-log batches to a campaign state table.
+    """``foreachBatch`` sink that keeps a campaign table current with its change log.
 
-    ``out_dir/state`` is versioned per batch; the first batch starts from
-    ``campaigns``. ``out_dir/quarantine`` keeps the changes set aside.
+    ``out_dir/changes`` holds the applicable changes and ``out_dir/quarantine`` those
+    set aside, with a ``reason``, each in one folder per batch.
     """
 
     def __init__(self, spark: SparkSession, campaigns: DataFrame, out_dir: str):
-        self.campaigns = campaigns
-        self.state = VersionedTable(spark, f"{out_dir}/state", STATE_SCHEMA, ["campaign_id"])
+        self.state = changes.initial_state(campaigns)
+        self.changes = BatchParts(spark, f"{out_dir}/changes", CAMPAIGN_UPDATE_SCHEMA)
         self.quarantine = BatchParts(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        first = not self.state.exists_before(batch_id)
-        state = changes.initial_state(self.campaigns) if first else self.state.before(batch_id)
-        good, bad = changes.split_changes(state, batch)
-        self.quarantine.write(bad.select(*QUARANTINE_SCHEMA.fieldNames()), batch_id)
-        if first:
-            self.state.commit(changes.apply_changes(state, good), batch_id)
-            return
-        touched = state.join(good.select("campaign_id").distinct(), "campaign_id", "left_semi")
-        self.state.upsert(changes.apply_changes(touched, good), batch_id)
+        good, bad = changes.split_changes(self.state, batch)
+        self.quarantine.write(bad, batch_id)
+        self.changes.write(good, batch_id)
 
     def published(self) -> DataFrame:
-        """The campaign table after the changes applied so far."""
-        return changes.published(self.state.read())
+        """The campaign table after the changes taken in so far."""
+        return changes.published(changes.apply_changes(self.state, self.changes.read()))
 
 
 def apply_change_stream(

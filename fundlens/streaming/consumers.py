@@ -1,42 +1,23 @@
-"""Live tables folded from each batch of newly ingested donations.
+"""Live tables over ingested donations.
 
-Every consumer receives the donations a batch appended (each donation once,
-its first arrival) and merges a batch aggregate into a keyed table of its own.
-Only keys the batch touched are recomputed; the rest of the table is carried
-over by an anti-join. All of them are exact whatever order the gifts arrive
-in: a late gift merges into its own day, donor or campaign like any other.
+Every consumer receives the donations a batch appended (each donation once, its
+first arrival) and appends their aggregate per key. Reading a table merges the
+aggregates of all batches. Sums, counts, minima and maxima do not depend on the order
+in which gifts arrive, so a late gift counts for its own day, donor or campaign like
+any other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    LongType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
 
-from fundlens.functions import hours_between
 from fundlens.operators import donors
-from fundlens.operators.prefix import running_sum
-from fundlens.sources.schemas import DONOR_FEATURE_SCHEMA
-from fundlens.streaming.tables import VersionedTable
-
-
-def _merged(a: Column, b: Column, fn) -> Column:
-    """Combine two partial aggregates where either may be missing (NULL)."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(fn(a, b))
-
-
-def _plus(a: Column, b: Column) -> Column:
-    return a + b
-
+from fundlens.operators.milestones import funding_milestones
+from fundlens.streaming.tables import BatchParts
 
 # ---------------------------------------------------------------- campaign totals
 
@@ -65,24 +46,14 @@ class CampaignTotals:
     """Keeps ``campaign_totals_of`` the ingested donations current."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, CAMPAIGN_TOTALS_SCHEMA, ["campaign_id"])
+        self.parts = BatchParts(spark, path, CAMPAIGN_TOTALS_SCHEMA)
 
     def __call__(self, gifts: DataFrame, batch_id: int) -> None:
-        fresh = campaign_totals_of(gifts).alias("f")
-        prev = self.table.before(batch_id).alias("p")
-        joined = fresh.join(prev, F.col("f.campaign_id") == F.col("p.campaign_id"), "left")
+        self.parts.write(campaign_totals_of(gifts), batch_id)
 
-        def both(name: str, fn) -> Column:
-            return _merged(F.col(f"p.{name}"), F.col(f"f.{name}"), fn).alias(name)
-
-        changed = joined.select(
-            F.col("f.campaign_id").alias("campaign_id"),
-            both("n_donations", _plus),
-            both("raised_cents", _plus),
-            both("tip_cents", _plus),
-            both("last_donated_at", F.greatest),
-        )
-        self.table.upsert(changed, batch_id)
+    def read(self) -> DataFrame:
+        summed = (F.sum(c).alias(c) for c in ("n_donations", "raised_cents", "tip_cents"))
+        return self.parts.read().groupBy("campaign_id").agg(*summed, F.max("last_donated_at").alias("last_donated_at"))
 
 
 # ---------------------------------------------------------------- daily curve
@@ -93,20 +64,14 @@ DAILY_SCHEMA = StructType(
         StructField("day", DateType()),
         StructField("n_donations", LongType()),
         StructField("amount_cents", LongType()),
-        StructField("positive_cents", LongType()),
-        StructField("cum_cents", LongType()),
     ]
 )
 
-DAILY_COLUMNS = ["campaign_id", "day", "n_donations", "amount_cents", "cum_cents"]
-
 
 def daily_totals_of(gifts: DataFrame) -> DataFrame:
-    """Per campaign and calendar day of the gift: count, net amount and the positive part."""
+    """Per campaign and calendar day of the gift: count and net amount."""
     return gifts.groupBy("campaign_id", F.to_date("donated_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_donations"),
-        F.sum("amount_cents").cast("long").alias("amount_cents"),
-        F.sum(F.greatest(F.col("amount_cents"), F.lit(0))).cast("long").alias("positive_cents"),
+        F.count(F.lit(1)).alias("n_donations"), F.sum("amount_cents").cast("long").alias("amount_cents")
     )
 
 
@@ -121,36 +86,17 @@ def with_cumulative(days: DataFrame) -> DataFrame:
 
 
 class DailyFunding:
-    """Keeps each campaign's day-grain funding curve current.
-
-    A batch's gifts are summed per (campaign, day) and merged into the stored
-    days; every stored day of a touched campaign is then re-summed, since a
-    late gift moves all later cumulative totals.
-    """
+    """Keeps each campaign's day-grain funding curve current."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, DAILY_SCHEMA, ["campaign_id", "day"])
-
-    def touched_curves(self, gifts: DataFrame, batch_id: int) -> DataFrame:
-        """Recomputed curves of the campaigns the batch touched (all their days)."""
-        fresh = daily_totals_of(gifts)
-        touched = fresh.select("campaign_id").distinct()
-        prev = self.table.before(batch_id).join(touched, "campaign_id", "left_semi").drop("cum_cents")
-        f, p = fresh.alias("f"), prev.alias("p")
-        keys = ["campaign_id", "day"]
-        joined = p.join(f, keys, "full_outer")
-
-        def both(name: str) -> Column:
-            return _merged(F.col(f"p.{name}"), F.col(f"f.{name}"), _plus).alias(name)
-
-        merged = joined.select(*keys, both("n_donations"), both("amount_cents"), both("positive_cents"))
-        return with_cumulative(merged)
+        self.parts = BatchParts(spark, path, DAILY_SCHEMA)
 
     def __call__(self, gifts: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.touched_curves(gifts, batch_id), batch_id)
+        self.parts.write(daily_totals_of(gifts), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*DAILY_COLUMNS)
+        days = self.parts.read().groupBy("campaign_id", "day")
+        return with_cumulative(days.agg(*(F.sum(c).alias(c) for c in ("n_donations", "amount_cents"))))
 
 
 # ---------------------------------------------------------------- donor features
@@ -169,90 +115,44 @@ DONOR_STATE_SCHEMA = StructType(
 
 
 class DonorFeatures:
-    """Keeps the four donor features current, recomputing only donors with new gifts.
-
-    ``path/state`` holds the mergeable per-donor aggregate and
-    ``path/features`` the feature table derived from it.
-    """
+    """Keeps the state behind the four donor features current, and the features with it."""
 
     def __init__(self, spark: SparkSession, path: str, as_of: str | dt.datetime = donors.DEFAULT_AS_OF):
-        self.state = VersionedTable(spark, f"{path}/state", DONOR_STATE_SCHEMA, ["donor_id"])
-        self.features = VersionedTable(spark, f"{path}/features", DONOR_FEATURE_SCHEMA, ["donor_id"])
+        self.parts = BatchParts(spark, path, DONOR_STATE_SCHEMA)
         self.as_of = as_of
 
     def __call__(self, gifts: DataFrame, batch_id: int) -> None:
-        fresh = donors.donor_state(gifts)
-        prev = self.state.before(batch_id).join(fresh.select("donor_id"), "donor_id", "left_semi")
-        merged = donors.merge_donor_state(prev, fresh)
-        self.state.upsert(merged, batch_id)
-        touched = self.state.read().join(fresh.select("donor_id"), "donor_id", "left_semi")
-        self.features.upsert(donors.features_from_state(touched, self.as_of), batch_id)
+        self.parts.write(donors.donor_state(gifts), batch_id)
+
+    def read(self) -> DataFrame:
+        return donors.features_from_state(donors.combined_state(self.parts.read()), self.as_of)
 
 
 # ---------------------------------------------------------------- funding milestones
 
-MILESTONE_SCHEMA = StructType(
+MOMENTS_SCHEMA = StructType(
     [
         StructField("campaign_id", LongType()),
-        StructField("reached_at", TimestampNTZType()),
-        StructField("hours_to_target", DoubleType()),
+        StructField("donated_at", TimestampNTZType()),
+        StructField("amount_cents", LongType()),
     ]
 )
 
 
-def first_crossings(targets: DataFrame, days: DataFrame, gifts: DataFrame) -> DataFrame:
-    """``(campaign_id, reached_at, hours_to_target)`` from a day-grain curve.
-
-    The running total at a gift is the total before its day plus the gifts of
-    its day up to its time. A day can only hold the first crossing when the
-    total before it plus the day's positive gifts reaches the target, and no
-    day after the first whose closing total reaches it matters. Only gifts of
-    those candidate days are summed (in ranges of time, so one busy day is still
-    spread over many tasks): a campaign with years of gifts costs about one day
-    of work, and a campaign far from its target costs none.
-    """
-    t = targets.where(F.col("target_cents") > 0).select("campaign_id", "target_cents", "posted_at")
-    curve = days.join(t, "campaign_id").withColumn("before_cents", F.col("cum_cents") - F.col("amount_cents"))
-    closing = curve.where(F.col("cum_cents") >= F.col("target_cents")).groupBy("campaign_id").agg(
-        F.min("day").alias("closing_day")
-    )
-    candidates = (
-        curve.join(closing, "campaign_id", "left")
-        .where(F.col("before_cents") + F.col("positive_cents") >= F.col("target_cents"))
-        .where(F.col("closing_day").isNull() | (F.col("day") <= F.col("closing_day")))
-        .select("campaign_id", "day", "before_cents", "target_cents", "posted_at")
-    )
-    day_gifts = gifts.select("campaign_id", F.to_date("donated_at").alias("day"), "donated_at", "amount_cents").join(
-        candidates, ["campaign_id", "day"]
-    )
-    in_day = running_sum(day_gifts, ["campaign_id", "day"], "donated_at", "amount_cents", "in_day")
-    running = in_day.withColumn("total", F.col("before_cents") + F.col("in_day"))
-    reached = running.where(F.col("total") >= F.col("target_cents")).groupBy("campaign_id", "posted_at").agg(
-        F.min("donated_at").alias("reached_at")
-    )
-    return reached.select("campaign_id", "reached_at", hours_between("posted_at", "reached_at").alias("hours_to_target"))
-
-
 class FundingMilestones:
     """Keeps, per campaign, the first time its gifts reached the target.
 
-    Holds its own day-grain curve (with the positive part of each day) and
-    recomputes the milestone of every campaign the batch touched: a late gift
-    can move it earlier, and a campaign that no longer reaches its target is
-    removed. ``gift_table`` reads every ingested gift; only candidate days are
-    taken from it.
+    A late gift can move a milestone earlier, and a campaign that no longer
+    reaches its target loses it. Both follow from the money given at each moment.
     """
 
-    def __init__(self, spark: SparkSession, path: str, campaigns: DataFrame, gift_table):
-        self.curve = DailyFunding(spark, f"{path}/days")
-        self.table = VersionedTable(spark, f"{path}/milestones", MILESTONE_SCHEMA, ["campaign_id"])
+    def __init__(self, spark: SparkSession, path: str, campaigns: DataFrame):
+        self.parts = BatchParts(spark, path, MOMENTS_SCHEMA)
         self.campaigns = campaigns
-        self.gift_table = gift_table
 
     def __call__(self, gifts: DataFrame, batch_id: int) -> None:
-        curves = self.curve.touched_curves(gifts, batch_id)
-        self.curve.table.upsert(curves, batch_id)
-        touched = gifts.select("campaign_id").distinct()
-        stored = self.curve.table.read().join(touched, "campaign_id", "left_semi")
-        found = first_crossings(self.campaigns, stored, self.gift_table())
-        self.table.upsert(found, batch_id, drop_keys=touched)
+        moments = gifts.groupBy("campaign_id", "donated_at").agg(F.sum("amount_cents").alias("amount_cents"))
+        self.parts.write(moments, batch_id)
+
+    def read(self) -> DataFrame:
+        return funding_milestones(self.campaigns, self.parts.read())

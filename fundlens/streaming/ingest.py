@@ -13,8 +13,8 @@ declared schema; new files are picked up in arrival order. Each micro-batch:
 5. hands the appended rows, read back from that folder, to each consumer
    (live totals, curves, features), which fold them into tables of their own.
 
-Consumers run inside the same batch and write versions keyed by its id, so a
-replayed batch rebuilds exactly the versions it wrote before. Chaining a
+Consumers run inside the same batch and write folders named by its id, so a
+replayed batch writes again exactly what it wrote before. Chaining a
 second file stream onto the appended folders would not be safe: a replayed
 batch rewrites its folder under new file names, which that stream would read
 again.
@@ -89,9 +89,9 @@ class DonationIngest:
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's donations not appended before, one row per donation_id."""
         firsts = first_arrivals(batch.where(missing_reason().isNull()))
-        earlier = self.table.before(batch_id, with_block=True)
-        if earlier is None:
+        if batch_id == 0:  # nothing was appended before
             return firsts
+        earlier = self.table.before(batch_id, with_block=True)
         ids = firsts.select(id_block().alias("id_block"), "donation_id")
         # A partition filter from the batch's lowest to its highest block: files outside are not read.
         low, high = ids.agg(F.min("id_block"), F.max("id_block")).first()

@@ -1,37 +1,25 @@
-"""Tables that a streaming query rewrites once per micro-batch.
+"""Tables that a streaming query appends to once per micro-batch.
 
 A ``foreachBatch`` sink can run the same batch twice: Spark replays the last
 batch after a restart when the batch's output was written but its commit was
-not recorded. Writes here are therefore keyed by the batch id:
+not recorded. So each batch writes a folder of its own (``part=N``), and a replay
+of batch N overwrites that folder: no row is appended twice.
 
-* :class:`BatchParts` appends one folder per batch (``part=N``) and overwrites
-  that folder when batch N is replayed, so no row is appended twice;
-* :class:`VersionedTable` keeps a keyed table whose version N is derived from
-  the latest version before N and the rows batch N changed. A replay derives
-  the same version N again from the same inputs.
+Tables that stay current are kept in the same way. A batch appends what it adds to
+each key, and reading sums the parts up, so a batch costs what it brings,
+whatever the size of the history.
 
-Both live under a folder the caller chooses, normally inside the shared
-checkpoint folder, so every executor can reach them.
+The folder is the caller's choice, normally inside the shared checkpoint
+folder, so every executor can reach it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
-
-_COMMITS = StructType([StructField("version", LongType())])
-
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException:  # nothing written there yet
-        return None
+from fundlens.sources.tables import rows_if_any
 
 
 class BatchParts:
@@ -50,12 +38,10 @@ class BatchParts:
         extra = [StructField(block[0], LongType())] if block else []
         self.read_schema = StructType([*schema.fields, *extra, StructField("part", LongType())])
 
-    def before(self, batch_id: int, with_block: bool = False) -> DataFrame | None:
+    def before(self, batch_id: int, with_block: bool = False) -> DataFrame:
         """Rows appended by batches earlier than ``batch_id`` (folders pruned by id),
         with the block column too when ``with_block``."""
-        df = _read_or_none(self.spark, self.path, self.read_schema)
-        if df is None:
-            return None
+        df = rows_if_any(self.spark, self.path, self.read_schema)
         cols = self.schema.fieldNames() + ([self.block[0]] if with_block and self.block else [])
         return df.where(F.col("part") < F.lit(batch_id)).select(*cols)
 
@@ -81,63 +67,4 @@ class BatchParts:
 
     def read(self) -> DataFrame:
         """Everything appended so far."""
-        df = _read_or_none(self.spark, self.path, self.read_schema)
-        if df is None:
-            return self.spark.createDataFrame([], self.schema)
-        return df.select(*self.schema.fieldNames())
-
-
-class VersionedTable:
-    """A keyed table rewritten per micro-batch: version N in ``path/v=N``.
-
-    ``path/commits`` lists the versions whose write finished; the highest is
-    current. A commit row is written only after its version's files, so a
-    reader never sees a half-written version.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-
-    def _version_before(self, batch_id: int | None) -> int | None:
-        commits = _read_or_none(self.spark, f"{self.path}/commits", _COMMITS)
-        if commits is None:
-            return None
-        if batch_id is not None:
-            commits = commits.where(F.col("version") < F.lit(batch_id))
-        return commits.agg(F.max("version")).first()[0]
-
-    def _at(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The latest version written by a batch earlier than ``batch_id`` (empty if none)."""
-        return self._at(self._version_before(batch_id))
-
-    def exists_before(self, batch_id: int) -> bool:
-        """Whether a batch earlier than ``batch_id`` committed a version."""
-        return self._version_before(batch_id) is not None
-
-    def read(self) -> DataFrame:
-        """The current version."""
-        return self._at(self._version_before(None))
-
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as version ``batch_id`` and record it."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        marker = self.spark.createDataFrame([(batch_id,)], _COMMITS)
-        marker.write.mode("append").parquet(f"{self.path}/commits")
-
-    def upsert(self, changed: DataFrame, batch_id: int, drop_keys: DataFrame | None = None) -> None:
-        """Version ``batch_id`` = previous rows whose key is neither changed nor in
-        ``drop_keys``, plus ``changed``. The key lists are joined, never collected."""
-        prev = self.before(batch_id)
-        gone = changed.select(*self.keys)
-        if drop_keys is not None:
-            gone = gone.unionByName(drop_keys.select(*self.keys))
-        kept = prev.join(gone.distinct(), self.keys, "left_anti")
-        self.commit(kept.unionByName(changed.select(*self.schema.fieldNames())), batch_id)
+        return rows_if_any(self.spark, self.path, self.read_schema).select(*self.schema.fieldNames())

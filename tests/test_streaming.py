@@ -117,12 +117,12 @@ def test_replayed_batch_changes_nothing(spark, landing):
     batches = [spark.createDataFrame(rows, DONATION_SCHEMA) for rows in FILES]
     for i, batch in enumerate(batches):
         sink(batch, i)
-    before = sorted(tuple(r) for r in totals.table.read().collect())
+    before = sorted(tuple(r) for r in totals.read().collect())
     sink(batches[-1], len(batches) - 1)  # the last batch runs again after a lost commit
     assert sorted(tuple(r) for r in ingest.ingested(spark, f"{root}/out").collect()) == sorted(
         tuple(r) for r in expected_ingest(spark).collect()
     )
-    assert sorted(tuple(r) for r in totals.table.read().collect()) == before
+    assert sorted(tuple(r) for r in totals.read().collect()) == before
 
 
 def test_live_tables_equal_batch_results(spark, landing):
@@ -132,7 +132,7 @@ def test_live_tables_equal_batch_results(spark, landing):
     totals = consumers.CampaignTotals(spark, f"{out}/totals")
     daily = consumers.DailyFunding(spark, f"{out}/daily")
     feats = consumers.DonorFeatures(spark, f"{out}/features")
-    miles = consumers.FundingMilestones(spark, f"{out}/milestones", campaigns, lambda: ingest.ingested(spark, out))
+    miles = consumers.FundingMilestones(spark, f"{out}/milestones", campaigns)
     query = ingest.ingest_donations(
         spark, land(len(FILES)), out, max_files_per_trigger=1, consumers=[totals, daily, feats, miles]
     )
@@ -140,16 +140,16 @@ def test_live_tables_equal_batch_results(spark, landing):
     gifts = expected_ingest(spark)
 
     want = consumers.campaign_totals_of(gifts)
-    assert_same_rows(totals.table.read(), want.columns, [tuple(r) for r in want.collect()])
+    assert_same_rows(totals.read(), want.columns, [tuple(r) for r in want.collect()])
 
-    want = consumers.with_cumulative(consumers.daily_totals_of(gifts)).select(*consumers.DAILY_COLUMNS)
+    want = consumers.with_cumulative(consumers.daily_totals_of(gifts))
     assert_same_rows(daily.read(), want.columns, [tuple(r) for r in want.collect()])
 
     want = donors.donor_features(gifts)
-    assert_same_rows(feats.features.read(), want.columns, [tuple(r) for r in want.collect()])
+    assert_same_rows(feats.read(), want.columns, [tuple(r) for r in want.collect()])
 
     want = funding_milestones(campaigns, gifts)
-    got = miles.table.read()
+    got = miles.read()
     assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
     # Without the late gift of 2 Jan 18:00 campaign 10 never reaches 10,000 cents;
     # with it the 3 Jan gift takes it to 11,000. Campaign 20 reaches 1,500 on 8 Jan.
@@ -158,25 +158,34 @@ def test_live_tables_equal_batch_results(spark, landing):
 
 def test_milestone_moves_earlier_and_survives_refund(spark):
     campaigns = spark.createDataFrame([(1, 1000, ts(1), None)], CAMPAIGN_SCHEMA)
-    days = consumers.with_cumulative(
-        consumers.daily_totals_of(
-            spark.createDataFrame(
-                [
-                    (1, 1, 1, 600, None, ts(2, 9), ts(2, 9)),
-                    (2, 1, 1, 500, None, ts(2, 10), ts(2, 10)),  # total 1,100 at 10:00
-                    (3, 1, 1, -500, None, ts(2, 11), ts(2, 11)),  # refund the same day: 600
-                    (4, 1, 1, 100, None, ts(3), ts(3)),
-                ],
-                DONATION_SCHEMA,
-            )
-        )
-    )
-    gifts = spark.createDataFrame(
-        [(1, 600, ts(2, 9)), (1, 500, ts(2, 10)), (1, -500, ts(2, 11)), (1, 100, ts(3))],
-        "campaign_id bigint, amount_cents bigint, donated_at timestamp_ntz",
-    )
-    got = consumers.first_crossings(campaigns, days, gifts).collect()
-    assert [(r.campaign_id, r.reached_at, r.hours_to_target) for r in got] == [(1, ts(2, 10), 22.0)]
+    miles = consumers.FundingMilestones(spark, tempfile.mkdtemp(prefix="fundlens-miles-"), campaigns)
+    assert miles.read().collect() == []
+    batches = [
+        [(1, 1, 1, 600, None, ts(2, 9), ts(2, 9)), (4, 1, 1, 400, None, ts(3), ts(3))],
+        [
+            (2, 1, 1, 500, None, ts(2, 10), ts(4)),  # late: total 1,100 at 10:00
+            (3, 1, 1, -500, None, ts(2, 11), ts(4)),  # refund the same day: 600
+        ],
+    ]
+    for i, (batch, reached, hours) in enumerate(zip(batches, [ts(3), ts(2, 10)], [48.0, 22.0], strict=True)):
+        miles(spark.createDataFrame(batch, DONATION_SCHEMA), i)
+        assert [tuple(r) for r in miles.read().collect()] == [(1, reached, hours)]
+
+
+def test_a_batch_writes_no_more_than_it_brings(spark):
+    """One new gift adds one row to each live table, however many gifts came before."""
+    out = tempfile.mkdtemp(prefix="fundlens-live-")
+    tables = [
+        consumers.CampaignTotals(spark, f"{out}/totals"),
+        consumers.DailyFunding(spark, f"{out}/daily"),
+        consumers.DonorFeatures(spark, f"{out}/features"),
+        consumers.FundingMilestones(spark, f"{out}/milestones", spark.createDataFrame(CAMPAIGNS, CAMPAIGN_SCHEMA)),
+    ]
+    before = [(i, i, i % 50, 100, 0, ts(2 + i % 20), ts(25)) for i in range(1000)]
+    for table in tables:
+        table(spark.createDataFrame(before, DONATION_SCHEMA), 0)
+        table(spark.createDataFrame([(1001, 7, 7, 100, 0, ts(2), ts(26))], DONATION_SCHEMA), 1)
+        assert table.parts.part(1).count() == 1
 
 
 # Made-up change log: change 3 (a delete of campaign 20) arrives before change 2
