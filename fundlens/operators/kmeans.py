@@ -38,7 +38,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from fundlens.session import work_dir
+from fundlens.sources.tables import interim_table
 
 Centroids = list[list[float]]
 
@@ -133,22 +133,23 @@ def as_points(df: DataFrame, id_col: str, features_col: str) -> DataFrame:
     return df.select(F.col(id_col).cast("long").alias("id"), feat.cast("array<double>").alias("features"))
 
 
-def stable_points(points: DataFrame) -> DataFrame:
+def stable_points(points: DataFrame, stored: bool = False) -> DataFrame:
     """Store the points in the shared work folder, read them back and keep them cached.
 
     The stored table cuts the lineage back to the source tables, so the
     features are computed once and a lost executor re-reads stored points
-    instead of recomputing them. Every round is a pass over the points, so
-    they are spread over at least as many partitions as the cluster has cores.
+    instead of recomputing them. Points read from a table of their own are
+    ``stored`` already and not written again. Every round is a pass over the
+    points, so they are spread over at least as many partitions as the cluster has cores.
     """
     spark = _points_spark(points)
-    path = f"{work_dir(spark, 'points')}/points"
-    points.select("id", "features").write.mode("errorifexists").parquet(path)
-    stored = spark.read.parquet(path)
+    points = points.select("id", "features")
+    if not stored:
+        points = interim_table(points, "points")
     cores = spark.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() < cores:
-        stored = stored.repartition(cores)
-    return stored.persist()
+    if points.rdd.getNumPartitions() < cores:
+        points = points.repartition(cores)
+    return points.persist()
 
 
 # ---------------------------------------------------------------- kernels
@@ -422,9 +423,13 @@ def fit(
     max_iters: int = DEFAULT_MAX_ITERS,
     tries: int = DEFAULT_TRIES,
     seed: int = DEFAULT_SEED,
+    stored: bool = False,
 ) -> KMeansModel:
-    """Validate, run seeded restarts and return the cheapest unflagged run as a model."""
-    stable = stable_points(points)
+    """Validate, run seeded restarts and return the cheapest unflagged run as a model.
+
+    ``stored`` says that ``points`` are read from a table of their own.
+    """
+    stable = stable_points(points, stored)
     try:
         checked = validate_points(stable, k, max_iters, tries)
         runs = run_restarts(stable, [k], max_iters, tries, seed, checked)[k]

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from fundlens.operators import kmeans as km
 from fundlens.plans import reports
 from fundlens.session import work_dir
-from fundlens.sources import stored_table, table_path
+from fundlens.sources import interim_table, stored_table, table_path
 
 K = km.DEFAULT_K
 
@@ -108,8 +108,8 @@ def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donor points labelled with the fitted model."""
-    pts = reports.donor_matrix(spark, tables_dir)
-    return km.label(pts, km.fit(pts))
+    pts = interim_table(reports.donor_matrix(spark, tables_dir), "donor_matrix")
+    return km.label(pts, km.fit(pts, stored=True))
 
 
 def embedding_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

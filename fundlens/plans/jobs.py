@@ -230,7 +230,7 @@ def segment_donors(
     if trim:
         feats = features.align_features(features.rank_trim(feats))
     matrix = stored_table(features.feature_matrix(feats), f"{out_dir}/matrix")
-    model = km.fit(matrix, k, max_iters, tries, seed)
+    model = km.fit(matrix, k, max_iters, tries, seed, stored=True)
     km.model_frame(spark, model).withColumn("discarded", F.lit(model.discarded)).write.mode("errorifexists").parquet(
         f"{out_dir}/model"
     )
