@@ -203,7 +203,7 @@ def rank_documents(
         classes = _classes(bags, total.docs, max(total.terms or 0, 1), k)
         names = spark.createDataFrame(list(enumerate(wanted)), f"item bigint, item_id {dict(queries.dtypes)['item']}")
         found = _rank_classes(classes, postings, k).select("item", "score", F.explode("docs").alias("doc_id"))
-        ranked.append(found.join(F.broadcast(names), "item"))
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
-    tops = (found.withColumn("rank", place).where(F.col("rank") <= k) for found in ranked)
-    return reduce(DataFrame.unionByName, tops).select("item_id", "rank", "doc_id", "score")
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
+        top = found.withColumn("rank", place).where(F.col("rank") <= k)
+        ranked.append(top.join(F.broadcast(names), "item").select("item_id", "rank", "doc_id", "score"))
+    return reduce(DataFrame.unionByName, ranked)
