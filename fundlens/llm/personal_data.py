@@ -14,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from fundlens.llm.sampling import sampled
+from fundlens.llm.storage import store
 from fundlens.llm.texts import map_texts
 
 #: Kinds found by pattern, in the order in which spans with the same start are listed.
@@ -31,8 +33,15 @@ KINDS = (*PATTERN_KINDS, "secret")
 #: Each token of a number holds a digit, and the longest numbers looked for, payment cards, have 19.
 MOST_TOKENS = 19
 
-#: About the most documents that the model is trained on.
+#: About the most documents, and pieces of their texts, that the model is trained on.
 SAMPLE_DOCUMENTS = 2000
+SAMPLE_PIECES = 5_000
+
+_PIECE_TOKENS = 64
+_PIECE_CHARS = 4096
+
+#: First tokens whose spans are held in memory at once.
+_STARTS = 256
 
 Span = tuple[int, int, str]
 
@@ -42,10 +51,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_LETTER = re.compile("[A-Za-z]")
 _NO_DIGIT = re.compile("[^0-9]+")
 
 #: Access keys for training: long runs that mix letters and digits.
-_SECRET = re.compile(r"(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}")
+_SECRET = re.compile("[A-Za-z0-9_-]{20,}")
 _TOKEN = re.compile(r"[^\s\"'|,;:!*#%&$<>=\[\]{}]+")
 _FEATURE_BITS = 14
 
@@ -103,30 +113,7 @@ def token_runs(text: str) -> Iterator[list[tuple[int, int]]]:
         yield run
 
 
-def span_features(text: str, start: int, end: int, tokens: int) -> np.ndarray:
-    """Hashed features of a whole candidate span."""
-    span = text[start:end]
-    digits = _NO_DIGIT.sub("", span)
-    letters = sum(map(str.isalpha, span))
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", span[:64]))
-    before = text[max(0, start - 24) : start].split()[-2:]
-    marks = "".join(sorted({c for c in span if not c.isalnum()}))
-    size = int(math.log2(len(span)) * 2)
-    named = [
-        "any",
-        f"shape {shape if len(shape) <= 16 else 'long'}",
-        f"digits {min(len(digits), 24)}",
-        f"letters {letters and int(math.log2(letters)) + 1}",
-        f"size {size} mixed {bool(letters) and bool(digits)}",
-        f"marks {marks[:8]}",
-        f"tokens {tokens}",
-        f"starts {span[0] if not span[0].isalnum() else 'plain'}",
-        f"card {12 <= len(digits) <= 19 and not letters and passes_luhn(digits)}",
-        *(f"before {word.lower()[:12]}" for word in before if not _DIGIT.search(word)),
-    ]
-    return np.array([_bucket(name) for name in named])
-
-
+@lru_cache(maxsize=1 << 16)
 def _bucket(name: str) -> int:
     value = 2166136261
     for byte in name.encode():
@@ -134,21 +121,66 @@ def _bucket(name: str) -> int:
     return value >> (32 - _FEATURE_BITS)
 
 
+def _log_size(n: int, steps: int = 1) -> int:
+    return int(math.log2(n) * steps)
+
+
 @dataclass(frozen=True)
 class _Candidates:
-    """Spans of one run: first and last token, place in the text, features."""
+    """Spans of one run: first and last token, place in the text, one row of hashed features each."""
 
     tokens: int
     ends: list[tuple[int, int]]
     places: list[tuple[int, int]]
-    features: list[np.ndarray]
+    features: np.ndarray
 
 
-def _candidates(text: str, run: list[tuple[int, int]]) -> _Candidates:
-    ends = [(i, j) for i in range(len(run)) for j in range(i, min(len(run), i + MOST_TOKENS))]
-    places = [(run[i][0], run[j][1]) for i, j in ends]
-    features = [span_features(text, *place, j - i + 1) for place, (i, j) in zip(places, ends, strict=True)]
-    return _Candidates(len(run), ends, places, features)
+def _candidates(text: str, run: list[tuple[int, int]], low: int = 0, high: int | None = None) -> _Candidates:
+    """All candidate spans whose first token is among ``low`` to ``high``.
+
+    A span of several tokens has no more digits than a number can have. What is known
+    of it follows from its tokens, so each longer span adds one token to the last.
+    """
+    high = len(run) if high is None else high
+    pieces = []
+    for k in range(low, min(len(run), high + MOST_TOKENS)):
+        start, end = run[k]
+        token, gap = text[start:end], text[run[k - 1][1] : start] if k > low else ""
+        shape = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]+", "9", token[:64]))
+        marks = frozenset(c for c in token if not c.isalnum())
+        pieces.append((gap, _NO_DIGIT.sub("", token), sum(map(str.isalpha, token)), shape, marks))
+    ends, places, features = [], [], []
+    for i in range(low, high):
+        start = run[i][0]
+        before = [w for w in text[max(0, start - 24) : start].split()[-2:] if not _DIGIT.search(w)]
+        fixed = [_bucket("any"), _bucket(f"starts {text[start] if not text[start].isalnum() else 'plain'}")]
+        fixed += [_bucket(f"before {word.lower()[:12]}") for word in (*before, "", "")[:2]]
+        digits, letters, shape, marks = "", 0, "", frozenset()
+        for j in range(i, min(len(run), i + MOST_TOKENS)):
+            gap, own_digits, own_letters, own_shape, own_marks = pieces[j - low]
+            digits += own_digits
+            if j > i:
+                if len(digits) > MOST_TOKENS:
+                    break
+                shape, marks = f"{shape}{gap}", marks.union(gap)
+            letters, shape, marks = letters + own_letters, shape + own_shape, marks | own_marks
+            end = run[j][1]
+            is_card = not letters and 12 <= len(digits) <= 19 and passes_luhn(digits)
+            ends.append((i, j))
+            places.append((start, end))
+            features.append(
+                (
+                    *fixed,
+                    _bucket(f"shape {shape if len(shape) <= 16 else 'long'}"),
+                    _bucket(f"digits {min(len(digits), 24)}"),
+                    _bucket(f"letters {letters and _log_size(letters) + 1}"),
+                    _bucket(f"size {_log_size(end - start, 2)} mixed {letters > 0 and digits != ''}"),
+                    _bucket(f"marks {''.join(sorted(marks))[:8]}"),
+                    _bucket(f"tokens {j - i + 1}"),
+                    _bucket(f"card {is_card}"),
+                )
+            )
+    return _Candidates(len(run), ends, places, np.array(features))
 
 
 @dataclass
@@ -158,29 +190,35 @@ class SpanModel:
     weights: np.ndarray
 
     def scores(self, candidates: _Candidates) -> np.ndarray:
-        return np.array([self.weights[:, f].sum(1) for f in candidates.features])
+        return self.weights[:, candidates.features].sum(2).T
 
     def best(self, text: str, run: list[tuple[int, int]]) -> list[Span]:
-        """The spans of the best segmentation of a run."""
-        candidates = _candidates(text, run)
-        scores = self.scores(candidates)
-        total, back = [0.0] * (candidates.tokens + 1), [None] * (candidates.tokens + 1)
-        ending: dict[int, list[int]] = {}
-        for at, (_, j) in enumerate(candidates.ends):
-            ending.setdefault(j, []).append(at)
-        for j in range(candidates.tokens):
-            total[j + 1] = total[j]
-            for at in ending.get(j, ()):
-                score = total[candidates.ends[at][0]] + float(scores[at].max())
-                if score > total[j + 1]:
-                    total[j + 1], back[j + 1] = score, at
-        found, j = [], candidates.tokens
+        """The spans of the best segmentation of a run.
+
+        Spans are worked out for ``_STARTS`` first tokens at a time, so a long run takes
+        no more memory than its tokens.
+        """
+        total = [0.0] + [-math.inf] * len(run)
+        back: list[tuple[int, int, int] | None] = [None] * (len(run) + 1)
+        for low in range(0, len(run), _STARTS):
+            candidates = _candidates(text, run, low, min(len(run), low + _STARTS))
+            scores = self.scores(candidates)
+            spans = zip(candidates.ends, candidates.places, scores.max(1).tolist(), scores.argmax(1).tolist(), strict=True)
+            for (i, j), (_, end), score, kind in spans:
+                if i == j and total[i - 1] >= total[i] and i:
+                    total[i], back[i] = total[i - 1], None
+                if total[i] + score > total[j + 1]:
+                    total[j + 1], back[j + 1] = total[i] + score, (i, end, kind)
+        if len(run) and total[-2] >= total[-1]:
+            back[-1] = None
+        found, j = [], len(run)
         while j:
             if back[j] is None:
                 j -= 1
             else:
-                found.append((*candidates.places[back[j]], KINDS[int(scores[back[j]].argmax())]))
-                j = candidates.ends[back[j]][0]
+                i, end, kind = back[j]
+                found.append((run[i][0], end, KINDS[kind]))
+                j = i
         return found[::-1]
 
     def learn(self, candidates: _Candidates, truth: dict[tuple[int, int], str], rate: float, squares: np.ndarray) -> None:
@@ -196,22 +234,54 @@ class SpanModel:
             before[j + 1] = np.logaddexp.reduce([before[j], *(before[i] + score for i, score in ending[j])])
         for i in range(n - 1, -1, -1):
             after[i] = np.logaddexp.reduce([after[i + 1], *(after[j + 1] + score for j, score in starting[i])])
-        for at, (i, j) in enumerate(candidates.ends):
-            slope = -np.exp(before[i] + scores[at] + after[j + 1] - before[n])
-            if candidates.places[at] in truth:
-                slope[KINDS.index(truth[candidates.places[at]])] += 1
-            features = candidates.features[at]
-            squares[:, features] += slope[:, None] ** 2
-            self.weights[:, features] += rate * slope[:, None] / np.sqrt(squares[:, features])
+        first, last = np.array(candidates.ends).T
+        slope = -np.exp(before[first, None] + scores + after[last + 1, None] - before[n])
+        for at, place in enumerate(candidates.places):
+            if place in truth:
+                slope[at, KINDS.index(truth[place])] += 1
+        used, at = np.unique(candidates.features, return_inverse=True)
+        each = np.repeat(slope.T, candidates.features.shape[1], axis=1)
+        at = at.ravel()
+        squares[:, used] += [np.bincount(at, own * own, len(used)) for own in each]
+        total = np.array([np.bincount(at, own, len(used)) for own in each])
+        self.weights[:, used] += rate * total / np.sqrt(squares[:, used])
+
+
+def true_spans(text: str) -> dict[tuple[int, int], str]:
+    """What the model learns to find: the pattern matches and long access keys."""
+    truth = {span[:2]: span[2] for span in pattern_spans(text)}
+    for match in _SECRET.finditer(text):
+        if match.span() not in truth and _DIGIT.search(match[0]) and _LETTER.search(match[0]):
+            truth[match.span()] = "secret"
+    return truth
+
+
+def training_pieces(text: str) -> list[str]:
+    """The runs of a whole text with what stands before them, each a text to learn from.
+
+    A run of more than ``_PIECE_TOKENS`` tokens gives several pieces; no true span is cut.
+    """
+    pieces, spans, last = [], sorted(true_spans(text)), 0
+    at = 0
+    for run in token_runs(text):
+        first = 0
+        while first < len(run):
+            stop = min(len(run), first + _PIECE_TOKENS)
+            while at < len(spans) and spans[at][1] <= run[stop - 1][1]:
+                at += 1
+            while stop < len(run) and at < len(spans) and spans[at][0] < run[stop][0] < spans[at][1]:
+                stop += 1
+            pieces.append(text[max(last, run[first][0] - 24) : run[stop - 1][1]])
+            last, first = run[stop - 1][1], stop
+    return pieces
 
 
 def train_span_model(texts: list[str], rounds: int = 6) -> SpanModel:
-    """Learn from texts whose true spans are the pattern matches and long access keys."""
+    """Learn from texts in which :func:`true_spans` are known."""
     examples = []
     for text in texts:
-        truth = {span[:2]: span[2] for span in pattern_spans(text)}
-        truth |= {match.span(): "secret" for match in _SECRET.finditer(text) if match.span() not in truth}
-        examples += [(_candidates(text, run), truth) for run in token_runs(text) if len(run) <= 64]
+        truth = true_spans(text)
+        examples += [(_candidates(text, run), truth) for run in token_runs(text)]
     model = SpanModel(np.zeros((len(KINDS), 1 << _FEATURE_BITS)))
     model.weights[:, _bucket("any")] = -1.0
     squares = np.full(model.weights.shape, 1e-6)
@@ -245,12 +315,27 @@ _SPAN_TYPE = StructType(
 )
 
 
-def fit_span_model(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> SpanModel:
-    """Train on about ``sample_documents`` documents that hold a digit or an at sign, cut to the lines around them."""
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[0-9@]"))
+def fit_span_model(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_pieces: int = SAMPLE_PIECES,
+) -> SpanModel:
+    """Train on about ``sample_pieces`` of the :func:`training_pieces` of about ``sample_documents`` documents.
+
+    The pieces come from whole texts. Those of more than ``_PIECE_CHARS`` characters,
+    such as encoded files, are left out, which bounds what is collected.
+    """
     telling = docs.where(F.col(f"`{text}`").rlike("[0-9@]")).select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    chosen = sampled(telling, sample_documents, "id").select("id", F.substring(F.array_join(lines, "\n"), 1, 4000).alias("text"))
-    return train_span_model([text for _, text in sorted((str(row.id), row.text) for row in chosen.collect())])
+
+    def make():
+        return lambda texts: [pa.array([training_pieces(t or "") for t in texts], pa.list_(pa.string()))]
+
+    found = map_texts(sampled(telling, sample_documents, "id"), make, [StructField("pieces", ArrayType(StringType()))], [])
+    pieces = store(found.select(F.explode("pieces").alias("piece")), "personal_data")
+    chosen = sampled(pieces.where(F.char_length("piece") <= _PIECE_CHARS), sample_pieces, "piece")
+    return train_span_model(sorted(row.piece for row in chosen.collect()))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, keep: list[str], text: str = "text") -> DataFrame:

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import re
+import time
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fundlens.llm.personal_data import (
+    KINDS,
+    _candidates,
     find_personal_data,
     fit_span_model,
     mask_personal_data,
@@ -14,6 +18,8 @@ from fundlens.llm.personal_data import (
     pattern_spans,
     token_runs,
     train_span_model,
+    training_pieces,
+    true_spans,
 )
 from tests.llm.made_texts import prose
 
@@ -82,6 +88,50 @@ def test_numbers_in_many_groups_are_one_span():
         assert [model.best(text, run) for run in token_runs(text)] == [[(5, 5 + len(number), "phone")]]
 
 
+def test_the_best_segmentation_is_found():
+    """Against all ways to part short runs into spans and tokens outside."""
+    model = train_span_model([text for _, text in made_documents()])
+    rng = np.random.default_rng(5)
+    parts = ["12", "4111", "+1", "(555)", "010-1234", "1111", "a9", "7", "x@y.example", "3.", "deadbeef0123456789abcdef"]
+    for _ in range(150):
+        text = "call " + " ".join(rng.choice(parts, rng.integers(1, 8)))
+        (run,) = token_runs(text)
+        model.weights += rng.normal(0, 0.3, model.weights.shape)
+        candidates = _candidates(text, run)
+        scores = {ends: (score.max(), KINDS[score.argmax()]) for ends, score in zip(candidates.ends, model.scores(candidates), strict=True)}
+
+        def parted(at, run=run, scores=scores):
+            if at == len(run):
+                yield 0.0, []
+                return
+            for score, spans in parted(at + 1):
+                yield score, spans
+            for end in range(at, len(run)):
+                if (at, end) in scores:
+                    own, kind = scores[at, end]
+                    yield from ((own + score, [(run[at][0], run[end][1], kind), *spans]) for score, spans in parted(end + 1))
+
+        assert model.best(text, run) == max(parted(0), key=lambda found: found[0])[1]
+
+
+def test_long_runs_are_searched_in_bounded_time():
+    model = train_span_model([text for _, text in made_documents()][:60])
+    text = " ".join(str(i * 7919 % 1000) for i in range(60_000))
+    (run,) = token_runs(text)
+    began = time.process_time()
+    model.best(text, run)
+    assert time.process_time() - began < 20
+
+
+def test_training_pieces_cover_whole_texts():
+    said = " ".join(str(i) for i in range(63)) + " 4111 1111 1111 1111 " + " ".join(str(i) for i in range(90))
+    text = f"{prose(1, 900)} {said} {prose(2, 900)} me@a.example"  # made up
+    pieces = training_pieces(text)
+    assert len(pieces) == 4 and all(len(list(token_runs(piece))) == 1 for piece in pieces)
+    kinds = [sorted(true_spans(piece).values()) for piece in pieces]
+    assert sorted(sum(kinds, [])) == sorted(true_spans(text).values())
+
+
 def test_masking_and_odd_rows(spark):
     rows = [(900, None), (901, ""), (902, "me@a.example, you@b.example"), (902, "me@a.example, you@b.example")]
     rows += [(903, "1" * 50_000), (904, "7 " * 20_000), (905, "a" * 50_000 + "@"), (None, "x 0001.2.3.4")]
