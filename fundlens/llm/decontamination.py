@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from fundlens.llm.storage import store
-from fundlens.llm.texts import alphanumeric_words, map_texts, slices
+from fundlens.llm.texts import alphanumeric_words, aside, map_texts, set_aside, slices, taken_back
 
 #: Words of a window.
 WINDOW_WORDS = 13
@@ -165,5 +165,6 @@ def is_contaminated(n_words: Column, n_hit: Column, least_percent: int = 5) -> C
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share less than 5% of their words with the benchmark, as they are."""
-    found = find_benchmark_passages(docs, benchmark, docs.columns)
-    return found.where(~is_contaminated(F.col("n_words"), F.col("n_hit"))).select(docs.columns)
+    own = set_aside(docs)
+    found = find_benchmark_passages(own, benchmark, own.columns, text=aside("text"))
+    return taken_back(found.where(~is_contaminated(F.col("n_words"), F.col("n_hit"))), docs.columns)

@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, S
 from fundlens.llm.sampling import sampled
 from fundlens.llm.shingles import word_hashes
 from fundlens.llm.storage import store
-from fundlens.llm.texts import alphanumeric, map_texts
+from fundlens.llm.texts import alphanumeric, aside, map_texts, set_aside, taken_back
 
 #: About the most documents that the word lists and linear scorers are trained on.
 SAMPLE_DOCUMENTS = 5_000
@@ -254,4 +254,7 @@ def classify_quality(
 
 def drop_unfit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are neither junk nor toxic, as they are."""
-    return classify_quality(docs, labels, docs.columns).where("kept").select(docs.columns)
+    said = labels.select(F.col("doc_id").alias(aside("doc_id")), "toxic")
+    own = set_aside(docs)
+    judged = classify_quality(own, said, own.columns, key=aside("doc_id"), text=aside("text"))
+    return taken_back(judged.where("kept"), docs.columns)

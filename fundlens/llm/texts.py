@@ -43,6 +43,21 @@ def slices(batch: pa.RecordBatch, text_column: int = -1) -> Iterator[pa.RecordBa
         yield batch.slice(start, step)
 
 
+def aside(column: str) -> str:
+    """A private name for a column that the user's table may hold."""
+    return f"__own_{column}"
+
+
+def set_aside(df: DataFrame) -> DataFrame:
+    """``df`` with all columns under private names, out of the way of what is worked out beside them."""
+    return df.select(*(F.col(f"`{c}`").alias(aside(c)) for c in df.columns))
+
+
+def taken_back(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``columns`` under their own names again, and nothing else."""
+    return df.select(*(F.col(f"`{aside(c)}`").alias(c) for c in columns))
+
+
 def map_texts(
     df: DataFrame,
     make: Callable[[], Callable[[list[str | None]], Sequence[pa.Array]]],

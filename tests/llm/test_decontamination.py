@@ -67,9 +67,11 @@ def test_finds_what_a_full_comparison_finds(spark, block_bytes):
 
 def test_only_contaminated_documents_are_dropped(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id int, text string")
+    docs = docs.withColumns({name: F.lit(f"own {name}") for name in ("items", "n_words", "n_hit")})
     kept = drop_contaminated(docs, spark.createDataFrame(ITEMS, "item_id int, text string"))
     want = {i for i, t in enumerate(TEXTS) for n, hit, _ in [brute_force(t, ITEMS)] if not (hit and 20 * hit >= n)}
-    assert kept.columns == ["doc_id", "text"]
+    assert kept.columns == docs.columns
+    assert {tuple(r)[2:] for r in kept.collect()} == {("own items", "own n_words", "own n_hit")}
     assert {r.doc_id for r in kept.collect()} == want
 
 

@@ -40,10 +40,12 @@ def made_documents():
 def test_junk_and_toxic_documents_are_told_from_good_ones(spark):
     docs, labels, good = made_documents()
     odd = [(1000, None), (1001, ""), (1002, "fine"), (1003, prose(9, 30_000)), (1003, prose(9, 30_000)), (None, prose(8, 90))]
-    docs = spark.createDataFrame(docs + odd, "doc_id long, text string").withColumn("kept", F.lit("clash"))
+    docs = spark.createDataFrame(docs + odd, "doc_id long, text string")
+    docs = docs.withColumns({name: F.lit(f"own {name}") for name in ("kept", "junk", "toxic", "id")})
     labels = spark.createDataFrame([*labels, (5, None), (None, 1), (2, 0)], "doc_id long, toxic int")
     kept = drop_unfit(docs, labels)
-    assert kept.columns == ["doc_id", "text", "kept"]
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.select("kept", "junk", "toxic", "id").collect()} == {("own kept", "own junk", "own toxic", "own id")}
     got = [r.doc_id for r in kept.collect()]
     assert {i for i in got if i is not None and i < 1000} == good
     assert sorted(i for i in got if i is None or i >= 1000) if None not in got else got.count(1003) == 2
