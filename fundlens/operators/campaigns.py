@@ -228,7 +228,7 @@ def funded_windows(campaigns: DataFrame, donations: DataFrame) -> DataFrame:
 def smallest_gift_ranking(campaigns: DataFrame, donations: DataFrame, limit: int | None = None) -> DataFrame:
     """Funded windows ranked by smallest-gift share, largest first (NULLs first), ties by id.
 
-    Positions come from a bucketed global rank, so no single task sorts every
+    Positions are taken in ranges of the order, so no single task sorts every
     campaign. A ``limit`` keeps the top positions only.
     """
     rows = funded_windows(campaigns, donations).drop("target_cents")
