@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.operators.prefix import sorted_parts
+
 
 def monthly_giving(donations: DataFrame) -> DataFrame:
     """Gifts, donors, new donors and money per calendar month of ``donated_at``.
@@ -40,10 +42,13 @@ def match_refunds(donations: DataFrame) -> DataFrame:
 
     A refund can take back an earlier gift of the same donor (NULL agrees with
     NULL), campaign and amount. Refunds take their turn by time and each takes the
-    oldest gift that is still free. With ``g`` gifts before the k-th refund of a
-    donor, campaign and amount, the number matched so far is the least of k and
-    every earlier ``g + (k - its turn)``; so a running minimum replaces the
-    one-by-one search.
+    oldest gift that is still free. Before a refund stands a surplus: the gifts so
+    far less the refunds so far, itself included. A refund whose surplus is below
+    zero and below every earlier one finds no gift. The lowest surplus so far is
+    also minus the number of refunds left out, which tells the number of the gift taken.
+
+    Guests share one NULL donor, so their gifts of a common amount can be a large part of
+    the table. Counts are therefore taken inside ranges of the sort order and carried on.
     """
     key = ["donor_key", "campaign_id", "cents"]
     rows = donations.select(
@@ -52,20 +57,31 @@ def match_refunds(donations: DataFrame) -> DataFrame:
     )
     refunds = rows.where("is_refund")
     gifts = rows.where("amount_cents > 0").join(refunds.select(key).distinct(), key, "left_semi")
-    in_time = Window.partitionBy(key).orderBy("donated_at", F.desc("is_refund"), "donation_id")
-    before = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # At equal times refunds come first, as a gift must be earlier than its refund.
-    counted = refunds.unionByName(gifts).select(
+    placed = sorted_parts(refunds.unionByName(gifts), *key, "donated_at", F.desc("is_refund"), "donation_id")
+
+    inside = Window.partitionBy(*key, "_part").orderBy("_row")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = placed.select(
         "*",
-        F.sum(F.when(F.col("is_refund"), 0).otherwise(1)).over(before).alias("n_gifts"),
-        F.sum(F.when(F.col("is_refund"), 1).otherwise(0)).over(before).alias("turn"),
+        F.count_if(~F.col("is_refund")).over(so_far).alias("gifts"),
+        F.count_if("is_refund").over(so_far).alias("refunds"),
+    ).withColumn("surplus", F.when(F.col("is_refund"), F.col("gifts") - F.col("refunds")))
+
+    earlier = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counted.groupBy(*key, "_part").agg(F.max("gifts").alias("g"), F.max("refunds").alias("r"), F.min("surplus").alias("low"))
+    parts = parts.select(
+        *key, "_part", "low", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("g", "r"))
     )
-    short = F.least(F.lit(0), F.min(F.when(F.col("is_refund"), F.col("n_gifts") - F.col("turn"))).over(before))
-    matched = counted.withColumn("matched", F.col("turn") + short).where("is_refund")
-    earlier = F.lag("matched", 1, 0).over(in_time)
-    matched = matched.withColumn("is_matched", F.col("matched") > earlier)
-    free = counted.where("NOT is_refund").select(*key, F.col("n_gifts").alias("matched"), F.col("donation_id").alias("gift_id"))
-    pairs = matched.join(free, [*key, "matched"], "left")
-    return pairs.select(
-        "donation_id", "campaign_id", "amount_cents", "is_matched", F.when(F.col("is_matched"), F.col("gift_id")).alias("gift_id")
+    carried = F.min(F.expr("low + g_before - r_before")).over(earlier)
+    parts = parts.select(*key, "_part", "g_before", "r_before", F.least(F.lit(0), carried).alias("low_before"))
+
+    low_inside = F.min("surplus").over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    counted = counted.withColumn("low_inside", low_inside).join(parts, [*key, "_part"])
+    lowest = F.expr("least(low_before, low_inside + g_before - r_before)")
+    finds = F.expr("surplus + g_before - r_before") >= lowest
+    taking = counted.where("is_refund").withColumn("nth", F.when(finds, F.expr("refunds + r_before") + lowest))
+    free = counted.where("NOT is_refund").select(*key, F.expr("gifts + g_before").alias("nth"), F.col("donation_id").alias("gift_id"))
+    return taking.join(free, [*key, "nth"], "left").select(
+        "donation_id", "campaign_id", "amount_cents", F.col("nth").isNotNull().alias("is_matched"), "gift_id"
     )

@@ -4,7 +4,6 @@ different sizes."""
 
 from __future__ import annotations
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -23,21 +22,6 @@ ROWS = st.lists(
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-@pytest.fixture
-def several_parts(spark):
-    """Keeps even a few rows in the given number of shuffle partitions, so that the order is split."""
-    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
-    before = {name: spark.conf.get(name) for name in names}
-
-    def use(partitions):
-        spark.conf.set(names[0], partitions)
-        spark.conf.set(names[1], False)
-
-    yield use
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def test_a_value_shared_by_all_rows_is_split(spark, several_parts):
     several_parts(8)
     placed = sorted_parts(spark.range(8000).selectExpr("id", "7 AS v"), "v", "id")
