@@ -12,6 +12,8 @@ can end its own turn, and every text can be read back exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ _CONTROL = r"([<\[])(?=/?s>|\||</?SYS>>|/?(?:ROLE|NEXT|INST)\])"
 #: The role whose texts are learned.
 LEARNED_ROLE = "assistant"
 
+#: Turns whose places are worked out in one go. Each step copies the places before
+#: it in its stretch, so a long conversation is not taken as one.
+_STRETCH = 256
+
 
 def escape(text: Column) -> Column:
     """``text`` without control strings; :func:`unescape` gives it back."""
@@ -62,28 +68,34 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         )
 
     pieces = ordered.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    span = F.struct(F.lit(0).alias("start"), F.lit(0).alias("length"))
+    no_spans = F.slice(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("length"))), 1, 0)
+
+    def state(end: Column, spans: Column) -> Column:
+        return F.struct(end.alias("end"), spans.alias("spans"))
 
     def advance(so_far: Column, part: Column) -> Column:
-        start, length = so_far.end + F.char_length(part.before), F.char_length(part.text)
+        start, length = so_far.end + part.before, part.text
         here = F.array(F.struct(start.alias("start"), length.alias("length")))
-        return F.struct(
-            (start + length).alias("end"),
-            F.when(part.learned, F.concat(so_far.spans, here)).otherwise(so_far.spans).alias("spans"),
-        )
+        return state(start + length, F.when(part.learned, F.concat(so_far.spans, here)).otherwise(so_far.spans))
 
-    return pieces.select(
-        "conv_id",
-        F.concat(
-            F.array_join(F.transform("pieces", lambda p: F.concat(p.before, p.text)), ""), F.lit(END)
-        ).alias("formatted"),
-        F.aggregate(
-            "pieces",
-            F.struct(F.lit(0).alias("end"), F.slice(F.array(span), 1, 0).alias("spans")),
-            advance,
-            lambda done: done.spans,
-        ).alias("loss_spans"),
+    def advance_stretch(done: Column, stretch: Column) -> Column:
+        return F.concat(done, F.array(F.aggregate(stretch, state(F.element_at(done, -1).end, no_spans), advance)))
+
+    sizes = F.transform(
+        "pieces",
+        lambda p: F.struct(F.char_length(p.before).alias("before"), F.char_length(p.text).alias("text"), p.learned.alias("learned")),
     )
+    whole = F.array_join(F.transform("pieces", lambda p: F.concat(p.before, p.text)), "")
+    sized = pieces.select("conv_id", F.concat(whole, F.lit(END)).alias("formatted"), sizes.alias("sizes"))
+    starts = F.sequence(F.lit(1), F.size("sizes"), F.lit(_STRETCH))
+    stretches = _with(F.col("sizes"), lambda all_: F.transform(starts, lambda start: F.slice(all_, start, _STRETCH)))
+    done = F.aggregate(stretches, F.array(state(F.lit(0), no_spans)), advance_stretch)
+    return sized.select("conv_id", "formatted", F.flatten(F.transform(done, lambda d: d.spans)).alias("loss_spans"))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` needs it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -103,10 +115,18 @@ def read_turns(formatted: Column) -> Column:
 
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the spans."""
-    return F.array_join(
-        F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span.start + 1, span.length))), ""
-    )
+    """All text under the loss mask, unescaped, with nothing between the spans.
+
+    Spans are cut from four bytes a character, where each is found without
+    reading what stands before it.
+    """
+
+    def cut(wide: Column) -> Column:
+        return F.transform(
+            loss_spans, lambda s: unescape(F.decode(F.substring(wide, 4 * s.start + 1, 4 * s.length), "UTF-32"))
+        )
+
+    return F.array_join(_with(F.encode(formatted, "UTF-32"), cut), "")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import time
 
 from fundlens.llm.chat_format import conversation_digests, format_conversations
 
@@ -64,8 +65,10 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert conversation_digests(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_long_conversations(spark):
-    rows = [(1, i, ("user", "assistant")[i % 2], f"text {i} " * 20) for i in range(3000)]
-    row = conversation_digests(spark.createDataFrame(rows, SCHEMA)).first()
-    assert row.n_turns == 3000
+def test_time_follows_the_number_of_turns(spark):
+    rows = [(1, i, ("user", "assistant")[i % 2], f"text {i} é🙂 " * 10) for i in range(16_000)]
+    turns, began = spark.createDataFrame(rows, SCHEMA), time.monotonic()
+    row = conversation_digests(turns).first()
+    assert time.monotonic() - began < 25
+    assert row.n_turns == len(rows)
     assert row.loss_sha256 == digest("".join(r[3] for r in rows[1::2]))
