@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.llm import warc
 from fundlens.llm.decontamination import find_benchmark_passages, is_contaminated
 from fundlens.llm.fill_in_middle import fill_in_middle, restore
 from fundlens.llm.language_id import fit_language_model, predict_languages
@@ -13,8 +14,10 @@ from fundlens.llm.near_duplicates import near_duplicate_groups
 from fundlens.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_span_model
 from fundlens.llm.quality import classify_quality
 from fundlens.llm.source_mixing import mix_sources, word_count
+from fundlens.llm.storage import store
 from fundlens.llm.text_scoring import score_texts
 from fundlens.llm.vector_search import nearest_vectors
+from fundlens.session import work_dir
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,6 +49,15 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_vectors(_read(spark, tables_dir, "embeddings"), is_query=F.col("vec_id") % 50 == 0)
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives of all pages say of each page, after they were rewritten record by record."""
+    folder = work_dir(spark, "archives")
+    records = warc.page_records(_read(spark, tables_dir, "pages"))
+    warc.write_page_archives(records, f"{folder}/streams", date="2024-01-01T00:00:00Z")
+    warc.normalise_archives(spark, f"{folder}/streams", f"{folder}/records")
+    return warc.resolve_revisits(store(warc.read_pages(spark, f"{folder}/records"), "archives"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is junk or toxic, and whether it is kept."""
     return classify_quality(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"), keep=["doc_id"])

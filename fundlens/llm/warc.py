@@ -47,8 +47,10 @@ def payload_digest(payload: bytes) -> str:
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``data`` as one file in a folder named by the other columns.
 
-    Spark ends each text row with a separator; an empty gzip member serves as
-    one, which adds nothing to what the file inflates to.
+    ``data`` is gzip. The text writer is used, as it can name folders and passes the
+    bytes of a string on unchanged, whether they are UTF-8 or not: neither the cast
+    nor an ISO-8859-1 writer looks at them. Spark ends each text row with a separator;
+    an empty gzip member serves as one, which adds nothing to what the file inflates to.
     """
     names = [c for c in files.columns if c != "data"]
     (
@@ -70,7 +72,8 @@ def page_records(pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
 
     Of pages with equal payloads the one with the smallest id is a response and
     the others are revisits that refer to it. Payloads below
-    ``least_revisit_bytes`` are always responses. A null html is an empty payload.
+    ``least_revisit_bytes`` are always responses, and so are pages without an id. Where
+    rows repeat the smallest id, all of them are responses. A null html is an empty payload.
     """
 
     def digest():
@@ -92,16 +95,24 @@ def page_records(pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
     )
 
 
-def record_bytes(page_id: int, url: str | None, html: str, digest: str, kind: str, refers_to: int | None, date: str) -> bytes:
+def _page_urn(page_id: int | None) -> str:
+    return f"<{_PAGE}{'' if page_id is None else page_id}>"
+
+
+def _page_of(urn: str | None) -> int | None:
+    return int(number) if (number := (urn or "").strip("<>").removeprefix(_PAGE)) else None
+
+
+def record_bytes(page_id: int | None, url: str | None, html: str, digest: str, kind: str, refers_to: int | None, date: str) -> bytes:
     """One record; a revisit has the HTTP header without the payload."""
     block = _HTTP + (html.encode() if kind == "response" else b"")
     fields = {
         "WARC-Type": kind,
-        "WARC-Record-ID": f"<{_PAGE}{page_id}>",
+        "WARC-Record-ID": _page_urn(page_id),
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else quote(url, safe="%/:?#[]@!$&'()*+,;=~"),
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "WARC-Refers-To": None if refers_to is None else f"<{_PAGE}{refers_to}>",
+        "WARC-Refers-To": None if refers_to is None else _page_urn(refers_to),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
     }
@@ -109,6 +120,32 @@ def record_bytes(page_id: int, url: str | None, html: str, digest: str, kind: st
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def write_page_archives(records: DataFrame, folder: str, date: str, archive_bytes: int = ARCHIVE_BYTES // 2) -> None:
+    """Write the records of :func:`page_records` as archives of one gzip stream each.
+
+    ``date`` is when the pages were fetched. An archive ends at ``archive_bytes``.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer, parts, size = None, [], 0
+
+        def closed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join([*parts, packer.flush()])], pa.binary())], names=["data"])
+
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                packer = packer or zlib.compressobj(1, wbits=31)
+                parts.append(packer.compress(record_bytes(*(value.as_py() for value in row), date)))
+                size += len(parts[-1])
+                if size >= archive_bytes:
+                    yield closed()
+                    packer, parts, size = None, [], 0
+        if packer:
+            yield closed()
+
+    write_files(records.mapInArrow(pack, "data binary"), folder)
+
+
 def inflated(data: bytes) -> Iterator[bytes]:
     """What a gzip file of any number of members holds, in pieces."""
     unpacker = zlib.decompressobj(wbits=31)
@@ -217,10 +254,10 @@ def fetch_records(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFr
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page record of normalised archives with its payload's size and digest.
+    """Every page record of normalised archives with the size and digest of the payload in it.
 
     Columns: page_id, record_type, refers_to, payload_bytes, payload_digest. A
-    revisit has the size and digest of the payload it refers to.
+    revisit holds no payload; its digest is the one that its header names.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,14 +266,15 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
                 rows = []
                 for fields, record in split_records(inflated(content.as_buffer())):
                     payload = record.split(b"\r\n\r\n", 2)[2][:-4]
-                    refers_to = fields.get("warc-refers-to")
+                    kind = fields["warc-type"]
+                    named = fields.get("warc-payload-digest", "").removeprefix("sha1:")
                     rows.append(
                         {
-                            "page_id": int(fields["warc-record-id"].strip("<>").removeprefix(_PAGE)),
-                            "record_type": fields["warc-type"],
-                            "refers_to": refers_to and int(refers_to.strip("<>").removeprefix(_PAGE)),
+                            "page_id": _page_of(fields["warc-record-id"]),
+                            "record_type": kind,
+                            "refers_to": _page_of(fields.get("warc-refers-to")),
                             "payload_bytes": len(payload),
-                            "payload_digest": payload_digest(payload),
+                            "payload_digest": named if kind == "revisit" else payload_digest(payload),
                         }
                     )
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -250,16 +288,14 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """``records`` of :func:`read_pages` where each revisit has its response's payload size and digest."""
-    responses = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("size"), F.col("payload_digest").alias("digest")
-    )
-    revisits = records.where("record_type = 'revisit'").join(responses, "refers_to", "left")
+    """``records`` of :func:`read_pages` where each revisit has the size of its response's payload.
+
+    A response is found by its id and by the digest of the payload read from it, as
+    several may share an id. A revisit without one has no size and no digest.
+    """
+    found = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest")
+    sizes = found.agg(F.max("payload_bytes").alias("size")).withColumn("digest", F.col("payload_digest"))
+    revisits = records.where("record_type = 'revisit'").join(sizes, ["refers_to", "payload_digest"], "left")
     order = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return (
-        records.where("record_type <> 'revisit'")
-        .select(order)
-        .unionByName(
-            revisits.select("page_id", F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
-        )
-    )
+    found = revisits.select("page_id", "size", "digest", "record_type", "refers_to").toDF(*order)
+    return records.where("record_type <> 'revisit'").select(order).unionByName(found)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 
 import pytest
@@ -34,3 +35,17 @@ def test_benchmark_search(spark, tables):
     items = dict(rows_of(spark, tables, "benchmark", "item_id", "text"))
     got = {tuple(r) for r in queries.benchmark_search(spark, tables).collect()}
     assert got == brute_force(rows_of(spark, tables, "documents", "doc_id", "text"), items, 10)
+
+
+def test_archived_pages(spark, tables):
+    pages = [(i, (html or "").encode()) for i, html in rows_of(spark, tables, "pages", "page_id", "html")]
+    first = {}
+    for page, payload in sorted(pages):
+        first.setdefault(payload, page)
+    want = set()
+    for page, payload in pages:
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        revisit = first[payload] != page
+        want.add((page, len(payload), digest, "revisit" if revisit else "response", first[payload] if revisit else None))
+    got = queries.archived_pages(spark, tables).collect()
+    assert len(got) == len(pages) and set(map(tuple, got)) == want

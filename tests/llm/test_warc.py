@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import zlib
 
 import pytest
@@ -56,6 +57,24 @@ def test_small_payloads_can_be_kept_out_of_revisits(spark):
     assert warc.page_records(pages.limit(0)).collect() == []
 
 
+def test_repeated_and_missing_page_ids(spark):
+    rows = [(1, None, "a"), (1, None, "a"), (1, None, "b"), (2, None, "a"), (3, None, "b"), (None, None, "a"), (None, None, "c")]
+    folder = work_dir(spark, "warc_test")
+    records = warc.page_records(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    warc.write_page_archives(records, f"{folder}/streams", DATE, archive_bytes=100)
+    warc.normalise_archives(spark, f"{folder}/streams", f"{folder}/records")
+    got = warc.resolve_revisits(warc.read_pages(spark, f"{folder}/records")).collect()
+    want = [(page, 1, warc.payload_digest(html.encode()), 1 if page in (2, 3) else None) for page, _, html in rows]
+    assert sorted(map(str, ((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in got))) == sorted(map(str, want))
+
+
+def test_bytes_that_are_no_text_are_written_unchanged(spark):
+    data = warc.gzip_member(random.Random(1).randbytes(100_000))
+    folder = work_dir(spark, "warc_test")
+    warc.write_files(spark.createDataFrame([(data,)], "data binary"), f"{folder}/files")
+    assert [bytes(r.content) for r in warc.read_files(spark, f"{folder}/files").collect()] == [data + warc.gzip_member(b"")]
+
+
 def test_a_cut_archive_is_an_error():
     record = warc.record_bytes(1, None, "<p>", "X", "response", None, DATE)
     assert [r for _, r in warc.split_records(warc.inflated(warc.gzip_member(record * 2)))] == [record] * 2
