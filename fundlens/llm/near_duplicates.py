@@ -322,13 +322,20 @@ def _across_components(prefixes: DataFrame, open_: DataFrame, percent: int) -> D
     """Pairs (a, b) of different components that can reach the similarity, with the component ``other`` of b.
 
     Their first common shingle, in the order of the prefixes, leaves at most what
-    follows it in either set to be shared. A large group that is already
-    connected is not compared within.
+    follows it in either set to be shared. In the smaller set of a pair it must
+    stand earlier than in the larger one, so the smaller is looked up by a shorter
+    prefix. That keeps texts apart that share a common form but not enough of it,
+    before they are paired. A large group that is already connected is not compared within.
     """
     placed = prefixes.join(open_, "node")
-    a = placed.where("minor").selectExpr("shingle", "node a", "own", "size size_a", "place place_a")
-    b = placed.selectExpr("shingle", "node b", "own other", "minor minor_b", "size size_b", "place place_b")
+    early = (100 + percent) * (F.col("size") - F.col("place")) >= 2 * percent * F.col("size")
     can_share = F.expr("least(size_a - place_a, size_b - place_b)")
-    apart = F.expr("own <> other AND (NOT minor_b OR a > b)")
-    pairs = a.join(b, "shingle").where(apart & ((100 + percent) * can_share >= percent * F.expr("size_a + size_b")))
-    return pairs.select("a", "b", "other").distinct()
+    apart = F.expr("own <> other AND (NOT minor_b OR a > b)") & ((100 + percent) * can_share >= percent * F.expr("size_a + size_b"))
+
+    def meeting(a: DataFrame, b: DataFrame, sizes: str) -> DataFrame:
+        a = a.where("minor").selectExpr("shingle", "node a", "own", "size size_a", "place place_a")
+        b = b.selectExpr("shingle", "node b", "own other", "minor minor_b", "size size_b", "place place_b")
+        return a.join(b, "shingle").where(apart & F.expr(sizes)).select("a", "b", "other")
+
+    smaller_a = meeting(placed.where(early), placed, "size_a <= size_b")
+    return smaller_a.unionByName(meeting(placed, placed.where(early), "size_a > size_b")).distinct()

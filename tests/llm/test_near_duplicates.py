@@ -48,6 +48,16 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+@pytest.mark.parametrize("size", [2, 5])
+def test_letters_of_one_form_around_the_threshold(spark, size):
+    form = prose(1, 130)
+    rows = [(i, f"{form} {prose(100 + i, 4 + i % 37)}") for i in range(150)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=size).collect()
+    want = brute_force(rows, size)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+    assert 1 < len({group for _, group in want.values()}) < len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 50)
     rows = [(3, text, "x"), (1, text, "y"), (1, text, "y"), (2, prose(2, 50), None), (None, None, "z"), (None, text, "n"), (4, "", "e")]
