@@ -12,6 +12,9 @@ _STEP = 0x9E3779B97F4A7C15
 _STEP_BACK = pow(_STEP, -1, 2**64)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
+#: Bytes of a text that are hashed at once, up to the next space.
+_PIECE = 1 << 20
+
 _powers = np.ones(1, np.uint64)
 _powers_back = np.ones(1, np.uint64)
 
@@ -38,9 +41,18 @@ def word_hashes(raw: np.ndarray, *beginnings: int) -> np.ndarray:
 
     With ``beginnings``, the same for the first so many bytes of each word: one
     row for the whole words, then one for each given size. A word's hash is a
-    polynomial in its bytes, taken from running sums over the whole text, so that
-    no word is handled on its own.
+    polynomial in its bytes, taken from running sums over the text, so that no word
+    is handled on its own. Long texts are cut at spaces, which changes no hash and
+    bounds the memory that the sums take.
     """
+    if len(raw) <= _PIECE:
+        return _hashes_of_piece(raw, beginnings)
+    spaces = np.flatnonzero(_SPACE[raw])
+    cuts = spaces[np.unique(np.searchsorted(spaces, np.arange(_PIECE, len(raw), _PIECE)).clip(max=len(spaces) - 1))] if len(spaces) else []
+    return np.concatenate([_hashes_of_piece(piece, beginnings) for piece in np.split(raw, cuts)], axis=-1)
+
+
+def _hashes_of_piece(raw: np.ndarray, beginnings: tuple[int, ...]) -> np.ndarray:
     edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     powers, back = _power_tables(len(raw) + 1)
