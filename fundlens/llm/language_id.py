@@ -27,7 +27,12 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 _MAX_N = 3
 _STEP = np.uint32(0x01000193)
 _MIX = np.uint32(0x9E3779B1)
-_FLUSH = 4_000_000
+
+#: Texts that are scored together.
+_ROWS = 64
+
+#: Characters of a text whose n-grams are held at once.
+_PIECE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -39,15 +44,18 @@ class LanguageModel:
     prior: np.ndarray
 
 
-def gram_buckets(text: str, bits: int) -> np.ndarray:
-    """Buckets of the 1- to 3-grams of a text's letters, each run of other characters being one space."""
+def gram_counts(text: str, bits: int) -> np.ndarray:
+    """How many 1- to 3-grams of a text's letters fall in each bucket, each run of other characters being one space."""
     letters = _NO_LETTERS.sub(" ", text.lower())
-    codes = np.frombuffer(f" {letters.strip()} ".encode("utf-32-le"), np.uint32)
-    grams, found = np.zeros(len(codes) + 1, np.uint32), []
-    for n in range(1, _MAX_N + 1):
-        grams = grams[:-1] * _STEP + codes[n - 1 :] + np.uint32(n)
-        found.append((grams * _MIX) >> np.uint32(32 - bits))
-    return np.concatenate(found)
+    letters, counts = f" {letters.strip()} ", np.zeros(1 << bits, np.int64)
+    for start in range(0, len(letters), _PIECE):
+        # Grams that begin in this piece may end in the next.
+        codes = np.frombuffer(letters[start : start + _PIECE + _MAX_N - 1].encode("utf-32-le", "surrogatepass"), np.uint32)
+        grams = np.zeros(len(codes) + 1, np.uint32)
+        for n in range(1, _MAX_N + 1):
+            grams = grams[:-1] * _STEP + codes[n - 1 :] + np.uint32(n)
+            counts += np.bincount((grams[:_PIECE] * _MIX) >> np.uint32(32 - bits), minlength=len(counts))
+    return counts
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", bits: int = 15) -> LanguageModel:
@@ -60,27 +68,12 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        waiting: dict[str, list[np.ndarray]] = {}
-
-        def flush() -> None:
-            for name, parts in waiting.items():
-                totals.setdefault(name, np.zeros(size + 1, np.int64))[:size] += np.bincount(
-                    np.concatenate(parts), minlength=size
-                )
-                totals[name][size] += len(parts)
-            waiting.clear()
-
-        held = 0
         for batch in batches:
             for part in slices(batch):
                 for name, words in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    grams = gram_buckets(words, bits)
-                    waiting.setdefault(name, []).append(grams)
-                    held += len(grams)
-                    if held > _FLUSH:
-                        flush()
-                        held = 0
-        flush()
+                    total = totals.setdefault(name, np.zeros(size + 1, np.int64))
+                    total[:size] += gram_counts(words, bits)
+                    total[size] += 1
         for name, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
@@ -103,6 +96,17 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
     )
 
 
+def _sparse_product(counts: list[np.ndarray], log_prob: np.ndarray) -> np.ndarray:
+    """One row per text: the sum of ``log_prob`` over its buckets, as often as each was counted.
+
+    Only buckets that a text uses are read. Every text has some.
+    """
+    used = [np.flatnonzero(c) for c in counts]
+    values = np.concatenate([c[u] for c, u in zip(counts, used, strict=True)])
+    starts = np.cumsum([0, *map(len, used[:-1])])
+    return np.add.reduceat(values[:, None] * log_prob[np.concatenate(used)], starts, axis=0)
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
     """Columns ``keep`` with ``lang_pred`` and ``score``, its posterior probability.
 
@@ -116,16 +120,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: list[str], te
         model = shared.value
 
         def work(texts: list[str | None]) -> list[pa.Array]:
-            names, scores = [], []
-            for words in texts:
-                if not model.languages or not words or not any(map(str.isalpha, words)):
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                total = model.log_prob[gram_buckets(words, bits)].sum(0, dtype=np.float64) + model.prior
-                best = int(total.argmax())
-                names.append(model.languages[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
+            names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            known = [i for i, t in enumerate(texts) if model.languages and t and any(map(str.isalpha, t))]
+            for start in range(0, len(known), _ROWS):
+                rows = known[start : start + _ROWS]
+                totals = model.prior + _sparse_product([gram_counts(texts[i], bits) for i in rows], model.log_prob)
+                best = totals.argmax(1)
+                scores[rows] = 1 / np.exp(totals - totals.max(1, keepdims=True)).sum(1)
+                for i, language in zip(rows, best, strict=True):
+                    names[i] = model.languages[language]
             return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
         return work
