@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundlens.session import work_dir
+from fundlens.session import MAX_SHUFFLE_PARTITIONS, work_dir
 from fundlens.sources.schemas import SCHEMAS
 
 
@@ -167,3 +167,14 @@ def interim_table(df: DataFrame, name: str) -> DataFrame:
     a lost executor costs a read instead of a recomputation.
     """
     return stored_table(df, f"{work_dir(df.sparkSession, name)}/data")
+
+
+def dealt_by(df: DataFrame, table: DataFrame, *cols: str) -> DataFrame:
+    """``df`` with the rows of one key in one partition, in four times as many partitions as ``table``'s files are read in.
+
+    A grouping by ``cols`` that follows needs no other shuffle and holds the groups of
+    one partition. Adaptive execution merges the partitions of a plain grouping until
+    there is about one per core, so there a task would hold more the larger the table is.
+    Rows of one key are not combined first: use this where no key has a large share of them.
+    """
+    return df.repartition(min(4 * table.rdd.getNumPartitions(), MAX_SHUFFLE_PARTITIONS), *cols)
