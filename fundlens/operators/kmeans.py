@@ -22,6 +22,7 @@ Conventions:
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -319,17 +320,19 @@ def random_start_rows(points: DataFrame, k: int, seed: int, tries: int) -> DataF
     """``(restart, cluster, centroid)``: for each restart, the features of the first
     ``k`` points in MD5 order of ``'seed:restart:id'``.
 
-    Only ids and hashes are ranked; the filter on the row number is planned as
-    a per-partition top-k before the shuffle, so ``tries x k`` rows per
-    partition move. The features of the ``tries x k`` picks are joined back.
+    Each restart takes its first ``k`` ids by a sort with a limit, for which a task
+    keeps ``k`` rows however many points it reads; ranking all points at once would
+    make it sort each of them ``tries`` times. The features of the ``tries x k``
+    picks are joined back.
     """
-    spark = _points_spark(points)
-    restarts = spark.range(tries).select(F.col("id").cast("int").alias("restart"))
-    keyed = points.select("id").crossJoin(F.broadcast(restarts)).withColumn(
-        "_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("restart").cast("string"), F.col("id").cast("string")))
-    )
+
+    def first_ids(restart: int) -> DataFrame:
+        digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:{restart}"), F.col("id").cast("string")))
+        hashed = points.select(F.lit(restart).alias("restart"), digest.alias("_h"), "id")
+        return hashed.orderBy("_h", "id").limit(k)
+
     order = Window.partitionBy("restart").orderBy("_h", "id")
-    picked = keyed.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k)
+    picked = reduce(DataFrame.unionAll, map(first_ids, range(tries))).withColumn("_rn", F.row_number().over(order))
     # picked holds tries x k rows: bounded by the parameters, not the data.
     return points.join(F.broadcast(picked), "id").select(
         "restart", (F.col("_rn") - 1).cast("int").alias("cluster"), F.col("features").alias("centroid")

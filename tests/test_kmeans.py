@@ -154,3 +154,10 @@ def test_invalid_points_are_refused(spark, rows, k):
     df = spark.createDataFrame(rows, "id long, features array<double>")
     with pytest.raises(km.InvalidPoints):
         km.validate_points(df, k)
+
+
+def test_random_starts_keep_only_the_first_points_of_a_task(points):
+    _, df = points
+    plan = km.random_start_rows(df, 3, seed=11, tries=4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject(limit=3") == 4
+    assert "WindowGroupLimit" not in plan
