@@ -316,7 +316,8 @@ def segment_new_donors(seg: SegmentModel, new_donations: DataFrame) -> DataFrame
 def segment_profile_of(labels: DataFrame, feature_table: DataFrame, k: int) -> DataFrame:
     """Size and mean raw features of each segment ``0..k-1``, empty segments included."""
     spark = labels.sparkSession
-    joined = labels.join(feature_table, "donor_id")
+    # A task holds its donors' labels, and their features pass by unsorted.
+    joined = feature_table.join(labels.hint("shuffle_hash"), "donor_id")
     prof = joined.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_donors"),
         F.avg("dollars_per_day").alias("mean_dollars_per_day"),

@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from fundlens.operators import quality
+from fundlens.operators import donors, quality
+from fundlens.plans import jobs
 from fundlens.sources import CAMPAIGN_SCHEMA, CAMPAIGN_UPDATE_SCHEMA, DONATION_SCHEMA
 
 AT = dt.datetime(2024, 1, 1)
@@ -54,3 +55,11 @@ def test_quality_report(spark, no_broadcast, campaigns, donations):
         ("campaign_updates", "unknown_campaign"): 1,
         ("campaign_updates", "untidy_op"): 1,
     }
+
+
+
+def test_segment_profile(spark, no_broadcast, donations):
+    labels = spark.createDataFrame([(7, 0), (8, 2)], "donor_id long, cluster int")
+    profile = jobs.segment_profile_of(labels, donors.donor_features(donations), 3)
+    assert "SortMergeJoin [donor_id" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert [r.n_donors for r in profile.orderBy("cluster").collect()] == [1, 0, 1]
