@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions import MICROS_PER_DAY, calendar_days, micros_between, ratio, whole_days
+from fundlens.sources.tables import dealt_by
 
 #: Reference date of the features: tenure is counted from a donor's first gift
 #: up to this moment.
@@ -133,18 +134,21 @@ def donor_campaign_share(campaigns: DataFrame, donations: DataFrame) -> DataFram
     total, gifts to unknown campaigns and guest gifts are left out. Also
     reports the donor's campaign count and largest share.
     """
-    known = campaigns.select("campaign_id")
-    gifts = donations.join(known, "campaign_id", "left_semi")
-    per_campaign = gifts.groupBy("campaign_id").agg(F.sum("amount_cents").cast("long").alias("campaign_cents"))
+    known = campaigns.select("campaign_id").hint("shuffle_hash")
+    totals = donations.groupBy("campaign_id").agg(F.sum("amount_cents").cast("long").alias("campaign_cents"))
+    supported = totals.where(F.col("campaign_cents") > 0).join(known, "campaign_id", "left_semi")
+    given = donations.where(F.col("donor_id").isNotNull()).select("donor_id", "campaign_id", "amount_cents")
     per_pair = (
-        gifts.where(F.col("donor_id").isNotNull())
+        dealt_by(given, donations, "donor_id", "campaign_id")
         .groupBy("donor_id", "campaign_id")
         .agg(F.sum("amount_cents").cast("long").alias("donor_cents"))
     )
-    shares = per_pair.join(per_campaign.where(F.col("campaign_cents") > 0), "campaign_id").withColumn(
-        "share", ratio("donor_cents", "campaign_cents")
+    # One row per campaign is held, and the pairs pass by unsorted.
+    shares = per_pair.join(supported.hint("shuffle_hash"), "campaign_id").select(
+        "donor_id", ratio("donor_cents", "campaign_cents").alias("share")
     )
-    return shares.groupBy("donor_id").agg(
+    # A donor has at most one share per campaign.
+    return dealt_by(shares, donations, "donor_id").groupBy("donor_id").agg(
         F.avg("share").alias("mean_campaign_share"),
         F.max("share").alias("max_campaign_share"),
         F.count(F.lit(1)).alias("n_campaigns"),

@@ -57,6 +57,11 @@ def test_quality_report(spark, no_broadcast, campaigns, donations):
     }
 
 
+def test_campaign_share(no_broadcast, campaigns, donations):
+    shares = donors.donor_campaign_share(campaigns, donations)
+    assert not sorts_for_a_join(shares)
+    assert {tuple(r) for r in shares.collect()} == {(7, 0.65, 1.0, 2), (8, 0.2, 0.2, 1)}
+
 
 def test_segment_profile(spark, no_broadcast, donations):
     labels = spark.createDataFrame([(7, 0), (8, 2)], "donor_id long, cluster int")
