@@ -9,12 +9,12 @@ one total), and a campaign with very many gifts is summed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import hours_between, ratio, round_half_away
 from fundlens.operators.campaigns import GAP_TOLERANCE, MIN_HOURS, Ids, restrict_campaigns, restrict_donations
-from fundlens.operators.prefix import running_sum, running_totals, sorted_parts
+from fundlens.operators.prefix import before_part, running_sum, running_totals, sorted_parts
 from fundlens.sources.tables import interim_table
 
 
@@ -27,24 +27,36 @@ def gift_moments(donations: DataFrame) -> DataFrame:
 
 
 def summarize_moments(campaigns: DataFrame, moments: DataFrame) -> DataFrame:
-    """One row per campaign with gifts, from :func:`gift_moments`.
+    """What each campaign with gifts received, from :func:`gift_moments`.
 
-    ``most_cents`` is the sum of the moments that added money: no running total is higher.
+    A campaign has one row for each part of ``moments`` that it lies in. These rows differ
+    only in ``_part`` and in ``_offset``, the money given before that part, which
+    :func:`curves_of` needs. ``most_cents`` is the sum of the moments that added money:
+    no running total is higher.
     """
-    stats = moments.groupBy("campaign_id").agg(
+    parts = moments.groupBy("campaign_id", "_part").agg(
         F.sum("n_gifts").alias("n_donations"),
         F.sum("cents").alias("raised_cents"),
         F.sum(F.greatest("cents", F.lit(0))).alias("most_cents"),
         F.min("donated_at").alias("first_gift_at"),
         F.max("donated_at").alias("last_gift_at"),
     )
+    whole = Window.partitionBy("campaign_id")
+    stats = parts.select(
+        "campaign_id",
+        "_part",
+        before_part(["campaign_id"], "raised_cents").alias("_offset"),
+        *(F.sum(c).over(whole).alias(c) for c in ("n_donations", "raised_cents", "most_cents")),
+        F.min("first_gift_at").over(whole).alias("first_gift_at"),
+        F.max("last_gift_at").over(whole).alias("last_gift_at"),
+    )
     return campaigns.select("campaign_id", "target_cents", "posted_at").join(stats, "campaign_id")
 
 
 def curves_of(moments: DataFrame, kept: DataFrame) -> DataFrame:
-    """The running total ``cum_cents`` of the ``kept`` campaigns at each moment with gifts, beside their columns."""
-    totals = running_totals(moments, ["campaign_id"], "donated_at", "cents", "cum_cents")
-    return totals.drop("n_gifts", "cents").join(kept, "campaign_id")
+    """The running total ``cum_cents`` at each moment with gifts of the campaigns ``kept``
+    from :func:`summarize_moments`, beside their columns."""
+    return running_totals(moments, ["campaign_id"], "donated_at", "cents", "cum_cents", kept).drop("n_gifts", "cents")
 
 
 def _curves_near_target(moments: DataFrame, summary: DataFrame, tol: float) -> DataFrame:
@@ -78,7 +90,7 @@ def funding_curve_pct(
     moments = gift_moments(donations if ids is None else restrict_donations(campaigns, donations, ids))
     summary = summarize_moments(chosen, moments).withColumn("total_pct", ratio("raised_cents", "target_cents"))
     kept = summary.where((F.abs(F.col("total_pct") - 1.0) < tol) & (F.col("first_gift_at") > F.col("posted_at")))
-    kept = kept.select("campaign_id", "target_cents", "posted_at", "total_pct")
+    kept = kept.select("campaign_id", "_part", "_offset", "target_cents", "posted_at", "total_pct")
     return _gifts_on(curves_of(moments, kept), donations).select(
         "donor_id",
         "campaign_id",

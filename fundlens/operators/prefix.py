@@ -36,8 +36,8 @@ def sorted_parts(df: DataFrame, *order: str | Column) -> DataFrame:
     )
 
 
-def _before_part(parts: DataFrame, group_cols: Sequence[str], total: str) -> Column:
-    """Sum of ``total`` over the earlier parts of the same group; ``parts`` has one row per group and part."""
+def before_part(group_cols: Sequence[str], total: str) -> Column:
+    """Sum of ``total`` over the earlier parts of the same group, in a table with one row per group and part."""
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(_UNBOUNDED, -1)
     return F.coalesce(F.sum(total).over(earlier), F.lit(0))
 
@@ -48,21 +48,26 @@ def running_totals(
     order_col: str,
     value_col: str,
     out_col: str,
+    offsets: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over rows of the same partition with
     ``order_col`` at or before this row's.
 
     ``placed`` comes from :func:`sorted_parts`, in order of ``partition_cols`` and
-    ``order_col``, with one row for each of their values. Select partitions afterwards:
-    a join on their key alone would bring all rows of a hot one into one task first.
+    ``order_col``, with one row for each of their values. A caller that has read it
+    already can give ``offsets``: the sum before each part (``_offset``, see
+    :func:`before_part`) by partition and ``_part``. Partitions that are absent there
+    are left out, and its other columns are added. Select partitions in this way or
+    afterwards: a join on their key alone would bring all rows of a hot one into one task.
     """
     keys = list(partition_cols)
-    cells = placed.groupBy(*keys, "_part").agg(F.sum(value_col).alias("_total"))
-    offsets = cells.select(*keys, "_part", _before_part(cells, keys, "_total").alias("_offset"))
+    if offsets is None:
+        cells = placed.groupBy(*keys, "_part").agg(F.sum(value_col).alias("_total"))
+        offsets = cells.select(*keys, "_part", before_part(keys, "_total").alias("_offset"))
     inside = Window.partitionBy(*keys, "_part").orderBy(order_col).rowsBetween(_UNBOUNDED, Window.currentRow)
     summed = placed.withColumn("_local", F.sum(value_col).over(inside)).join(offsets, [*keys, "_part"])
-    kept = [c for c in placed.columns if c not in ("_part", "_row")]
-    return summed.select(*kept, (F.col("_local") + F.col("_offset")).alias(out_col))
+    total = (F.col("_local") + F.col("_offset")).alias(out_col)
+    return summed.select("*", total).drop("_part", "_row", "_local", "_offset")
 
 
 def running_sum(
@@ -105,7 +110,7 @@ def sorted_positions(
     by_value = getattr(F.col(value), f"{'desc' if descending else 'asc'}_nulls_{'first' if nulls_first else 'last'}")()
     placed = sorted_parts(df, *groups, by_value, F.col(key).asc())
     counts = placed.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    offsets = counts.select(*groups, "_part", (_before_part(counts, groups, "_n") - F.col("_first")).alias("_offset"))
+    offsets = counts.select(*groups, "_part", (before_part(groups, "_n") - F.col("_first")).alias("_offset"))
     if not groups or few_groups:
         offsets = F.broadcast(offsets)
     return placed.join(offsets, [*groups, "_part"]).select(
