Feature refresh: read the new donations once

Symptom: donor_feature_upsert worked out the new donations' sums per donor four times and the merged sums twice, as the state table and the feature table each asked for them.
Evidence: over 3.2 million donations it read 21.7 million rows and shuffled 212 MB; its largest task held 77 MB.
Fix: the sums of the new donations and the merged sums of the donors they touch are stored once, and both tables are written from them.
Effect: at 1 GB of input CPU 498 -> 450 s, shuffle 2.16 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.66 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1758 -> 1510 s, shuffle 13.19 -> 10.84 GB, spill 0.00 -> 0.00 GB, read 25.36 -> 15.87 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 477 -> 427 s, shuffle 2.16 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.65 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -25,6 +25,7 @@ from fundlens.sources import (
     CAMPAIGN_SCHEMA,
     CAMPAIGN_UPDATE_SCHEMA,
     DONATION_SCHEMA,
+    interim_table,
     publish_table,
     read_declared,
     rows_if_any,
@@ -192,15 +193,17 @@ def upsert_donor_features(
 
     Only donors with new rows are recomputed (their stored aggregate merged
     with the new rows' aggregate); other donors keep their stored row as it is.
+    Both aggregates are stored, as both output tables need them: the new rows are read once.
     """
     state = spark.read.parquet(f"{stored_path}/state")
     stored_features = spark.read.parquet(f"{stored_path}/features")
-    fresh = donors.donor_state(new_donations)
-    touched = donors.merge_donor_state(state.join(fresh.select("donor_id"), "donor_id", "left_semi"), fresh)
-    untouched_state = state.join(fresh.select("donor_id"), "donor_id", "left_anti")
+    fresh = interim_table(donors.donor_state(new_donations), "new_gifts")
+    before = state.join(fresh.select("donor_id"), "donor_id", "left_semi")
+    touched = interim_table(donors.merge_donor_state(before, fresh), "touched_donors")
+    untouched_state = state.join(touched.select("donor_id"), "donor_id", "left_anti")
     stored_table(untouched_state.unionByName(touched), f"{output_path}/state")
     refreshed = donors.features_from_state(touched, as_of)
-    kept = stored_features.join(fresh.select("donor_id"), "donor_id", "left_anti")
+    kept = stored_features.join(touched.select("donor_id"), "donor_id", "left_anti")
     return stored_table(kept.unionByName(refreshed), f"{output_path}/features")
 
 

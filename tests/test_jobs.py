@@ -63,6 +63,33 @@ def test_merge_can_be_repeated_also_after_a_run_that_was_cut_off(spark, monkeypa
         assert [(r.campaign_id, r.target_cents) for r in merged.collect()] == [(1, 200)]
 
 
+def test_a_refresh_reads_new_gifts_once_and_leaves_other_donors_alone(spark):
+    out = work_dir(spark, "test_refresh")
+    week = dt.timedelta(7)
+    # Made-up gifts, two of them without a donor and one delivered twice.
+    gifts = [(1, 7, 1, 500, 50, AT, AT), (2, 8, 1, 700, None, AT, AT), (3, None, 1, 100, 0, AT, AT)]
+    new = [(4, 8, 1, 700, 70, AT + week, AT), (4, 8, 1, 700, 70, AT + week, AT), (5, 9, 1, 100, None, AT, AT), (6, None, 1, 1, 0, AT, AT)]
+    jobs.build_donor_features(spark, written(spark, gifts, DONATION_SCHEMA, f"{out}/gifts"), f"{out}/stored", as_of="2024-01-11")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    arrived = spark.createDataFrame(new, DONATION_SCHEMA).mapInPandas(counted, DONATION_SCHEMA)
+    merged = jobs.upsert_donor_features(spark, f"{out}/stored", arrived, f"{out}/merged", as_of="2024-01-21")
+    assert read.value == len(new)
+    # Donor 7 has no new gift and keeps the features of the earlier date.
+    assert sorted(tuple(r) for r in merged.collect()) == [
+        (7, 0.5, None, 0.1, 0.1),
+        (8, 1.05, 3.5, 0.15, 140 / 2100),
+        (9, 0.05, None, 0.05, None),
+    ]
+    state = spark.read.parquet(f"{out}/merged/state")
+    assert sorted((r.donor_id, r.n_gifts, r.tip_cents) for r in state.collect()) == [(7, 1, 50), (8, 3, 140), (9, 1, None)]
+
+
 def test_a_saved_model_places_every_donor(spark, data_root):
     labels = jobs.saved_model_segments_in(spark, f"{data_root}/sf0.001")
     assert labels.columns == ["donor_id", "cluster"]
